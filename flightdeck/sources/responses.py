@@ -264,7 +264,7 @@ WITH p AS (
 c AS (SELECT *, CASE WHEN parses THEN CASE WHEN json_type(body, '$.data') = 'ARRAY'
                      THEN json_array_length(body, '$.data') END END AS record_count FROM p),
 pick AS (SELECT run_id, request_offset,
-                arg_max(record_count, (fetched_at, response_id)) AS record_count
+                arg_max_null(record_count, (fetched_at, response_id)) AS record_count
          FROM c WHERE http_status = 200 AND parses GROUP BY ALL),
 pages AS (SELECT run_id, count(*) AS pages, sum(coalesce(record_count, 0)) AS records FROM pick GROUP BY run_id)
 SELECT c.run_id, count(*) AS requests, count(*) FILTER (WHERE http_status <> 200) AS http_errors,
