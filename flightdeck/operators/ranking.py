@@ -33,3 +33,24 @@ def with_global_index(df: DataFrame, order_cols: list[str], name: str, start: in
     return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + within + (start - 1)).cast("bigint"))
             .drop("_part", "_offset"))
+
+
+def with_dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Add ``name``: dense numbers start, start + 1, ... in the rows' stored order.
+
+    No sort and no shuffle of the rows: the frame is checkpointed as it is
+    partitioned, each row's position within its partition comes from
+    ``monotonically_increasing_id`` (partition index in the upper bits,
+    position in the lower 33), and per-partition sizes give broadcast offsets.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    stable = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_mid"), 33)
+    pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = stable.groupBy(part.alias("_part")).agg((F.max(pos) + 1).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (stable.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + pos + start).cast("bigint"))
+            .drop("_part", "_offset", "_mid"))
