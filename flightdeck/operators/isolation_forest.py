@@ -24,10 +24,12 @@ How it scales:
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,10 @@ from pyspark.sql import types as T
 
 from flightdeck.session import checkpoint_root
 
+# Tree growing runs in Python workers; ship this module's code with the
+# task so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649015329
 PATH_SCALE = 1_000_000_000  # paths are summed as scaled integers so equal sums tie exactly
 

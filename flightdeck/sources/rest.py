@@ -16,11 +16,13 @@ other parameter names.
 from __future__ import annotations
 
 import json
+import sys
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
@@ -28,6 +30,9 @@ from flightdeck.schemas import RESPONSE_SCHEMA
 
 DEFAULT_TEMPLATE = "{url}?access_key={access_key}&limit={limit}&offset={offset}"
 
+# Pages are fetched in Python workers; ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class PagePartition(InputPartition):
