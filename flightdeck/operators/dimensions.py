@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flightdeck.functions import rules
 from flightdeck.operators.ranking import with_global_index
 from flightdeck.schemas import IATA_MAX_LENGTH, ICAO_MAX_LENGTH
-from flightdeck.session import checkpoint_root
+from flightdeck.session import checkpoint_root, stage
 
 AIRPORT_ATTRS = ["name", "iata_code", "icao_code", "timezone"]
 AIRLINE_ATTRS = ["name", "iata_code", "icao_code"]
@@ -97,7 +97,7 @@ def _write_registry(merged: DataFrame, target_path: str) -> DataFrame:
     recomputes from the checkpoint, not from a half-replaced table.
     """
     checkpoint_root(merged.sparkSession)
-    stable = merged.checkpoint()
+    stable = stage(merged, "registry-merge")
     stable.write.mode("overwrite").parquet(target_path)
     return merged.sparkSession.read.parquet(target_path)
 

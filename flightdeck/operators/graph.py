@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.session import checkpoint_root
+from flightdeck.session import checkpoint_root, stage
 
 
 def route_edges(feed: DataFrame) -> DataFrame:
@@ -35,16 +35,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     checkpoint_root(nodes.sparkSession)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("iata", F.col("iata").alias("component")).checkpoint()
+    both = stage(both, "graph-edges")
+    labels = stage(nodes.select("iata", F.col("iata").alias("component")), "graph-labels")
     for _ in range(max_rounds):
         offered = (labels.join(both, labels["iata"] == both["src"])
                    .select(both["dst"].alias("iata"), labels["component"].alias("offer")))
         best = offered.groupBy("iata").agg(F.min("offer").alias("offer"))
         updated = (labels.join(best, "iata", "left")
                    .select("iata", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("changed"))
-                   .checkpoint())
+                           (F.col("offer") < F.col("component")).alias("changed")))
+        updated = stage(updated, "graph-labels")
         labels = updated.select("iata", "component")
         if updated.where("changed").isEmpty():
             break
@@ -55,16 +55,17 @@ def shortest_legs(edges: DataFrame, source: str, max_rounds: int = 1000) -> Data
     """Fewest directed links from ``source`` to every reachable node (breadth-first)."""
     spark = edges.sparkSession
     checkpoint_root(spark)
-    edges = edges.checkpoint()
-    visited = spark.createDataFrame([(source, 0)], "iata string, legs int").checkpoint()
+    edges = stage(edges, "graph-edges")
+    visited = spark.createDataFrame([(source, 0)], "iata string, legs int")
     frontier = visited
     for step in range(1, max_rounds + 1):
         reached = (frontier.join(edges, frontier["iata"] == edges["src"]).select(edges["dst"].alias("iata"))
                    .distinct().join(visited, "iata", "left_anti")
-                   .select("iata", F.lit(step).alias("legs")).checkpoint())
+                   .select("iata", F.lit(step).alias("legs")))
+        reached = stage(reached, "graph-frontier")
         if reached.isEmpty():
             break
-        visited = visited.unionByName(reached).checkpoint()
+        visited = stage(visited.unionByName(reached), "graph-visited")
         frontier = reached
     return visited
 

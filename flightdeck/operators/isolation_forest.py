@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightdeck.session import checkpoint_root
+from flightdeck.session import checkpoint_root, stage
 
 # Tree growing runs in Python workers; ship this module's code with the
 # task so executors need no installed copy of the package.
@@ -132,21 +132,31 @@ def _uniform_key(df: DataFrame, seed: int):
 
 
 def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: int = 100,
-                         max_samples: int = 256, contamination: float = 0.1) -> IsolationForestModel:
-    """Fit a forest on the non-null values of ``value_col`` and derive the flag threshold."""
+                         max_samples: int = 256, contamination: float = 0.1,
+                         key_col: str | None = None) -> IsolationForestModel:
+    """Fit a forest on the non-null values of ``value_col`` and derive the flag threshold.
+
+    The (value, sampling key) pairs are projected and checkpointed once, so
+    counting, sampling and the threshold's interval counts read 16 bytes per
+    row instead of re-deriving the value from the source each time.
+    ``key_col`` names a precomputed uniform [0, 1) key; by default the key is
+    a seeded hash of the whole row.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
-    keyed = df.where(F.col(value_col).isNotNull()).select(
-        F.col(value_col).cast("double").alias("value"), _uniform_key(df, seed).alias("u"))
+    key = F.col(key_col) if key_col else _uniform_key(df, seed)
+    keyed = (df.where(F.col(value_col).isNotNull())
+             .select(F.col(value_col).cast("double").alias("value"), key.alias("u")))
+    keyed = stage(keyed, "forest-values")
     n = keyed.count()
     if n < 2:
         return IsolationForestModel(None, [], [], None, n)
     psi = min(max_samples, n)
     pool = min(trees * psi, n)
     fraction = min(1.0, (1.5 * pool + 10 * math.sqrt(pool) + 64) / n)
-    sample = keyed.where(F.col("u") < fraction).orderBy("u", "value").limit(pool).checkpoint()
+    sample = stage(keyed.where(F.col("u") < fraction).orderBy("u", "value").limit(pool), "forest-sample")
     if sample.count() < pool:
-        sample = keyed.orderBy("u", "value").limit(pool).checkpoint()
+        sample = stage(keyed.orderBy("u", "value").limit(pool), "forest-sample")
     # The pool is bounded by trees x psi rows, so ranking it in one task is fine.
     ranked = sample.withColumn("rank", F.row_number().over(Window.orderBy("u", "value")) - 1)
     tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
@@ -160,6 +170,11 @@ def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: i
     return _model_from_forest(keyed, forest, trees, psi, contamination, n)
 
 
+def uniform_key(df: DataFrame, seed: int):
+    """The default sampling key of :func:`fit_isolation_forest`, for precomputing it."""
+    return _uniform_key(df, seed)
+
+
 def _model_from_forest(keyed: DataFrame, forest: pd.DataFrame, trees: int, psi: int,
                        contamination: float, n: int) -> IsolationForestModel:
     per_tree = []

@@ -7,23 +7,33 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import rules
 from flightdeck.operators.duration import with_duration
-from flightdeck.operators.isolation_forest import fit_isolation_forest
+from flightdeck.operators.isolation_forest import fit_isolation_forest, uniform_key
+from flightdeck.session import checkpoint_root, stage
 
 DEFAULT_SEED = 42
 
 
-def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str] | None = None) -> DataFrame:
     """The feed with ``flight_duration`` (hours, mean-filled) and both outlier flags.
 
     Two separate one-feature forests: one on the delay with unreported
-    delays as zero, one on the fractional duration.
+    delays as zero, one on the fractional duration. The feed is read once:
+    the columns in ``keep`` (all by default), both values and both sampling
+    keys are derived in one pass and checkpointed, and the forests and flags
+    work from that copy.
     """
-    prepared = with_duration(feed).withColumn("_delay_value", rules.delay_or_zero())
-    delay_model = fit_isolation_forest(prepared, "_delay_value", seed=seed)
-    duration_model = fit_isolation_forest(prepared, "flight_duration", seed=seed + 1)
+    checkpoint_root(feed.sparkSession)
+    keep = feed.columns if keep is None else keep
+    prepared = (with_duration(feed)
+                .select(*keep, "flight_duration", rules.delay_or_zero().alias("_delay_value"),
+                        uniform_key(feed, seed).alias("_delay_key"),
+                        uniform_key(feed, seed + 1).alias("_duration_key")))
+    prepared = stage(prepared, "forest-input")
+    delay_model = fit_isolation_forest(prepared, "_delay_value", seed=seed, key_col="_delay_key")
+    duration_model = fit_isolation_forest(prepared, "flight_duration", seed=seed + 1, key_col="_duration_key")
     flagged = delay_model.transform(prepared, "_delay_value", "delay_outlier")
     flagged = duration_model.transform(flagged, "flight_duration", "flight_duration_outlier")
-    return flagged.drop("_delay_value")
+    return flagged.drop("_delay_value", "_delay_key", "_duration_key")
 
 
 def delay_outliers(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -50,10 +60,11 @@ def _rates(flagged: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def outlier_rate_by_airline(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Delay and duration outliers per marketing airline: counts and rates, rarest last."""
-    return _rates(flag_feed_outliers(feed, seed), ["airline_name"])
+    """Delay and duration outliers per marketing airline: counts and rates."""
+    return _rates(flag_feed_outliers(feed, seed, keep=["airline_name"]), ["airline_name"])
 
 
 def outlier_rate_by_route(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Delay and duration outliers per departure and arrival airport pair."""
-    return _rates(flag_feed_outliers(feed, seed), ["departure_iata", "arrival_iata"])
+    keys = ["departure_iata", "arrival_iata"]
+    return _rates(flag_feed_outliers(feed, seed, keep=keys), keys)

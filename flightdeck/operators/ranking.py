@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.session import checkpoint_root
+from flightdeck.session import checkpoint_root, stage
 
 
 def with_global_index(df: DataFrame, order_cols: list[str], name: str, start: int = 1,
@@ -24,8 +24,8 @@ def with_global_index(df: DataFrame, order_cols: list[str], name: str, start: in
     # Without a fixed count, adaptive execution may merge neighbouring ranges,
     # which keeps them in order.
     ranged = ((df.repartitionByRange(partitions, *ordering) if partitions else df.repartitionByRange(*ordering))
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint())
+              .withColumn("_part", F.spark_partition_id()))
+    ranged = stage(ranged, "ranked")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
@@ -45,7 +45,7 @@ def with_dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    stable = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    stable = stage(df.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("_mid"), 33)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = stable.groupBy(part.alias("_part")).agg((F.max(pos) + 1).alias("_size"))

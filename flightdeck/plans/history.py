@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightdeck.session import checkpoint_root, scratch_path
+from flightdeck.session import checkpoint_root, scratch_path, stage
 from flightdeck.sources.tables import read_feed
 
 FLIGHT_KEY = ["flight_date", "departure_iata", "airline_name", "flight_number"]
@@ -47,7 +47,7 @@ def merge_current_state(new_rows: DataFrame, state_path: str) -> DataFrame:
     except Exception as err:  # the first merge has no stored table yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    merged = current_state(incoming).checkpoint()
+    merged = stage(current_state(incoming), "flight-state-merge")
     merged.write.mode("overwrite").parquet(state_path)
     return spark.read.parquet(state_path)
 

@@ -23,7 +23,7 @@ from flightdeck.operators.outliers import flag_feed_outliers
 from flightdeck.operators.profile import drop_empty_columns
 from flightdeck.operators.ranking import with_dense_index
 from flightdeck.schemas import TARGET_TABLES
-from flightdeck.session import checkpoint_root
+from flightdeck.session import checkpoint_root, stage
 from flightdeck.sources import responses as R
 
 SUMMARY_SCHEMA = T.StructType([
@@ -135,7 +135,7 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
 
     def attempt(name: str, build) -> None:
         try:
-            rows = build().checkpoint()
+            rows = stage(build(), f"load-{name}")
             rows.write.mode("append").parquet(wh[name])
             results.append(("load", name, rows.count(), None))
         except Exception as err:  # one failed table does not stop the others

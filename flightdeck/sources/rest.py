@@ -8,15 +8,19 @@ the page's offset, its status and body, and when it arrived, ready to be
 landed as JSON and flattened.
 
 Options: ``url`` (endpoint), ``access_key``, ``limit`` (page size),
-``run_id``, ``timeout`` (seconds), and ``url_template`` with the fields
+``run_id``, ``timeout`` (seconds), ``url_template`` with the fields
 ``url``, ``access_key``, ``limit`` and ``offset`` when the endpoint takes
-other parameter names.
+other parameter names, ``total`` to skip asking for the first page when
+the record count is known, and ``errors``: ``raise`` (default) fails the
+read on an HTTP error, ``record`` lands the failed page as a row with its
+status and a null body, the way failed requests are kept for a refetch.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+import urllib.error
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass
@@ -52,18 +56,36 @@ def fetch(url: str, timeout: float) -> tuple[int, str]:
         return status, resp.read().decode("utf-8")
 
 
+def fetch_or_record(url: str, timeout: float) -> tuple[int, str | None]:
+    """GET ``url``; an HTTP error becomes (status, None), a missing resource 404."""
+    try:
+        return fetch(url, timeout)
+    except urllib.error.HTTPError as err:
+        return err.code, None
+    except urllib.error.URLError:
+        return 404, None
+
+
 class FlightsPageReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
 
     def partitions(self):
         limit = int(self.options.get("limit", 100))
-        _, body = fetch(page_url(self.options, 0), float(self.options.get("timeout", 30)))
-        total = int(json.loads(body).get("pagination", {}).get("total", 0) or 0)
+        if "total" in self.options:
+            total = int(self.options["total"])
+        else:
+            _, body = fetch(page_url(self.options, 0), float(self.options.get("timeout", 30)))
+            total = int(json.loads(body).get("pagination", {}).get("total", 0) or 0)
         return [PagePartition(offset) for offset in range(0, max(total, 1), limit)]
 
     def read(self, partition: PagePartition):
-        status, body = fetch(page_url(self.options, partition.offset), float(self.options.get("timeout", 30)))
+        url = page_url(self.options, partition.offset)
+        timeout = float(self.options.get("timeout", 30))
+        if self.options.get("errors", "raise") == "record":
+            status, body = fetch_or_record(url, timeout)
+        else:
+            status, body = fetch(url, timeout)
         run_id = int(self.options.get("run_id", 0))
         response_id = run_id * 1_000_000 + partition.offset
         yield (response_id, run_id, datetime.now(timezone.utc), partition.offset, status, body)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightdeck.session import checkpoint_root
+from flightdeck.session import checkpoint_root, stage
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -33,7 +33,7 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
 def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``rows``; the rows are checkpointed first."""
     checkpoint_root(rows.sparkSession)
-    stable = rows.checkpoint()
+    stable = stage(rows, "batch-merge")
     (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
