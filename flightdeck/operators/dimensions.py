@@ -183,15 +183,14 @@ def airport_flight_totals(feed: DataFrame, airports: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("flights"), F.sum(rules.delay_or_zero()).alias("delay_sum")))
     ids = lowest_ids(airports, AIRPORT_ATTRS)
     linked = per_tuple.join(ids, null_safe_on(per_tuple, ids, AIRPORT_ATTRS), "inner")
-    return (linked.groupBy(ids["id"]).agg(F.sum("flights").alias("flights"), F.sum("delay_sum").alias("delay_sum")))
+    # An id is the lowest of exactly one attribute tuple, so its name is the registry row's.
+    return (linked.groupBy(ids["id"], ids["name"])
+            .agg(F.sum("flights").alias("flights"), F.sum("delay_sum").alias("delay_sum")))
 
 
 def join_airport_flights(feed: DataFrame, airports: DataFrame) -> DataFrame:
     """Registry airports with their linked departing rows: id, registry name, flights."""
-    totals = airport_flight_totals(feed, airports)
-    names = airports.select("id", "name")
-    return totals.join(names, "id").groupBy("id").agg(F.first("name").alias("name"),
-                                                      F.first("flights").alias("flights"))
+    return airport_flight_totals(feed, airports).select("id", "name", "flights")
 
 
 def join_departure_detail(feed: DataFrame, airports: DataFrame) -> DataFrame:

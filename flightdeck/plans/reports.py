@@ -333,10 +333,15 @@ def operating_flights(feed: DataFrame) -> DataFrame:
         F.coalesce("flight_codeshared_flight_icao", "flight_codeshared_flight_iata"),
     ).otherwise(F.coalesce("flight_icao", "flight_iata")))
     marketing = F.coalesce("flight_icao", "flight_iata", "flight_number")
-    return (feed.groupBy("flight_date", "departure_iata", operating.alias("operating_code"))
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.count_distinct(marketing).alias("marketing_codes"),
-                 F.count_if(_is_codeshare()).alias("codeshare_rows")))
+    key = ["flight_date", "departure_iata", "operating_code"]
+    # Two partial aggregations: per (flight, marketing code), then per flight,
+    # so the distinct count needs no expanded copy of the rows.
+    per_code = (feed.groupBy("flight_date", "departure_iata", operating.alias("operating_code"),
+                             marketing.alias("marketing_code"))
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(_is_codeshare()).alias("cs")))
+    return (per_code.groupBy(*key)
+            .agg(F.sum("n").alias("row_count"), F.count("marketing_code").alias("marketing_codes"),
+                 F.sum("cs").alias("codeshare_rows")))
 
 
 OPERATING_FLIGHTS_SQL = """

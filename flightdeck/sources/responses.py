@@ -46,23 +46,27 @@ def _body_variant(body: Column) -> Column:
 
 
 def _is_kind(v: Column, kind: str) -> Column:
+    """Whether a (small) variant value is of ``kind``; only used on leaves and codes."""
     return F.coalesce(F.schema_of_variant(v).startswith(kind), F.lit(False))
 
 
+def _parses(body: Column, v: Column) -> Column:
+    # Valid JSON text that starts with "{" and ends with "}" is one object.
+    text = F.trim(body)
+    return F.coalesce(v.isNotNull() & text.startswith("{") & text.endswith("}"), F.lit(False))
+
+
 def parses_as_object(body: Column) -> Column:
     """True when the text is one complete JSON object (nothing before or after it)."""
-    v = _body_variant(body)
-    text = F.trim(body)
-    return F.coalesce(_is_kind(v, "OBJECT") & text.startswith("{") & text.endswith("}"), F.lit(False))
+    return _parses(body, _body_variant(body))
 
 
 def with_parsed_body(responses: DataFrame) -> DataFrame:
-    """Add ``v`` (the parsed body), ``parses`` and ``has_data`` (a data list is present)."""
-    v = _body_variant(F.col("body"))
-    return (responses.withColumn("v", v)
-            .withColumn("parses", parses_as_object(F.col("body")))
-            .withColumn("has_data", F.col("parses")
-                        & _is_kind(F.try_variant_get("v", "$.data", "variant"), "ARRAY")))
+    """Add ``v`` (the body parsed once), ``parses``, ``data`` (the record list) and ``has_data``."""
+    return (responses.withColumn("v", _body_variant(F.col("body")))
+            .withColumn("parses", _parses(F.col("body"), F.col("v")))
+            .withColumn("data", F.when(F.col("parses"), F.try_variant_get("v", "$.data", "array<variant>")))
+            .withColumn("has_data", F.col("data").isNotNull()))
 
 
 def scan_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -79,8 +83,7 @@ def scan_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
             F.raise_error(F.concat(F.lit("malformed JSON body in response "), F.col("response_id").cast("string"))))
     return parsed.select(
         "response_id", "http_status", parses.alias("parses"),
-        F.when(F.col("has_data"), F.array_size(F.try_variant_get("v", "$.data", "array<variant>")))
-        .cast("int").alias("record_count"),
+        F.array_size("data").cast("int").alias("record_count"),
         F.when(F.col("parses") & _is_kind(code, "STRING"), F.try_variant_get("v", "$.error.code", "string"))
         .alias("error_code"),
         F.when(F.col("parses"), F.try_variant_get("v", "$.pagination.total", "bigint")).alias("page_total"))
@@ -113,8 +116,7 @@ def flatten_records(responses: DataFrame) -> DataFrame:
     are null. Flattening is a per-row generate: no shuffle.
     """
     parsed = with_parsed_body(responses).where("has_data")
-    records = parsed.select("response_id", F.posexplode(F.try_variant_get("v", "$.data", "array<variant>"))
-                            .alias("record_index", "record"))
+    records = parsed.select("response_id", F.posexplode("data").alias("record_index", "record"))
     return records.select("response_id", F.col("record_index").cast("int"), *_leaves(F.col("record")))
 
 
@@ -135,19 +137,26 @@ def latest_good_pages(responses: DataFrame) -> DataFrame:
 
 
 def quarantine_reason() -> Column:
-    v = _body_variant(F.col("body"))
+    """Why a response cannot feed the record table; null for a good one (needs with_parsed_body)."""
     return (F.when(F.col("http_status") != OK_STATUS, F.lit("http_status"))
             .when(F.col("body").isNull(), F.lit("empty_body"))
-            .when(~parses_as_object(F.col("body")), F.lit("malformed_body"))
-            .when(~_is_kind(F.try_variant_get(v, "$.data", "variant"), "ARRAY"), F.lit("no_data_list")))
+            .when(~F.col("parses"), F.lit("malformed_body"))
+            .when(~F.col("has_data"), F.lit("no_data_list")))
 
 
 def flat_records(responses: DataFrame) -> DataFrame:
-    """The flat record table: one good copy per page, every record flattened."""
-    pages = latest_good_pages(responses)
+    """The flat record table: one good copy per page, every record flattened.
+
+    Only ids, times and the record list cross the page window's shuffle;
+    the raw text and parsed body stay behind.
+    """
+    good = (good_responses(responses)
+            .select("response_id", "run_id", "request_offset", "fetched_at", "data"))
+    page = Window.partitionBy("run_id", "request_offset").orderBy(
+        F.col("fetched_at").desc(), F.col("response_id").desc())
+    pages = good.withColumn("_pick", F.row_number().over(page)).where("_pick = 1")
     records = pages.select("response_id", "run_id", "request_offset",
-                           F.posexplode(F.try_variant_get("v", "$.data", "array<variant>"))
-                           .alias("record_index", "record"))
+                           F.posexplode("data").alias("record_index", "record"))
     return records.select("response_id", "run_id", "request_offset", F.col("record_index").cast("int"),
                           *_leaves(F.col("record")))
 
@@ -161,8 +170,8 @@ def extract_responses(responses: DataFrame, out_dir: str) -> DataFrame:
     so a run can be replayed. Returns the landed records read back.
     """
     flat_records(responses).write.mode("overwrite").parquet(f"{out_dir}/records")
-    (responses.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    (with_parsed_body(responses).withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+     .select(*responses.columns, "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
     return responses.sparkSession.read.parquet(f"{out_dir}/records")
 
 
@@ -234,8 +243,7 @@ WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.run_id = e.run_id AND g.request_o
 
 def run_fetch_summary(responses: DataFrame) -> DataFrame:
     """Per extract run: requests, failures, malformed bodies, pages and records landed."""
-    parsed = with_parsed_body(responses).withColumn(
-        "record_count", F.when(F.col("has_data"), F.array_size(F.try_variant_get("v", "$.data", "array<variant>"))))
+    parsed = with_parsed_body(responses).withColumn("record_count", F.array_size("data"))
     ok = (F.col("http_status") == OK_STATUS)
     usable = parsed.where(ok & F.col("parses"))
     # One copy per page: the latest fetched, ties by the larger id.
@@ -289,8 +297,7 @@ def unexpected_fields(responses: DataFrame, max_depth: int = 6) -> DataFrame:
     until the final count.
     """
     parsed = with_parsed_body(responses).where("has_data")
-    records = parsed.select("response_id", F.posexplode(F.try_variant_get("v", "$.data", "array<variant>"))
-                            .alias("record_index", "record"))
+    records = parsed.select("response_id", F.posexplode("data").alias("record_index", "record"))
     level = records.select("response_id", "record_index", F.lit(None).cast("string").alias("prefix"),
                            F.col("record").alias("node"))
     leaves = None
