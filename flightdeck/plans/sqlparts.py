@@ -1,4 +1,4 @@
-"""DuckDB expressions mirroring the engine's parsing rules, for reference SQL."""
+"""DuckDB expressions mirroring the engine's parsing rules, for expected-result SQL."""
 
 from __future__ import annotations
 

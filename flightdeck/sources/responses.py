@@ -376,7 +376,7 @@ def json_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return json_sink(read_responses(spark, base_dir), scratch_path(spark, "landed-responses"))
 
 
-# --- reference SQL for flattening ----------------------------------------------
+# --- expected-result SQL for flattening ----------------------------------------------
 
 def _leaf_sql(path: str, kind: str) -> str:
     ref = f"json_extract(r.rec, '$.{path}')"

@@ -1,4 +1,4 @@
-"""Fill rules, parsing, profiling and table projections against reference SQL."""
+"""Fill rules, parsing, profiling and table projections against expected-result SQL."""
 
 from __future__ import annotations
 

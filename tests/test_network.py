@@ -1,4 +1,4 @@
-"""Route-network jobs against recursive reference SQL, and on made-up small graphs."""
+"""Route-network jobs against recursive expected-result SQL, and on made-up small graphs."""
 
 from __future__ import annotations
 

@@ -87,6 +87,7 @@ def test_csv_round_trip(spark, scale):
 def test_csv_keeps_commas_quotes_blanks_and_lines(spark):
     names = FEED_SCHEMA.fieldNames()
     row = dict.fromkeys(names)
+    # Made-up values for the test: commas, quotes, a line break, blanks and non-ASCII text.
     row.update(departure_gate="C7,C8", departure_airport='Quote "Intl" ', arrival_airport="Line\nbreak",
                airline_name="  Ünïcødé 航空", flight_status="null", flight_number="")
     df = spark.createDataFrame([tuple(row[n] for n in names)], FEED_SCHEMA)

@@ -1,4 +1,4 @@
-"""Reports against reference SQL over the same tables in DuckDB."""
+"""Reports against expected-result SQL over the same tables in DuckDB."""
 
 from __future__ import annotations
 

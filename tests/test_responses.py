@@ -1,4 +1,4 @@
-"""Response validation, flattening and run bookkeeping against reference SQL."""
+"""Response validation, flattening and run bookkeeping against expected-result SQL."""
 
 from __future__ import annotations
 

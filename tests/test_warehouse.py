@@ -1,4 +1,4 @@
-"""Dimension, registry, load-bookkeeping and poll-history jobs against reference SQL."""
+"""Dimension, registry, load-bookkeeping and poll-history jobs against expected-result SQL."""
 
 from __future__ import annotations
 
