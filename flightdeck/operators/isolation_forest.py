@@ -103,6 +103,14 @@ class IsolationForestModel:
     flags: list[bool]
     threshold: float | None
     rows: int
+    values: DataFrame | None = None
+
+    def distinct_flags(self, value_col: str, output_col: str) -> DataFrame | None:
+        """Each distinct value (null included, never flagged) with its flag, from the staged values."""
+        if self.values is None:
+            return None
+        distinct = self.values.select(F.col("value").alias(value_col)).distinct()
+        return self.transform(distinct, value_col, output_col)
 
     def transform(self, df: DataFrame, value_col: str, output_col: str) -> DataFrame:
         """Add ``output_col``: whether the row's value is an outlier (null value: false)."""
@@ -145,12 +153,11 @@ def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: i
     spark = df.sparkSession
     checkpoint_root(spark)
     key = F.col(key_col) if key_col else _uniform_key(df, seed)
-    keyed = (df.where(F.col(value_col).isNotNull())
-             .select(F.col(value_col).cast("double").alias("value"), key.alias("u")))
-    keyed = stage(keyed, "forest-values")
+    staged = stage(df.select(F.col(value_col).cast("double").alias("value"), key.alias("u")), "forest-values")
+    keyed = staged.where(F.col("value").isNotNull())
     n = keyed.count()
     if n < 2:
-        return IsolationForestModel(None, [], [], None, n)
+        return IsolationForestModel(None, [], [], None, n, staged)
     psi = min(max_samples, n)
     pool = min(trees * psi, n)
     fraction = min(1.0, (1.5 * pool + 10 * math.sqrt(pool) + 64) / n)
@@ -167,7 +174,9 @@ def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: i
     forest = (assigned.select("tree", "value").groupBy("tree")
               .applyInPandas(_grow_tree_frame(seed, depth_limit), "tree int, upper double, path double")
               .toPandas())
-    return _model_from_forest(keyed, forest, trees, psi, contamination, n)
+    model = _model_from_forest(keyed, forest, trees, psi, contamination, n)
+    model.values = staged
+    return model
 
 
 def uniform_key(df: DataFrame, seed: int):

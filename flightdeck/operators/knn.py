@@ -31,8 +31,8 @@ def knn_distances(df: DataFrame, value_col: str, k: int = 5) -> DataFrame:
     """
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("cnt")))
-    total = counts.agg(F.sum("cnt")).scalar()
     ranked = with_global_index(counts, ["value"], "rank", start=0)
+    total = ranked.agg(F.sum("cnt")).scalar()
     offsets = [d for d in range(-k, k + 1) if d != 0]
     shifted = ranked.select(F.explode(F.array(*[F.lit(d) for d in offsets])).alias("d"),
                             F.col("rank").alias("n_rank"), F.col("value").alias("n_value"),

@@ -36,18 +36,21 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
     return flagged.drop("_delay_value", "_delay_key", "_duration_key")
 
 
+def _distinct_flags(values: DataFrame, value_col: str, output_col: str, seed: int) -> DataFrame:
+    """Fit on ``values`` and flag each distinct value, read back from the staged values."""
+    return fit_isolation_forest(values, value_col, seed=seed).distinct_flags(value_col, output_col)
+
+
 def delay_outliers(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each distinct delay (unreported as zero) and whether the delay forest flags it."""
-    values = feed.select(rules.delay_or_zero().alias("departure_delay"))
-    model = fit_isolation_forest(values, "departure_delay", seed=seed)
-    return model.transform(values.distinct(), "departure_delay", "delay_outlier")
+    return _distinct_flags(feed.select(rules.delay_or_zero().alias("departure_delay")),
+                           "departure_delay", "delay_outlier", seed)
 
 
 def duration_outliers(feed: DataFrame, seed: int = DEFAULT_SEED + 1) -> DataFrame:
     """Each distinct fractional duration and whether the duration forest flags it."""
-    values = with_duration(feed).select("flight_duration")
-    model = fit_isolation_forest(values, "flight_duration", seed=seed)
-    return model.transform(values.distinct(), "flight_duration", "flight_duration_outlier")
+    return _distinct_flags(with_duration(feed).select("flight_duration"),
+                           "flight_duration", "flight_duration_outlier", seed)
 
 
 def _rates(flagged: DataFrame, keys: list[str]) -> DataFrame:

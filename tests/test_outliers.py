@@ -105,3 +105,25 @@ def test_knn_duration_matches_brute_force_on_feed(spark, small_dir):
         assert match
         assert abs(row.knn_distance - want[match[0]]) < 1e-9
         assert bool(row.is_outlier) == bool(want[match[0]] > cut)
+
+
+def test_table_flights_columns_and_flags_agree(spark, small_dir):
+    from flightdeck.plans import sqlparts as q
+    from flightdeck.plans.tables import table_flights
+    from tests.conftest import assert_same_rows, duck_rows, spark_rows
+
+    feed = read_feed(spark, small_dir)
+    got = table_flights(feed)
+    sql = f"""WITH {q.stored_duration_cte()}
+    SELECT {q.date('flight_date')} AS flight_date, coalesce(flight_status, 'unknown') AS flight_status,
+           coalesce(flight_number, '0') AS flight_number,
+           coalesce(flight_iata, flight_icao, flight_number, '0') AS flight_iata,
+           coalesce(flight_icao, flight_iata, flight_number, '0') AS flight_icao,
+           CAST(round(duration) AS INTEGER) AS flight_duration
+    FROM d"""
+    assert_same_rows(spark_rows(got.drop("delay_outlier", "flight_duration_outlier")), duck_rows(duck(small_dir), sql))
+    # Row flags equal the per-value flags of the same forests.
+    delay_flags = {r[0]: r[1] for r in outliers.delay_outliers(feed).collect()}
+    rows = feed.fillna({"departure_delay": 0.0}).select("departure_delay").collect()
+    flagged = got.where("delay_outlier").count()
+    assert flagged == sum(1 for r in rows if delay_flags[r[0]])
