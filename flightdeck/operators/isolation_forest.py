@@ -148,7 +148,9 @@ def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: i
     counting, sampling and the threshold's interval counts read 16 bytes per
     row instead of re-deriving the value from the source each time.
     ``key_col`` names a precomputed uniform [0, 1) key; by default the key is
-    a seeded hash of the whole row.
+    a seeded hash of the frame's row. Rows with equal keys are sampled
+    together, so a frame holding only the value column should be given a key
+    computed from the full source rows (see :func:`uniform_key`).
     """
     spark = df.sparkSession
     checkpoint_root(spark)

@@ -37,20 +37,25 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
 
 
 def _distinct_flags(values: DataFrame, value_col: str, output_col: str, seed: int) -> DataFrame:
-    """Fit on ``values`` and flag each distinct value, read back from the staged values."""
-    return fit_isolation_forest(values, value_col, seed=seed).distinct_flags(value_col, output_col)
+    """Fit on ``values`` (with a ``_key`` column) and flag each distinct value."""
+    model = fit_isolation_forest(values, value_col, seed=seed, key_col="_key")
+    return model.distinct_flags(value_col, output_col)
 
 
 def delay_outliers(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each distinct delay (unreported as zero) and whether the delay forest flags it."""
-    return _distinct_flags(feed.select(rules.delay_or_zero().alias("departure_delay")),
-                           "departure_delay", "delay_outlier", seed)
+    """Each distinct delay (unreported as zero) and whether the delay forest flags it.
+
+    The sample is keyed on whole feed rows, so it is uniform over rows and
+    the flags equal those of :func:`flag_feed_outliers` with the same seed.
+    """
+    values = feed.select(rules.delay_or_zero().alias("departure_delay"), uniform_key(feed, seed).alias("_key"))
+    return _distinct_flags(values, "departure_delay", "delay_outlier", seed)
 
 
 def duration_outliers(feed: DataFrame, seed: int = DEFAULT_SEED + 1) -> DataFrame:
     """Each distinct fractional duration and whether the duration forest flags it."""
-    return _distinct_flags(with_duration(feed).select("flight_duration"),
-                           "flight_duration", "flight_duration_outlier", seed)
+    values = with_duration(feed).select("flight_duration", uniform_key(feed, seed).alias("_key"))
+    return _distinct_flags(values, "flight_duration", "flight_duration_outlier", seed)
 
 
 def _rates(flagged: DataFrame, keys: list[str]) -> DataFrame:

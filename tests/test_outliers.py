@@ -127,3 +127,5 @@ def test_table_flights_columns_and_flags_agree(spark, small_dir):
     rows = feed.fillna({"departure_delay": 0.0}).select("departure_delay").collect()
     flagged = got.where("delay_outlier").count()
     assert flagged == sum(1 for r in rows if delay_flags[r[0]])
+    duration_flags = outliers.duration_outliers(feed).where("flight_duration_outlier").count()
+    assert (got.where("flight_duration_outlier").count() > 0) == (duration_flags > 0)
