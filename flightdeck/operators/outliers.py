@@ -17,18 +17,22 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
     """The feed with ``flight_duration`` (hours, mean-filled) and both outlier flags.
 
     Two separate one-feature forests: one on the delay with unreported
-    delays as zero, one on the fractional duration. The feed is read once:
-    the columns in ``keep`` (all by default), both values and both sampling
-    keys are derived in one pass and checkpointed, and the forests and flags
-    work from that copy.
+    delays as zero, one on the fractional duration. With a narrow ``keep``
+    list, those columns, both values and both sampling keys are derived in one
+    pass and staged, and the forests and flags work from that copy; with all
+    columns kept, each forest stages only its (value, key) pairs.
     """
     checkpoint_root(feed.sparkSession)
+    narrow = keep is not None
     keep = feed.columns if keep is None else keep
     prepared = (with_duration(feed)
                 .select(*keep, "flight_duration", rules.delay_or_zero().alias("_delay_value"),
                         uniform_key(feed, seed).alias("_delay_key"),
                         uniform_key(feed, seed + 1).alias("_duration_key")))
-    prepared = stage(prepared, "forest-input")
+    if narrow:
+        # A few columns are cheap to store and save re-deriving the values per pass;
+        # a full-width copy would cost more to write than the extra reads.
+        prepared = stage(prepared, "forest-input")
     delay_model = fit_isolation_forest(prepared, "_delay_value", seed=seed, key_col="_delay_key")
     duration_model = fit_isolation_forest(prepared, "flight_duration", seed=seed + 1, key_col="_duration_key")
     flagged = delay_model.transform(prepared, "_delay_value", "delay_outlier")

@@ -35,22 +35,31 @@ def with_global_index(df: DataFrame, order_cols: list[str], name: str, start: in
             .drop("_part", "_offset"))
 
 
-def with_dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Add ``name``: dense numbers start, start + 1, ... in the rows' stored order.
+def dense_index_from_key(df: DataFrame, key_col: str, name: str, start: int = 1) -> DataFrame:
+    """Add ``name``: dense numbers from a stored ``monotonically_increasing_id`` column.
 
-    No sort and no shuffle of the rows: the frame is checkpointed as it is
-    partitioned, each row's position within its partition comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits,
-    position in the lower 33), and per-partition sizes give broadcast offsets.
+    That id holds the partition index in its upper bits and the position
+    within the partition (0, 1, ...) in its lower 33 bits, so per-partition
+    sizes (one row per partition, broadcast) turn it into dense numbers
+    without sorting or shuffling the rows. The key must have been stored
+    with the rows, so every read sees the same numbers.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    stable = stage(df.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
-    part = F.shiftright(F.col("_mid"), 33)
-    pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = stable.groupBy(part.alias("_part")).agg((F.max(pos) + 1).alias("_size"))
+    part = F.shiftright(F.col(key_col), 33)
+    pos = F.col(key_col).bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = df.groupBy(part.alias("_part")).agg((F.max(pos) + 1).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (stable.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return (df.withColumn("_part", part).join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + pos + start).cast("bigint"))
-            .drop("_part", "_offset", "_mid"))
+            .drop("_part", "_offset"))
+
+
+def with_dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Add ``name``: dense numbers start, start + 1, ... in the rows' stored order.
+
+    The frame is staged once with its ``monotonically_increasing_id``, then
+    numbered by :func:`dense_index_from_key`: no sort and no shuffle of rows.
+    """
+    checkpoint_root(df.sparkSession)
+    stable = stage(df.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
+    return dense_index_from_key(stable, "_mid", name, start).drop("_mid")

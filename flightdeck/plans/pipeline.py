@@ -21,7 +21,7 @@ from flightdeck.operators.cleaning import clean_feed
 from flightdeck.operators.duration import stored_duration
 from flightdeck.operators.outliers import flag_feed_outliers
 from flightdeck.operators.profile import drop_empty_columns
-from flightdeck.operators.ranking import with_dense_index
+from flightdeck.operators.ranking import dense_index_from_key
 from flightdeck.schemas import TARGET_TABLES
 from flightdeck.session import checkpoint_root, stage
 from flightdeck.sources import responses as R
@@ -38,7 +38,10 @@ def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def wide_table(feed: DataFrame, deduplicate: bool = False, seed: int = 42) -> DataFrame:
     """The cleaned wide table: empty columns dropped, times parsed, duration derived,
-    every fill applied, both outlier flags added and a dense ``flight_row`` number.
+    every fill applied, both outlier flags added and a unique ``row_key``.
+
+    ``row_key`` is stored with the rows; :func:`numbered` turns it into the
+    dense ``flight_row`` without sorting.
 
     The flags are computed from the raw values (delay unreported as zero,
     fractional duration), before the text fills, as the cleaning order requires.
@@ -46,7 +49,12 @@ def wide_table(feed: DataFrame, deduplicate: bool = False, seed: int = 42) -> Da
     src = feed.dropDuplicates() if deduplicate else feed
     src = drop_empty_columns(src)
     flagged = flag_feed_outliers(src, seed)
-    return with_dense_index(clean_feed(flagged), "flight_row")
+    return clean_feed(flagged).withColumn("row_key", F.monotonically_increasing_id())
+
+
+def numbered(wide: DataFrame) -> DataFrame:
+    """The stored wide table with its dense ``flight_row`` (1, 2, ...) derived from ``row_key``."""
+    return dense_index_from_key(wide, "row_key", "flight_row")
 
 
 def five_tables(wide: DataFrame) -> dict[str, DataFrame]:
@@ -86,7 +94,7 @@ def transform_flights(feed: DataFrame, out_dir: str, deduplicate: bool = False,
     """
     spark = feed.sparkSession
     wide_table(feed, deduplicate, seed).write.mode("overwrite").parquet(f"{out_dir}/wide")
-    wide = spark.read.parquet(f"{out_dir}/wide")
+    wide = numbered(spark.read.parquet(f"{out_dir}/wide"))
     results = [("transform", "wide", wide.count(), None)]
     for name, table in five_tables(wide).items():
         table.write.mode("overwrite").parquet(f"{out_dir}/{name}")

@@ -36,7 +36,7 @@ def test_transform_writes_every_row_to_every_table(loaded):
 
 def test_wide_table_drops_empty_columns_and_keeps_required(spark, loaded):
     out = loaded[0]
-    wide = spark.read.parquet(f"{out}/tables/wide")
+    wide = pipeline.numbered(spark.read.parquet(f"{out}/tables/wide"))
     assert "aircraft" not in wide.columns and "flight_codeshared" not in wide.columns
     assert wide.where(F.col("flight_number").isNull() | F.col("flight_status").isNull()).count() == 0
     assert wide.select("flight_row").distinct().count() == wide.count()
