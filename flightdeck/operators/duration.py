@@ -42,3 +42,17 @@ def flight_duration_pairs(feed: DataFrame) -> DataFrame:
     """Duration in hours for each distinct pair of scheduled texts (no zone correction)."""
     return (feed.select("departure_scheduled", "arrival_scheduled").distinct()
             .withColumn("duration_hours", rules.duration_hours()))
+
+
+def staged_durations(feed: DataFrame, columns: list, column: str = "flight_duration") -> DataFrame:
+    """``columns`` plus the mean-filled duration, reading the feed once.
+
+    The raw gap in seconds is staged with the requested columns (expressions
+    allowed); the mean is then taken from that small copy, so deriving and
+    filling the duration costs one pass over the feed instead of two.
+    """
+    from flightdeck.session import stage
+
+    raw = stage(feed.select(*columns, rules.duration_seconds().alias("_secs")), "durations")
+    mean = raw.agg((F.sum("_secs") / F.count("_secs") / F.lit(3600.0)).alias("m")).scalar()
+    return raw.withColumn(column, F.coalesce(F.col("_secs") / F.lit(3600.0), mean)).drop("_secs")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import rules
-from flightdeck.operators.duration import with_duration
+from flightdeck.operators.duration import staged_durations, with_duration
 from flightdeck.operators.isolation_forest import fit_isolation_forest, uniform_key
-from flightdeck.session import checkpoint_root, stage
+from flightdeck.session import checkpoint_root
 
 DEFAULT_SEED = 42
 
@@ -23,16 +23,14 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
     columns kept, each forest stages only its (value, key) pairs.
     """
     checkpoint_root(feed.sparkSession)
-    narrow = keep is not None
-    keep = feed.columns if keep is None else keep
-    prepared = (with_duration(feed)
-                .select(*keep, "flight_duration", rules.delay_or_zero().alias("_delay_value"),
-                        uniform_key(feed, seed).alias("_delay_key"),
-                        uniform_key(feed, seed + 1).alias("_duration_key")))
-    if narrow:
-        # A few columns are cheap to store and save re-deriving the values per pass;
-        # a full-width copy would cost more to write than the extra reads.
-        prepared = stage(prepared, "forest-input")
+    derived = [rules.delay_or_zero().alias("_delay_value"), uniform_key(feed, seed).alias("_delay_key"),
+               uniform_key(feed, seed + 1).alias("_duration_key")]
+    if keep is not None:
+        # A few columns are cheap to store and save re-deriving the values per pass.
+        prepared = staged_durations(feed, [*keep, *derived])
+    else:
+        # A full-width copy would cost more to write than the extra reads.
+        prepared = with_duration(feed).select(*feed.columns, "flight_duration", *derived)
     delay_model = fit_isolation_forest(prepared, "_delay_value", seed=seed, key_col="_delay_key")
     duration_model = fit_isolation_forest(prepared, "flight_duration", seed=seed + 1, key_col="_duration_key")
     flagged = delay_model.transform(prepared, "_delay_value", "delay_outlier")
@@ -58,7 +56,7 @@ def delay_outliers(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def duration_outliers(feed: DataFrame, seed: int = DEFAULT_SEED + 1) -> DataFrame:
     """Each distinct fractional duration and whether the duration forest flags it."""
-    values = with_duration(feed).select("flight_duration", uniform_key(feed, seed).alias("_key"))
+    values = staged_durations(feed, [uniform_key(feed, seed).alias("_key")])
     return _distinct_flags(values, "flight_duration", "flight_duration_outlier", seed)
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import outliers
-from flightdeck.operators.duration import with_duration
+from flightdeck.operators.duration import staged_durations
 from flightdeck.operators.knn import knn_outliers
 from flightdeck.sources.tables import read_feed
 
 
 def knn_duration_outliers(feed: DataFrame, k: int = 5) -> DataFrame:
     """Distinct durations with the distance to the 5th nearest other row and the flag."""
-    return knn_outliers(with_duration(feed).select("flight_duration"), "flight_duration", k)
+    return knn_outliers(staged_durations(feed, []), "flight_duration", k)
 
 
 def _job(fn):
