@@ -25,6 +25,8 @@ from flightdeck.operators.ranking import dense_index_from_key
 from flightdeck.schemas import TARGET_TABLES
 from flightdeck.session import checkpoint_root, stage
 from flightdeck.sources import responses as R
+from flightdeck.sources.rest import read_pages
+from flightdeck.sources.warehouse import conform
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -143,7 +145,7 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
 
     def attempt(name: str, build) -> None:
         try:
-            rows = stage(build(), f"load-{name}")
+            rows = stage(conform(build(), name), f"load-{name}")
             rows.write.mode("append").parquet(wh[name])
             results.append(("load", name, rows.count(), None))
         except Exception as err:  # one failed table does not stop the others
@@ -204,6 +206,20 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
     return _summary(spark, results)
 
 
+def extract_from_endpoint(spark: SparkSession, url: str, access_key: str, landing_dir: str, out_dir: str,
+                          run_id: int, limit: int = 100, **options) -> DataFrame:
+    """Extract one run from the endpoint: fetch every page on executors, land the raw
+    responses as JSON lines, read the landed copy back strictly and flatten it.
+
+    Later stages read the landed copy, never the endpoint again, so a rerun
+    replays the run without new requests.
+    """
+    pages = read_pages(spark, url, access_key, limit=limit, run_id=run_id, **options)
+    R.write_responses_json(pages, landing_dir)
+    landed = R.read_responses_json(spark, landing_dir, strict=True)
+    return extract_feed(landed, out_dir)
+
+
 def extract_feed(responses: DataFrame, out_dir: str) -> DataFrame:
     """Extract stage: land the flat records of good pages and shape them as the flat feed."""
     records = R.extract_responses(responses, out_dir)
