@@ -5,7 +5,9 @@ input partition per page, and executors fetch the pages in parallel. A
 page answered with an HTTP error fails its task (Spark retries it), so a
 run never silently lands a partial table. Each row is one raw response:
 the page's offset, its status and body, and when it arrived, ready to be
-landed as JSON and flattened.
+landed as JSON and flattened. Several runs (each its own URL and total) can
+be fetched in one read with the ``runs`` option, a JSON list of
+``{"run_id", "url", "total"}`` objects.
 
 Options: ``url`` (endpoint), ``access_key``, ``limit`` (page size),
 ``run_id``, ``timeout`` (seconds), ``url_template`` with the fields
@@ -41,11 +43,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 @dataclass
 class PagePartition(InputPartition):
     offset: int
+    run_id: int = 0
+    url: str | None = None
 
 
-def page_url(options: dict, offset: int) -> str:
+def page_url(options: dict, offset: int, url: str | None = None) -> str:
     template = options.get("url_template", DEFAULT_TEMPLATE)
-    return template.format(url=options["url"], access_key=urllib.parse.quote(options.get("access_key", "")),
+    return template.format(url=url or options["url"], access_key=urllib.parse.quote(options.get("access_key", "")),
                            limit=int(options.get("limit", 100)), offset=offset)
 
 
@@ -72,23 +76,27 @@ class FlightsPageReader(DataSourceReader):
 
     def partitions(self):
         limit = int(self.options.get("limit", 100))
+        if "runs" in self.options:
+            return [PagePartition(offset, int(run["run_id"]), run["url"])
+                    for run in json.loads(self.options["runs"])
+                    for offset in range(0, max(int(run["total"]), 1), limit)]
         if "total" in self.options:
             total = int(self.options["total"])
         else:
             _, body = fetch(page_url(self.options, 0), float(self.options.get("timeout", 30)))
             total = int(json.loads(body).get("pagination", {}).get("total", 0) or 0)
-        return [PagePartition(offset) for offset in range(0, max(total, 1), limit)]
+        run_id = int(self.options.get("run_id", 0))
+        return [PagePartition(offset, run_id) for offset in range(0, max(total, 1), limit)]
 
     def read(self, partition: PagePartition):
-        url = page_url(self.options, partition.offset)
+        url = page_url(self.options, partition.offset, partition.url)
         timeout = float(self.options.get("timeout", 30))
         if self.options.get("errors", "raise") == "record":
             status, body = fetch_or_record(url, timeout)
         else:
             status, body = fetch(url, timeout)
-        run_id = int(self.options.get("run_id", 0))
-        response_id = run_id * 1_000_000 + partition.offset
-        yield (response_id, run_id, datetime.now(timezone.utc), partition.offset, status, body)
+        response_id = partition.run_id * 1_000_000 + partition.offset
+        yield (response_id, partition.run_id, datetime.now(timezone.utc), partition.offset, status, body)
 
 
 class FlightsRestSource(DataSource):
@@ -109,11 +117,13 @@ def register(spark) -> None:
     spark.dataSource.register(FlightsRestSource)
 
 
-def read_pages(spark, url: str, access_key: str, limit: int = 100, run_id: int = 0, **options):
+def read_pages(spark, url: str | None, access_key: str, limit: int = 100, run_id: int = 0, **options):
     """Fetch every page of the endpoint across executors as raw responses."""
     register(spark)
-    reader = (spark.read.format("flights_rest").option("url", url).option("access_key", access_key)
+    reader = (spark.read.format("flights_rest").option("access_key", access_key)
               .option("limit", limit).option("run_id", run_id))
+    if url is not None:
+        reader = reader.option("url", url)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
