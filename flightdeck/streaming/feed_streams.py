@@ -9,13 +9,14 @@ is how scheduled incremental runs use it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flightdeck.plans.history import FLIGHT_KEY, STATE_VALUES, current_state
 from flightdeck.schemas import FEED_COLUMNS, FEED_SCHEMA
+from flightdeck.session import stage
 from flightdeck.streaming.sinks import read_if_exists, replace_partitions, touched, upsert, write_batch_part
 
 HOUR = "1 hour"
@@ -146,33 +147,60 @@ def read_run_progress(spark: SparkSession, target: str) -> DataFrame:
 
 # --- diverting late rows -------------------------------------------------------------------
 
+def newest_landed_before(batch: DataFrame, prior=None) -> DataFrame:
+    """Add ``_seen``: the newest observed_at among rows that landed before each row.
+
+    Landing order is the batch's file and row order, read from
+    ``monotonically_increasing_id`` (partition index, then position). The
+    newest earlier observation combines the earlier batches' maximum
+    (``prior``), the maxima of earlier partitions (one row per partition,
+    broadcast) and a running maximum within the row's own partition, so no
+    row leaves its partition and nothing is sorted globally.
+    """
+    rows = batch.withColumn("_mid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_mid"), 33)
+    rows = rows.withColumn("_part", part).withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    maxima = rows.groupBy("_part").agg(F.max("observed_at").alias("_pmax"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = maxima.select("_part", F.max("_pmax").over(earlier).alias("_before_part"))
+    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.col("_before_part"), F.max("observed_at").over(within),
+                      prior if prior is not None else F.lit(None).cast("timestamp"))
+    return (rows.join(F.broadcast(prefix), "_part").withColumn("_seen", seen)
+            .drop("_mid", "_part", "_pos", "_before_part"))
+
+
 def divert_late_rows(stream: DataFrame, target: str, checkpoint: str, lateness_hours: int = 6,
                      available_now: bool = True) -> StreamingQuery:
-    """Split each micro-batch into on-time rows (hourly aggregates) and late rows.
-
-    The event-time watermark is the newest observed_at of earlier batches
-    minus ``lateness_hours``; rows observed before it go to ``<target>/late``
-    instead of the hourly aggregates in ``<target>/hourly``. Each batch
-    writes its own parts under its id (and its newest observation under
-    ``<target>/progress``), so a replayed batch replaces its own output.
+    """Split landed rows into on-time rows (hourly aggregates) and late rows.
+
+    The event-time watermark a row meets is the newest observed_at landed
+    before it (in earlier micro-batches or earlier in its own batch) minus
+    ``lateness_hours``; rows observed before it go to ``<target>/late``
+    instead of the hourly aggregates in ``<target>/hourly``. Each batch is
+    staged once and writes its own parts under its id (and its newest
+    observation under ``<target>/progress``), so a replayed batch replaces
+    its own output.
     """
     def split(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         progress = read_if_exists(spark, f"{target}/progress")
-        watermark = None
+        prior = None
         if progress is not None:
             seen = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_observed")).first()[0]
             if seen is not None:
-                watermark = F.lit(seen) - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-        is_late = F.coalesce(F.col("observed_at") < watermark, F.lit(False)) if watermark is not None else F.lit(False)
-        marked = batch.withColumn("_late", is_late)
+                prior = F.lit(seen).cast("timestamp")
+        lag = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+        marked = stage(newest_landed_before(batch, prior)
+                       .withColumn("_late", F.coalesce(F.col("observed_at") < F.col("_seen") - lag, F.lit(False)))
+                       .drop("_seen"), "late-split")
         write_batch_part(marked.where("_late").drop("_late"), f"{target}/late", batch_id)
         hourly = (marked.where(~F.col("_late"))
                   .groupBy(F.window("observed_at", HOUR)["start"].alias("window_start"), "departure_iata")
                   .agg(F.count(F.lit(1)).alias("row_count"), F.count("departure_delay").alias("reported"),
                        F.sum("departure_delay").alias("delay_sum")))
         write_batch_part(hourly, f"{target}/hourly", batch_id)
-        write_batch_part(batch.agg(F.max("observed_at").alias("max_observed")), f"{target}/progress", batch_id)
+        write_batch_part(marked.agg(F.max("observed_at").alias("max_observed")), f"{target}/progress", batch_id)
 
     return _start(stream.writeStream.foreachBatch(split), checkpoint, available_now)
 

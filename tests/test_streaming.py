@@ -80,3 +80,23 @@ def test_late_rows_are_diverted(spark, small_dir):
     on_time = fs.read_on_time_hourly(spark, f"{out}/t")
     assert late.count() > 0
     assert late.count() + on_time.agg({"row_count": "sum"}).first()[0] == n
+
+
+def test_late_rows_within_one_landing_match_brute_force(spark, small_dir):
+    import pandas as pd
+
+    out = tempfile.mkdtemp(prefix="late-one-")
+    landing = f"{out}/landing"
+    os.makedirs(landing)
+    feed = read_feed(spark, small_dir)
+    # One landing file whose row order is the landing order.
+    feed.coalesce(1).write.parquet(f"{out}/staged")
+    _link_files(f"{out}/staged", landing, "a")
+    fs.divert_late_rows(fs.feed_stream(spark, landing), f"{out}/t", f"{out}/ckpt").awaitTermination()
+    rows = spark.read.parquet(f"{out}/staged").select("observed_at").toPandas()["observed_at"]
+    seen = rows.cummax().shift(1)
+    want = int((rows < seen - pd.Timedelta(hours=6)).sum())
+    late = fs.read_late_rows(spark, f"{out}/t")
+    assert late.count() == want
+    on_time = fs.read_on_time_hourly(spark, f"{out}/t").agg({"row_count": "sum"}).first()[0]
+    assert on_time + want == feed.count()
