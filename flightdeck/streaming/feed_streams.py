@@ -52,13 +52,23 @@ def row_hash():
 
 
 def land_distinct_rows(stream: DataFrame, target: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, lateness: str | None = None) -> StreamingQuery:
     """Append each distinct feed row to ``target`` once, across restarts.
 
     The de-duplication state lives in the checkpoint; the file sink's log
-    commits each micro-batch exactly once.
+    commits each micro-batch exactly once. By default every row hash is kept,
+    which is exact for rows landing at any delay. With ``lateness`` (such as
+    "7 days", above the feed's longest landing delay) repeats are only
+    matched within that event-time watermark on observed_at, which bounds the
+    state; a repeat always carries its original's observed_at, so it is
+    still caught, but rows landing later than the watermark are dropped.
     """
-    distinct = stream.withColumn("_row", row_hash()).dropDuplicates(["_row"]).drop("_row")
+    hashed = stream.withColumn("_row", row_hash())
+    if lateness:
+        distinct = (hashed.withWatermark("observed_at", lateness)
+                    .dropDuplicatesWithinWatermark(["_row"]).drop("_row"))
+    else:
+        distinct = hashed.dropDuplicates(["_row"]).drop("_row")
     writer = distinct.writeStream.format("parquet").option("path", target).outputMode("append")
     return _start(writer, checkpoint, available_now)
 

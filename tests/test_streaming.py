@@ -100,3 +100,11 @@ def test_late_rows_within_one_landing_match_brute_force(spark, small_dir):
     assert late.count() == want
     on_time = fs.read_on_time_hourly(spark, f"{out}/t").agg({"row_count": "sum"}).first()[0]
     assert on_time + want == feed.count()
+
+
+def test_bounded_dedup_state_gives_the_same_rows(spark, small_dir):
+    feed = read_feed(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="dedup-bounded-")
+    fs.land_distinct_rows(fs.feed_stream(spark, small_dir, file_glob="flight_feed.parquet"),
+                          f"{out}/rows", f"{out}/ckpt", lateness="7 days").awaitTermination()
+    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/rows")), spark_rows(feed.distinct()))
