@@ -181,9 +181,13 @@ def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: i
     return model
 
 
-def uniform_key(df: DataFrame, seed: int):
-    """The default sampling key of :func:`fit_isolation_forest`, for precomputing it."""
-    return _uniform_key(df, seed)
+def uniform_key(df: DataFrame, seed: int, columns: list[str] | None = None):
+    """A uniform [0, 1) sampling key from a seeded hash of ``columns`` (default: all).
+
+    Hashing a few identifying columns instead of the whole row keeps the
+    fit's scan narrow; rows equal on them share a key and are sampled together.
+    """
+    return _uniform_key(df.select(*columns) if columns else df, seed)
 
 
 def _model_from_forest(keyed: DataFrame, forest: pd.DataFrame, trees: int, psi: int,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightdeck.functions import rules
 from flightdeck.operators.duration import staged_durations, with_duration
 from flightdeck.operators.isolation_forest import fit_isolation_forest, uniform_key
+from flightdeck.schemas import ROW_IDENTITY_COLUMNS
 from flightdeck.session import checkpoint_root
 
 DEFAULT_SEED = 42
@@ -23,8 +24,8 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
     columns kept, each forest stages only its (value, key) pairs.
     """
     checkpoint_root(feed.sparkSession)
-    derived = [rules.delay_or_zero().alias("_delay_value"), uniform_key(feed, seed).alias("_delay_key"),
-               uniform_key(feed, seed + 1).alias("_duration_key")]
+    derived = [rules.delay_or_zero().alias("_delay_value"), _row_key(feed, seed).alias("_delay_key"),
+               _row_key(feed, seed + 1).alias("_duration_key")]
     if keep is not None:
         # A few columns are cheap to store and save re-deriving the values per pass.
         prepared = staged_durations(feed, [*keep, *derived])
@@ -38,6 +39,12 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
     return flagged.drop("_delay_value", "_delay_key", "_duration_key")
 
 
+def _row_key(feed: DataFrame, seed: int):
+    """Sampling key of a feed row from its identifying columns, so the fit reads few columns."""
+    present = [c for c in ROW_IDENTITY_COLUMNS if c in feed.columns]
+    return uniform_key(feed, seed, present or None)
+
+
 def _distinct_flags(values: DataFrame, value_col: str, output_col: str, seed: int) -> DataFrame:
     """Fit on ``values`` (with a ``_key`` column) and flag each distinct value."""
     model = fit_isolation_forest(values, value_col, seed=seed, key_col="_key")
@@ -50,13 +57,13 @@ def delay_outliers(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     The sample is keyed on whole feed rows, so it is uniform over rows and
     the flags equal those of :func:`flag_feed_outliers` with the same seed.
     """
-    values = feed.select(rules.delay_or_zero().alias("departure_delay"), uniform_key(feed, seed).alias("_key"))
+    values = feed.select(rules.delay_or_zero().alias("departure_delay"), _row_key(feed, seed).alias("_key"))
     return _distinct_flags(values, "departure_delay", "delay_outlier", seed)
 
 
 def duration_outliers(feed: DataFrame, seed: int = DEFAULT_SEED + 1) -> DataFrame:
     """Each distinct fractional duration and whether the duration forest flags it."""
-    values = staged_durations(feed, [uniform_key(feed, seed).alias("_key")])
+    values = staged_durations(feed, [_row_key(feed, seed).alias("_key")])
     return _distinct_flags(values, "flight_duration", "flight_duration_outlier", seed)
 
 

@@ -60,6 +60,15 @@ UNKNOWN_FILL_COLUMNS = [
     "departure_gate", "arrival_gate", "arrival_baggage",
 ]
 
+# Columns that tell feed rows apart well enough to key a random sample on:
+# the run and observation, the marketed flight, the operating flight of a
+# codeshare, and the values that change between polls.
+ROW_IDENTITY_COLUMNS = [
+    "run_id", "observed_at", "flight_date", "departure_iata", "airline_name", "flight_number",
+    "flight_codeshared_flight_iata", "flight_status", "departure_delay", "departure_scheduled",
+    "arrival_scheduled",
+]
+
 # One landed HTTP response of the flights endpoint.
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()),
