@@ -99,10 +99,11 @@ def test_csv_keeps_commas_quotes_blanks_and_lines(spark):
     assert back["flight_status"] is None and back["flight_number"] is None
 
 
-def test_database_answers_match_spark(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_database_answers_match_spark(spark, scale):
     from flightdeck.plans.reports import top_airports_by_delay
 
-    feed = read_feed(spark, small_dir)
+    feed = read_feed(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
     got = database.top_airports_by_delay_in_database(feed, database.embedded_database_url(),
                                                      database.EMBEDDED_DRIVER)
     assert_same_rows(spark_rows(got), spark_rows(top_airports_by_delay(feed)), ordered=True)
