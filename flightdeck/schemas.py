@@ -136,6 +136,14 @@ AIRLINE_REGISTRY_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+# One attempt to append a run's rows to one warehouse table.
+LOAD_LOG_SCHEMA = T.StructType([
+    T.StructField("log_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("target_table", _S), T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()), T.StructField("status", _S),
+    T.StructField("error_message", _S),
+])
+
 # Warehouse tables, parents first: the order loads must follow.
 TARGET_TABLES = ["airlines", "airports", "flights", "departure_detail", "arrival_detail"]
 

@@ -35,3 +35,30 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(spark_rows(job(spark, base)), duck_rows(duck(base), sql))
+
+
+def test_merge_airlines_is_idempotent(spark, small_dir):
+    from flightdeck.operators.dimensions import merged_airlines
+    from flightdeck.sources.tables import read_airline_registry, read_feed
+
+    feed = read_feed(spark, small_dir)
+    once = merged_airlines(feed, read_airline_registry(spark, small_dir))
+    twice = merged_airlines(feed, once)
+    assert twice.count() == once.count()
+    assert once.count() > read_airline_registry(spark, small_dir).count()
+
+
+def test_current_state_merge_law(spark, small_dir):
+    import tempfile
+
+    from flightdeck.plans.history import current_state, merge_current_state
+    from flightdeck.sources.tables import read_feed
+
+    feed = read_feed(spark, small_dir)
+    first, second = feed.randomSplit([0.5, 0.5], seed=11)
+    path = tempfile.mkdtemp(prefix="state-") + "/state"
+    merge_current_state(first, path)
+    merged = merge_current_state(second, path)
+    assert_same_rows(spark_rows(merged), spark_rows(current_state(feed)))
+    again = merge_current_state(second, path)
+    assert_same_rows(spark_rows(again), spark_rows(current_state(feed)))
