@@ -141,7 +141,7 @@ def _uniform_key(df: DataFrame, seed: int):
 
 def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: int = 100,
                          max_samples: int = 256, contamination: float = 0.1,
-                         key_col: str | None = None) -> IsolationForestModel:
+                         key_col: str | None = None, input_staged: bool = False) -> IsolationForestModel:
     """Fit a forest on the non-null values of ``value_col`` and derive the flag threshold.
 
     The (value, sampling key) pairs are projected and checkpointed once, so
@@ -151,11 +151,15 @@ def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: i
     a seeded hash of the frame's row. Rows with equal keys are sampled
     together, so a frame holding only the value column should be given a key
     computed from the full source rows (see :func:`uniform_key`).
+    ``input_staged`` says ``df`` is already a stored narrow copy, so the
+    pairs are read from it instead of being staged again.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     key = F.col(key_col) if key_col else _uniform_key(df, seed)
-    staged = stage(df.select(F.col(value_col).cast("double").alias("value"), key.alias("u")), "forest-values")
+    pairs = df.select(F.col(value_col).cast("double").alias("value"), key.alias("u"))
+    # An input that is itself a staged narrow copy is read as it is.
+    staged = pairs if input_staged else stage(pairs, "forest-values")
     keyed = staged.where(F.col("value").isNotNull())
     n = keyed.count()
     if n < 2:

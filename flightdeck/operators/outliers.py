@@ -32,8 +32,11 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
     else:
         # A full-width copy would cost more to write than the extra reads.
         prepared = with_duration(feed).select(*feed.columns, "flight_duration", *derived)
-    delay_model = fit_isolation_forest(prepared, "_delay_value", seed=seed, key_col="_delay_key")
-    duration_model = fit_isolation_forest(prepared, "flight_duration", seed=seed + 1, key_col="_duration_key")
+    staged = keep is not None
+    delay_model = fit_isolation_forest(prepared, "_delay_value", seed=seed, key_col="_delay_key",
+                                       input_staged=staged)
+    duration_model = fit_isolation_forest(prepared, "flight_duration", seed=seed + 1, key_col="_duration_key",
+                                          input_staged=staged)
     flagged = delay_model.transform(prepared, "_delay_value", "delay_outlier")
     flagged = duration_model.transform(flagged, "flight_duration", "flight_duration_outlier")
     return flagged.drop("_delay_value", "_delay_key", "_duration_key")
@@ -45,9 +48,10 @@ def _row_key(feed: DataFrame, seed: int):
     return uniform_key(feed, seed, present or None)
 
 
-def _distinct_flags(values: DataFrame, value_col: str, output_col: str, seed: int) -> DataFrame:
+def _distinct_flags(values: DataFrame, value_col: str, output_col: str, seed: int,
+                    staged: bool = False) -> DataFrame:
     """Fit on ``values`` (with a ``_key`` column) and flag each distinct value."""
-    model = fit_isolation_forest(values, value_col, seed=seed, key_col="_key")
+    model = fit_isolation_forest(values, value_col, seed=seed, key_col="_key", input_staged=staged)
     return model.distinct_flags(value_col, output_col)
 
 
@@ -64,7 +68,7 @@ def delay_outliers(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def duration_outliers(feed: DataFrame, seed: int = DEFAULT_SEED + 1) -> DataFrame:
     """Each distinct fractional duration and whether the duration forest flags it."""
     values = staged_durations(feed, [_row_key(feed, seed).alias("_key")])
-    return _distinct_flags(values, "flight_duration", "flight_duration_outlier", seed)
+    return _distinct_flags(values, "flight_duration", "flight_duration_outlier", seed, staged=True)
 
 
 def _rates(flagged: DataFrame, keys: list[str]) -> DataFrame:
