@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.operators.ranking import with_global_index
+from flightdeck.operators.ranking import weighted_quantile, with_global_index
+from flightdeck.session import stage
 
 
 # Distances are rounded to this many decimals so that gaps equal in exact
@@ -59,9 +60,12 @@ def knn_outliers(df: DataFrame, value_col: str, k: int = 5, quantile: float = 0.
 
     A value is an outlier when its distance is strictly above the linearly
     interpolated ``quantile`` of all rows' distances (each distinct value
-    weighted by its rows).
+    weighted by its rows), computed exactly without gathering the distances
+    in one task.
     """
-    dist = knn_distances(df, value_col, k)
-    cut = dist.agg(F.percentile("knn_distance", F.lit(quantile), F.col("cnt"))).scalar()
+    dist = stage(knn_distances(df, value_col, k), "knn-distances")
+    per_distance = dist.groupBy("knn_distance").agg(F.sum("cnt").alias("rows"))
+    cut = weighted_quantile(per_distance, "knn_distance", "rows", quantile)
+    flag = F.col("knn_distance") > F.lit(cut) if cut is not None else F.lit(False)
     return dist.select(F.col("value").alias(value_col), "knn_distance",
-                       F.coalesce(F.col("knn_distance") > cut, F.lit(False)).alias("is_outlier"))
+                       F.coalesce(flag, F.lit(False)).alias("is_outlier"))

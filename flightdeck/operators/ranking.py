@@ -63,3 +63,39 @@ def with_dense_index(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     checkpoint_root(df.sparkSession)
     stable = stage(df.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     return dense_index_from_key(stable, "_mid", name, start).drop("_mid")
+
+
+def weighted_quantile(df: DataFrame, value_col: str, weight_col: str, q: float) -> float | None:
+    """Exact linearly interpolated ``q``-quantile of values repeated ``weight`` times.
+
+    The values are range-partitioned and staged; per-partition weight totals
+    (one row per partition, broadcast) give each value's span of 0-based
+    ranks [start, end) with a running sum inside its partition. Only the two
+    rows holding ranks floor(q (n - 1)) and the next reach the driver.
+    Returns None when the total weight is zero.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    data = df.where(F.col(value_col).isNotNull() & (F.col(weight_col) > 0)).select(
+        F.col(value_col).alias("v"), F.col(weight_col).cast("bigint").alias("w"))
+    ranged = stage(data.repartitionByRange("v").withColumn("_part", F.spark_partition_id()), "quantile")
+    sizes = ranged.groupBy("_part").agg(F.sum("w").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    running = Window.partitionBy("_part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (ranged.join(F.broadcast(offsets), "_part")
+             .withColumn("end", F.col("_offset") + F.sum("w").over(running))
+             .withColumn("start", F.col("end") - F.col("w")))
+    total = sizes.agg(F.sum("_size")).first()[0]
+    if not total:
+        return None
+    position = q * (total - 1)
+    lo = int(position // 1)
+    hi = min(lo + 1, total - 1)
+    picked = {}
+    for row in spans.where(((F.col("start") <= lo) & (lo < F.col("end")))
+                           | ((F.col("start") <= hi) & (hi < F.col("end")))).select("v", "start", "end").collect():
+        for k in (lo, hi):
+            if row["start"] <= k < row["end"]:
+                picked[k] = row["v"]
+    return picked[lo] + (position - lo) * (picked[hi] - picked[lo])

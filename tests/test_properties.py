@@ -70,3 +70,19 @@ def test_ids_are_dense(spark):
     assert [by_order[k] for k in keys] == list(range(1, 501))
     dense = sorted(r["n"] for r in with_dense_index(df, "n").collect())
     assert dense == list(range(1, 501))
+
+
+def test_weighted_quantile_matches_numpy(spark):
+    import numpy as np
+
+    from flightdeck.operators.ranking import weighted_quantile
+
+    rng = np.random.default_rng(5)
+    values = np.round(rng.exponential(3, size=300), 2)
+    weights = rng.integers(1, 6, size=300)
+    df = spark.createDataFrame([(float(v), int(w)) for v, w in zip(values, weights)], "v double, w long")
+    flat = np.repeat(values, weights)
+    for q in (0.0, 0.5, 0.9, 0.99, 1.0):
+        assert abs(weighted_quantile(df.repartition(5), "v", "w", q) - np.quantile(flat, q)) < 1e-9
+    empty = spark.createDataFrame([], "v double, w long")
+    assert weighted_quantile(empty, "v", "w", 0.9) is None
