@@ -89,3 +89,8 @@ def outlier_rate_by_route(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
     """Delay and duration outliers per departure and arrival airport pair."""
     keys = ["departure_iata", "arrival_iata"]
     return _rates(flag_feed_outliers(feed, seed, keep=keys), keys)
+
+
+def outlier_rate_by_run(feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Delay and duration outliers per extract run, to spot runs with provider glitches."""
+    return _rates(flag_feed_outliers(feed, seed, keep=["run_id"]), ["run_id"])

@@ -28,3 +28,4 @@ duration_outliers_job = _job(outliers.duration_outliers)
 knn_duration_outliers_job = _job(knn_duration_outliers)
 outlier_rate_by_airline_job = _job(outliers.outlier_rate_by_airline)
 outlier_rate_by_route_job = _job(outliers.outlier_rate_by_route)
+outlier_rate_by_run_job = _job(outliers.outlier_rate_by_run)

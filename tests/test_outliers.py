@@ -129,3 +129,16 @@ def test_table_flights_columns_and_flags_agree(spark, small_dir):
     assert flagged == sum(1 for r in rows if delay_flags[r[0]])
     duration_flags = outliers.duration_outliers(feed).where("flight_duration_outlier").count()
     assert (got.where("flight_duration_outlier").count() > 0) == (duration_flags > 0)
+
+
+def test_outlier_rates_add_up(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    feed = read_feed(spark, small_dir)
+    by_run = outliers.outlier_rate_by_run(feed)
+    by_airline = outliers.outlier_rate_by_airline(feed)
+    totals = [df.agg(F.sum("flights"), F.sum("delay_outliers"), F.sum("duration_outliers")).first()
+              for df in (by_run, by_airline)]
+    assert totals[0] == totals[1]
+    assert totals[0][0] == feed.count()
+    assert by_run.where("delay_outlier_rate < 0 or delay_outlier_rate > 1").count() == 0
