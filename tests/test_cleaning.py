@@ -7,7 +7,6 @@ import os
 import pytest
 
 from flightdeck.plans import cleaning, tables
-from flightdeck.sources.tables import read_feed
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
