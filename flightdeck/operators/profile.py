@@ -30,12 +30,11 @@ def empty_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Columns in ``keep`` are never reported; an empty table reports nothing,
     so nothing is dropped from a batch that holds no rows.
     """
-    keep = set(REQUIRED_COLUMNS if keep is None else keep)
-    profile = null_profile(df)
-    return (profile.where((F.col("row_count") > 0) & (F.col("null_count") == F.col("row_count"))
-                          & ~F.col("column_name").isin(*keep) if keep else
-                          (F.col("row_count") > 0) & (F.col("null_count") == F.col("row_count")))
-            .select("column_name", F.col("column_position").cast("int")))
+    keep = list(REQUIRED_COLUMNS if keep is None else keep)
+    empty = (F.col("row_count") > 0) & (F.col("null_count") == F.col("row_count"))
+    if keep:
+        empty = empty & ~F.col("column_name").isin(*keep)
+    return null_profile(df).where(empty).select("column_name", F.col("column_position").cast("int"))
 
 
 def drop_empty_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import traceback
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from flightdeck.session import checkpoint_root, stage
 from flightdeck.sources import responses as R
 from flightdeck.sources.rest import read_pages
 from flightdeck.sources.warehouse import conform
+from flightdeck.streaming.sinks import read_if_exists
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -104,15 +104,6 @@ def transform_flights(feed: DataFrame, out_dir: str, deduplicate: bool = False,
     return _summary(spark, results)
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def _max_id(*frames: DataFrame | None, column: str = "id"):
     present = [f.select(F.col(column).alias("id")) for f in frames if f is not None]
     union = present[0]
@@ -151,8 +142,8 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
         except Exception as err:  # one failed table does not stop the others
             results.append(("load", name, 0, f"{type(err).__name__}: {err}".splitlines()[0]))
 
-    stored_airlines = _read_optional(spark, wh["airlines"])
-    stored_airports = _read_optional(spark, wh["airports"])
+    stored_airlines = read_if_exists(spark, wh["airlines"])
+    stored_airports = read_if_exists(spark, wh["airports"])
     known_airlines = _dimension_rows(stored_airlines, airline_registry, dims.AIRLINE_ATTRS)
     known_airports = _dimension_rows(stored_airports, airport_registry, dims.AIRPORT_ATTRS)
 
@@ -171,9 +162,9 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
     attempt("airlines", new_airlines)
     attempt("airports", new_airports)
 
-    airlines_now = _dimension_rows(_read_optional(spark, wh["airlines"]), airline_registry, dims.AIRLINE_ATTRS)
-    airports_now = _dimension_rows(_read_optional(spark, wh["airports"]), airport_registry, dims.AIRPORT_ATTRS)
-    stored_flights = _read_optional(spark, wh["flights"])
+    airlines_now = _dimension_rows(read_if_exists(spark, wh["airlines"]), airline_registry, dims.AIRLINE_ATTRS)
+    airports_now = _dimension_rows(read_if_exists(spark, wh["airports"]), airport_registry, dims.AIRPORT_ATTRS)
+    stored_flights = read_if_exists(spark, wh["flights"])
     base = _max_id(stored_flights) if stored_flights is not None else F.lit(0).cast("bigint")
     flight_id = (base + F.col("flight_row")).cast("bigint")
 

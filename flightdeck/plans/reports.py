@@ -28,7 +28,8 @@ def _top(df: DataFrame, value: str, key: str, n: int = TOP_N) -> DataFrame:
     return df.orderBy(F.col(value).desc(), F.col(key).asc_nulls_last()).limit(n)
 
 
-def _active_percentage_value(feed: DataFrame) -> Column:
+def _active_percentage_value() -> Column:
+    """Whole percent of rows whose status is exactly 'active', truncated; null without rows."""
     return F.expr("(count_if(flight_status = 'active') * 100) div nullif(count(*), 0)")
 
 
@@ -36,7 +37,7 @@ def _active_percentage_value(feed: DataFrame) -> Column:
 
 def active_percentage(feed: DataFrame) -> DataFrame:
     """Share of rows whose status is exactly 'active', truncated to a whole percent."""
-    return feed.agg(_active_percentage_value(feed).cast("bigint").alias("percentage_status"))
+    return feed.agg(_active_percentage_value().cast("bigint").alias("percentage_status"))
 
 
 ACTIVE_PERCENTAGE_SQL = """
