@@ -75,7 +75,9 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     status with null first; each consecutive pair with different statuses
     (null-safe) is one transition.
     """
-    polls = feed.select(*FLIGHT_KEY, "observed_at", "flight_status").distinct()
+    # Hash-partitioning by the flight alone serves both the de-duplication
+    # (its keys include the flight) and the per-flight window: one shuffle.
+    polls = feed.select(*FLIGHT_KEY, "observed_at", "flight_status").repartition(*FLIGHT_KEY).distinct()
     order = Window.partitionBy(*FLIGHT_KEY).orderBy(F.col("observed_at"), F.col("flight_status").asc_nulls_first())
     steps = polls.select(F.lag("flight_status").over(order).alias("from_status"),
                          F.col("flight_status").alias("to_status"),
