@@ -108,20 +108,27 @@ def clean_feed(df: DataFrame) -> DataFrame:
 # --- per-rule projections, as the cleaning stage exposes them -----------------
 
 def fill_unknown_view(feed: DataFrame) -> DataFrame:
+    """Status, terminals, gates and baggage of every row, missing ones as 'unknown'."""
     return fill_unknown(feed.select(*UNKNOWN_FILL_COLUMNS))
 
 
 def fill_zero_view(feed: DataFrame) -> DataFrame:
+    """Delay and flight number of every row, a missing delay as 0 and a missing number as '0'."""
     return fill_zero(feed.select("departure_delay", "flight_number"))
 
 
 def fill_actual_departure_view(feed: DataFrame) -> DataFrame:
+    """Status, scheduled and actual departure of every row.
+
+    Active flights without an actual time take the scheduled one.
+    """
     return feed.select("flight_status",
                        parse_time("departure_scheduled").alias("departure_scheduled"),
                        rules.actual_departure_filled().alias("departure_actual"))
 
 
 def fill_runway_times_view(feed: DataFrame) -> DataFrame:
+    """Status, filled actual departure and both runway times of every row, filled for active flights."""
     return feed.select(
         "flight_status",
         rules.actual_departure_filled().alias("departure_actual"),
@@ -130,24 +137,29 @@ def fill_runway_times_view(feed: DataFrame) -> DataFrame:
 
 
 def fill_codeshare_view(feed: DataFrame) -> DataFrame:
+    """The six codeshare columns of every row, missing values as 'N/A'."""
     return fill_codeshare(feed.select(*CODESHARE_COLUMNS))
 
 
 def fill_arrival_timezone_view(feed: DataFrame) -> DataFrame:
+    """Arrival code and zone of every row, a missing zone replaced by the code."""
     return feed.select("arrival_iata", rules.arrival_timezone_filled().alias("arrival_timezone"))
 
 
 def fill_flight_codes_view(feed: DataFrame) -> DataFrame:
+    """Flight number, IATA and ICAO code of every row, each filled from the others."""
     return feed.select(rules.flight_number_filled().alias("flight_number"),
                        rules.flight_iata_filled().alias("flight_iata"),
                        rules.flight_icao_filled().alias("flight_icao"))
 
 
 def fill_arrival_airport_view(feed: DataFrame) -> DataFrame:
+    """Arrival code and airport name of every row, a missing name replaced by the flight number."""
     return feed.select("arrival_iata", rules.arrival_airport_filled().alias("arrival_airport"))
 
 
 def fill_airline_codes_view(feed: DataFrame) -> DataFrame:
+    """Airline name and codes of every row, each code filled from the other, then the name."""
     return feed.select("airline_name", rules.airline_iata_filled().alias("airline_iata"),
                        rules.airline_icao_filled().alias("airline_icao"))
 

@@ -53,6 +53,7 @@ def merge_current_state(new_rows: DataFrame, state_path: str) -> DataFrame:
 
 
 def latest_flight_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest poll of every marketed flight, merged into a stored state table."""
     return merge_current_state(read_feed(spark, base_dir), scratch_path(spark, "flight-state"))
 
 

@@ -9,10 +9,12 @@ from flightdeck.sources.tables import read_feed
 
 
 def airport_network_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each airport with the smallest code of its connected network."""
     return graph.airport_network_components(read_feed(spark, base_dir))
 
 
 def hub_reachability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fewest legs from the busiest departure airport to each airport it reaches."""
     return graph.hub_reachability(read_feed(spark, base_dir))
 
 

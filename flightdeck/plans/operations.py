@@ -76,12 +76,15 @@ FROM flight_feed r JOIN f USING (run_id) GROUP BY r.run_id, f.first_fetch
 
 
 def delay_by_route_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per route and scheduled departure hour: rows and mean delay."""
     return delay_by_route_hour(read_feed(spark, base_dir))
 
 
 def codeshare_share_by_airport_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per departure code: rows, codeshare rows and their share."""
     return codeshare_share_by_airport(read_feed(spark, base_dir))
 
 
 def run_landing_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per extract run: rows, first fetch, longest observation-to-fetch wait, rows over six hours late."""
     return run_landing_lag(read_feed(spark, base_dir), read_responses(spark, base_dir))

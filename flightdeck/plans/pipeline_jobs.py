@@ -10,10 +10,12 @@ from flightdeck.sources.tables import read_airline_registry, read_airport_regist
 
 
 def transform_flights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stage and table: rows written or the error."""
     return pipeline.transform_flights(read_feed(spark, base_dir), scratch_path(spark, "transform"))
 
 
 def load_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stage and table: rows written or the error."""
     out = scratch_path(spark, "load")
     pipeline.transform_flights(read_feed(spark, base_dir), f"{out}/tables").collect()
     return pipeline.load_tables(f"{out}/tables", f"{out}/warehouse", read_airline_registry(spark, base_dir),
@@ -21,5 +23,6 @@ def load_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def etl_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stage and table: rows written or the error."""
     return pipeline.etl_run(read_responses(spark, base_dir), scratch_path(spark, "etl"),
                             read_airline_registry(spark, base_dir), read_airport_registry(spark, base_dir))

@@ -23,6 +23,7 @@ _DEP = ("departure_airport AS name, departure_iata AS iata_code, departure_icao
 
 
 def surrogate_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New departure airports with dense ids after the registry's highest."""
     return dims.surrogate_ids(read_feed(spark, base_dir), read_airport_registry(spark, base_dir))
 
 
@@ -41,6 +42,7 @@ FROM n
 
 
 def link_dimensions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct feed airlines and departure airports with their lowest matching registry id."""
     return dims.link_dimensions(read_feed(spark, base_dir), read_airline_registry(spark, base_dir),
                                 read_airport_registry(spark, base_dir))
 
@@ -62,6 +64,7 @@ FROM ap
 
 
 def link_arrival_airports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct arrival code pairs with their lowest matching registry id."""
     return dims.link_arrival_airports(read_feed(spark, base_dir), read_airport_registry(spark, base_dir))
 
 
@@ -74,6 +77,7 @@ FROM (SELECT DISTINCT arrival_iata, arrival_icao FROM flight_feed) p
 
 
 def merge_airports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The registry with unseen airports or airlines appended, written in place of the old one."""
     return dims.merge_airports(read_feed(spark, base_dir), read_airport_registry(spark, base_dir),
                                scratch_path(spark, "airport-registry"))
 
@@ -98,6 +102,7 @@ FROM n
 
 
 def merge_airlines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The registry with unseen airports or airlines appended, written in place of the old one."""
     return dims.merge_airlines(read_feed(spark, base_dir), read_airline_registry(spark, base_dir),
                                scratch_path(spark, "airline-registry"))
 
@@ -117,6 +122,7 @@ FROM n
 
 
 def check_constraints_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry rows with over-long codes, missing names or repeated ids."""
     return dims.check_constraints(read_airline_registry(spark, base_dir), read_airport_registry(spark, base_dir))
 
 
@@ -134,6 +140,7 @@ CHECK_CONSTRAINTS_SQL = (_violations_sql("airlines", "airline_registry") + "\nUN
 
 
 def registry_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of registry rows with equal attributes, the id to keep and the others."""
     return dims.registry_duplicates(read_airline_registry(spark, base_dir), read_airport_registry(spark, base_dir))
 
 
@@ -148,6 +155,7 @@ FROM airport_registry GROUP BY name, iata_code, icao_code, timezone HAVING count
 
 
 def join_airport_flights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per linked registry airport: name and departing rows."""
     return dims.join_airport_flights(read_feed(spark, base_dir), read_airport_registry(spark, base_dir))
 
 
@@ -166,6 +174,7 @@ FROM linked l JOIN airport_registry r ON r.id = l.id GROUP BY l.id
 
 
 def join_departure_detail_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per linked registry airport: rows, delay sum and mean."""
     return dims.join_departure_detail(read_feed(spark, base_dir), read_airport_registry(spark, base_dir))
 
 
@@ -176,6 +185,7 @@ FROM linked GROUP BY id
 
 
 def airline_code_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airline IATA codes used with two or more names."""
     return dims.airline_code_conflicts(read_feed(spark, base_dir))
 
 
@@ -215,6 +225,7 @@ def restart_pending_loads(load_log: DataFrame, run_ids: DataFrame) -> DataFrame:
 
 
 def restart_pending_loads_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run and table pairs still to load, with why."""
     return restart_pending_loads(read_load_log(spark, base_dir), read_feed(spark, base_dir).select("run_id"))
 
 
@@ -245,6 +256,7 @@ def duplicate_load_runs(load_log: DataFrame) -> DataFrame:
 
 
 def duplicate_load_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run and table pairs committed more than once."""
     return duplicate_load_runs(read_load_log(spark, base_dir))
 
 
@@ -279,6 +291,7 @@ def write_flights_by_date(feed: DataFrame, path: str, max_records_per_file: int
 
 
 def write_flights_by_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per date partition of the feed written partitioned by flight date."""
     return write_flights_by_date(read_feed(spark, base_dir), scratch_path(spark, "flights-by-date"))
 
 

@@ -51,6 +51,7 @@ def csv_round_trip(feed: DataFrame, path: str) -> DataFrame:
 
 
 def csv_round_trip_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed written as CSV and read back with its schema."""
     from flightdeck.session import scratch_path
     from flightdeck.sources.tables import read_feed
 

@@ -345,34 +345,42 @@ JSON_SINK_SQL = "SELECT response_id, run_id, fetched_at::TIMESTAMP AS fetched_at
 # --- jobs ----------------------------------------------------------------------
 
 def json_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per response: parses, record count, string error code, page total."""
     return scan_responses(read_responses(spark, base_dir))
 
 
 def flatten_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record of every body with a data list, leaf columns named by path."""
     return flatten_records(read_responses(spark, base_dir))
 
 
 def page_retries_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages requested more than once per run, with statuses and whether bodies agree."""
     return page_retries(read_responses(spark, base_dir))
 
 
 def missing_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages each run still needs, from its largest total and page size."""
     return missing_pages(read_responses(spark, base_dir))
 
 
 def run_fetch_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: requests, HTTP errors, malformed bodies, good pages, records, fetch span."""
     return run_fetch_summary(read_responses(spark, base_dir))
 
 
 def unexpected_fields_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-null leaf paths outside the flat feed, with record and response counts."""
     return unexpected_fields(read_responses(spark, base_dir))
 
 
 def extract_responses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flat record table from one good copy per page (bad responses quarantined)."""
     return extract_responses(read_responses(spark, base_dir), scratch_path(spark, "extract"))
 
 
 def json_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Responses landed as JSON lines and read back."""
     return json_sink(read_responses(spark, base_dir), scratch_path(spark, "landed-responses"))
 
 

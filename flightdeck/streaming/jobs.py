@@ -18,12 +18,14 @@ def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_flight_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct rows landed exactly once by the de-duplicating stream."""
     out = scratch_path(spark, "stream-dedup")
     fs.land_distinct_rows(_feed(spark, base_dir), f"{out}/rows", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/rows").select(*FEED_COLUMNS)
 
 
 def stream_latest_flight_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The state table the streaming upsert keeps."""
     out = scratch_path(spark, "stream-state")
     fs.maintain_current_state(_feed(spark, base_dir), f"{out}/state", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/state").select(
@@ -31,12 +33,14 @@ def stream_latest_flight_state_job(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def stream_hourly_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly observation windows per departure code: rows, reported delays, mean delay."""
     out = scratch_path(spark, "stream-hourly")
     fs.maintain_hourly_delay(_feed(spark, base_dir), f"{out}/hourly", f"{out}/checkpoint").awaitTermination()
     return fs.read_hourly_delay(spark, f"{out}/hourly")
 
 
 def stream_run_progress_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: rows, observation span and flight dates, from the streaming rollup."""
     out = scratch_path(spark, "stream-runs")
     fs.maintain_run_progress(_feed(spark, base_dir), f"{out}/runs", f"{out}/checkpoint").awaitTermination()
     return fs.read_run_progress(spark, f"{out}/runs")
