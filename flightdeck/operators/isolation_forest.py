@@ -142,9 +142,9 @@ def _uniform_key(df: DataFrame, seed: int):
 def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: int = 100,
                          max_samples: int = 256, contamination: float = 0.1,
                          key_col: str | None = None, input_staged: bool = False) -> IsolationForestModel:
-    """Fit a forest on the non-null values of ``value_col`` and derive the flag threshold.
+    """Fit a forest on the non-null, non-NaN values of ``value_col`` and derive the flag threshold.
 
-    The (value, sampling key) pairs are projected and checkpointed once, so
+    The (value, sampling key) pairs are projected and staged once, so
     counting, sampling and the threshold's interval counts read 16 bytes per
     row instead of re-deriving the value from the source each time.
     ``key_col`` names a precomputed uniform [0, 1) key; by default the key is
@@ -160,7 +160,7 @@ def fit_isolation_forest(df: DataFrame, value_col: str, seed: int = 42, trees: i
     pairs = df.select(F.col(value_col).cast("double").alias("value"), key.alias("u"))
     # An input that is itself a staged narrow copy is read as it is.
     staged = pairs if input_staged else stage(pairs, "forest-values")
-    keyed = staged.where(F.col("value").isNotNull())
+    keyed = staged.where(F.col("value").isNotNull() & ~F.isnan("value"))
     n = keyed.count()
     if n < 2:
         return IsolationForestModel(None, [], [], None, n, staged)

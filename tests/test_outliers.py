@@ -141,3 +141,15 @@ def test_outlier_rates_add_up(spark, small_dir):
     assert totals[0] == totals[1]
     assert totals[0][0] == feed.count()
     assert by_run.where("delay_outlier_rate < 0 or delay_outlier_rate > 1").count() == 0
+
+
+def test_nan_and_null_values_are_never_flagged(spark):
+    rng = np.random.default_rng(2)
+    # Made-up values for the test, with NaN and null mixed in.
+    values = [float(x) for x in np.round(rng.normal(10, 2, size=300))] + [500.0, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    model = fit_isolation_forest(df, "x", seed=4)
+    assert model.rows == 301
+    flags = model.transform(df, "x", "f")
+    assert flags.where("f and (x is null or isnan(x))").count() == 0
+    assert flags.where("f and x = 500").count() == 1
