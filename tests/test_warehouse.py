@@ -62,3 +62,30 @@ def test_current_state_merge_law(spark, small_dir):
     assert_same_rows(spark_rows(merged), spark_rows(current_state(feed)))
     again = merge_current_state(second, path)
     assert_same_rows(spark_rows(again), spark_rows(current_state(feed)))
+
+
+def test_write_by_date_replaces_only_written_partitions(spark, small_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from flightdeck.plans.warehouse import write_flights_by_date
+    from flightdeck.sources.tables import read_feed
+
+    feed = read_feed(spark, small_dir)
+    path = tempfile.mkdtemp(prefix="by-date-") + "/flights"
+    may, june = feed.where(F.col("flight_date") < "2026-06-01"), feed.where(F.col("flight_date") >= "2026-06-01")
+    write_flights_by_date(feed, path)
+    # Rewrite June with only its first half: May stays, June days hold just the new rows.
+    half = june.where(F.col("flight_date") < "2026-06-16")
+    counts = {r["flight_date"].isoformat(): r["row_count"] for r in write_flights_by_date(half, path).collect()
+              if r["flight_date"] is not None}
+    may_counts = {r[0]: r[1] for r in may.groupBy("flight_date").count().collect()}
+    for day, n in may_counts.items():
+        assert counts[day] == n
+    half_counts = {r[0]: r[1] for r in half.groupBy("flight_date").count().collect()}
+    for day, n in half_counts.items():
+        assert counts[day] == n
+    late_june = {r[0] for r in june.where(F.col("flight_date") >= "2026-06-16").select("flight_date").collect()}
+    for day in late_june:
+        assert counts[day] == feed.where(F.col("flight_date") == day).count()
