@@ -19,9 +19,20 @@ def mean_duration_hours(feed: DataFrame) -> Column:
     return feed.agg((F.sum(secs) / F.count(secs) / F.lit(3600.0)).alias("mean_duration")).scalar()
 
 
-def with_duration(feed: DataFrame, column: str = "flight_duration") -> DataFrame:
-    """Add the fractional duration in hours, mean-filled where it cannot be derived."""
-    return feed.withColumn(column, F.coalesce(rules.duration_hours(), mean_duration_hours(feed)))
+def with_duration(feed: DataFrame, column: str = "flight_duration", mean: float | None = None) -> DataFrame:
+    """Add the fractional duration in hours, mean-filled where it cannot be derived.
+
+    ``mean`` passes an already computed mean, so plans that read the feed
+    several times do not each re-run the mean's subquery.
+    """
+    fill = mean_duration_hours(feed) if mean is None else F.lit(mean).cast("double")
+    return feed.withColumn(column, F.coalesce(rules.duration_hours(), fill))
+
+
+def mean_duration_value(feed: DataFrame) -> float | None:
+    """The fill mean as one number (a single two-column aggregate)."""
+    secs = rules.duration_seconds()
+    return feed.agg((F.sum(secs) / F.count(secs) / F.lit(3600.0)).alias("m")).first()["m"]
 
 
 def stored_duration(c: Column | str) -> Column:

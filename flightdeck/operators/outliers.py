@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import rules
-from flightdeck.operators.duration import staged_durations, with_duration
+from flightdeck.operators.duration import mean_duration_value, staged_durations, with_duration
 from flightdeck.operators.isolation_forest import fit_isolation_forest, uniform_key
 from flightdeck.schemas import ROW_IDENTITY_COLUMNS
 from flightdeck.session import checkpoint_root
@@ -30,8 +30,10 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
         # A few columns are cheap to store and save re-deriving the values per pass.
         prepared = staged_durations(feed, [*keep, *derived])
     else:
-        # A full-width copy would cost more to write than the extra reads.
-        prepared = with_duration(feed).select(*feed.columns, "flight_duration", *derived)
+        # A full-width copy would cost more to write than the extra reads; the
+        # mean is computed once so each read does not re-run its aggregate.
+        prepared = with_duration(feed, mean=mean_duration_value(feed)).select(
+            *feed.columns, "flight_duration", *derived)
     staged = keep is not None
     delay_model = fit_isolation_forest(prepared, "_delay_value", seed=seed, key_col="_delay_key",
                                        input_staged=staged)
