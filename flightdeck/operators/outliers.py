@@ -9,7 +9,7 @@ from flightdeck.functions import rules
 from flightdeck.operators.duration import mean_duration_value, staged_durations, with_duration
 from flightdeck.operators.isolation_forest import fit_isolation_forest, uniform_key
 from flightdeck.schemas import ROW_IDENTITY_COLUMNS
-from flightdeck.session import checkpoint_root
+from flightdeck.session import checkpoint_root, stage
 
 DEFAULT_SEED = 42
 
@@ -21,7 +21,8 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
     delays as zero, one on the fractional duration. With a narrow ``keep``
     list, those columns, both values and both sampling keys are derived in one
     pass and staged, and the forests and flags work from that copy; with all
-    columns kept, each forest stages only its (value, key) pairs.
+    columns kept, only the values and keys are staged for the fits and the
+    flags are applied to the feed in its final pass.
     """
     checkpoint_root(feed.sparkSession)
     derived = [rules.delay_or_zero().alias("_delay_value"), _row_key(feed, seed).alias("_delay_key"),
@@ -29,16 +30,19 @@ def flag_feed_outliers(feed: DataFrame, seed: int = DEFAULT_SEED, keep: list[str
     if keep is not None:
         # A few columns are cheap to store and save re-deriving the values per pass.
         prepared = staged_durations(feed, [*keep, *derived])
+        fit_input = prepared
     else:
-        # A full-width copy would cost more to write than the extra reads; the
-        # mean is computed once so each read does not re-run its aggregate.
+        # A full-width copy would cost more to write than it saves; the forests
+        # fit from one staged copy of both values and keys (32 bytes a row),
+        # and the mean is computed once rather than in every plan that reads it.
         prepared = with_duration(feed, mean=mean_duration_value(feed)).select(
             *feed.columns, "flight_duration", *derived)
-    staged = keep is not None
-    delay_model = fit_isolation_forest(prepared, "_delay_value", seed=seed, key_col="_delay_key",
-                                       input_staged=staged)
-    duration_model = fit_isolation_forest(prepared, "flight_duration", seed=seed + 1, key_col="_duration_key",
-                                          input_staged=staged)
+        fit_input = stage(prepared.select("flight_duration", "_delay_value", "_delay_key", "_duration_key"),
+                          "forest-input")
+    delay_model = fit_isolation_forest(fit_input, "_delay_value", seed=seed, key_col="_delay_key",
+                                       input_staged=True)
+    duration_model = fit_isolation_forest(fit_input, "flight_duration", seed=seed + 1, key_col="_duration_key",
+                                          input_staged=True)
     flagged = delay_model.transform(prepared, "_delay_value", "delay_outlier")
     flagged = duration_model.transform(flagged, "flight_duration", "flight_duration_outlier")
     return flagged.drop("_delay_value", "_delay_key", "_duration_key")
