@@ -18,7 +18,7 @@ from flightdeck.session import stage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose predicted toxicity is below one half."""
-    scored = toxicity.score_toxicity(docs, read_table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_chain(docs, read_table(spark, folder, "labels")))
     return scored.where("p_toxic < 0.5").select(docs.columns)
 
 

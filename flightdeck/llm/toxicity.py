@@ -2,101 +2,132 @@
 
 Each category's model sees the words of a text and the probabilities that the
 earlier models gave. In training these come from models that did not see the
-row (out-of-fold), so later models learn from honest inputs.
+row (out-of-fold), so later models learn from honest inputs. The models are
+fitted on a bounded number of labelled documents; scoring runs on all.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import re
+from collections import Counter
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.texts import read_table, words
-from flightdeck.session import stage
+from flightdeck.llm.texts import read_table
 
 CATEGORIES = ["junk", "toxic"]
+WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+
+
+def distinct_words(text: str | None) -> set[bytes]:
+    return set(WORD.findall((text or "").encode().lower()))
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+class LinearModel:
+    """Logistic regression on the words most tied to a label, and on earlier probabilities."""
+
+    def __init__(self, texts: list[set[bytes]], earlier: np.ndarray, label: np.ndarray, features: int, ridge: float = 1.0):
+        counts, among = Counter(), Counter()
+        for own, one in zip(texts, label):
+            counts.update(own)
+            if one:
+                among.update(own)
+        rows, ones = len(texts), float(label.sum())
+        self.words: dict[bytes, int] = {}
+        if 0 < ones < rows:
+            known = sorted(w for w, n in counts.items() if n >= 3)
+            total = np.array([counts[w] for w in known], float)
+            inside = np.array([among[w] for w in known], float)
+            spread = np.sqrt(total * (1 - total / (rows + 1)) * ones / rows * (1 - ones / rows)) + 0.5
+            tie = np.abs(inside - total * ones / rows) / spread
+            self.words = {known[i]: k for k, i in enumerate(np.argsort(-tie, kind="stable")[:features])}
+        x = self.inputs(texts, earlier)
+        share = (ones + 0.5) / (rows + 1)
+        weights = np.zeros(x.shape[1])
+        weights[-1] = np.log(share / (1 - share))
+        penalty = np.full(len(weights), ridge)
+        penalty[-1] = 1e-3
+        for _ in range(25 if 0 < ones < rows else 0):  # Newton steps
+            p = sigmoid(x @ weights)
+            slope = x.T @ (p - label) + penalty * weights
+            curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+            step = np.linalg.solve(curve, slope)
+            weights -= step * min(1.0, 4 / (np.abs(step).max() + 1e-12))
+            if np.abs(step).max() < 1e-6:
+                break
+        self.weights = weights
+
+    def inputs(self, texts: list[set[bytes]], earlier: np.ndarray) -> np.ndarray:
+        x = np.zeros((len(texts), len(self.words) + earlier.shape[1] + 1))
+        for row, own in enumerate(texts):
+            x[row, [self.words[w] for w in own & self.words.keys()]] = 1
+        x[:, len(self.words):-1] = earlier
+        x[:, -1] = 1
+        return x
+
+    def predict(self, texts: list[set[bytes]], earlier: np.ndarray) -> np.ndarray:
+        return sigmoid(self.inputs(texts, earlier) @ self.weights)
 
 
 class ToxicityChain:
-    """A word table and one linear model for each category, in order."""
-
-    def __init__(self, table: CountVectorizerModel | None, models: dict[str, LogisticRegressionModel | float]):
-        self.table, self.models = table, models
-
-    def predict(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a column of probability for each category, named after it with ``p_`` before.
-
-        Null and empty texts have no words and get the score of such a text.
-        Columns of ``docs`` under these names are replaced.
-        """
-        row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-        out = docs.select(row.alias("_row"), F.array_distinct(words(F.col("text"))).alias("_words"))
-        if self.table is not None:
-            out = self.table.transform(out)
-        earlier: list[str] = []
-        for name, model in self.models.items():
-            out = chained(out, earlier, model, f"p_{name}")
-            earlier.append(f"p_{name}")
-        return out.select(*[F.col(f"_row.`{c}`") for c in docs.columns if c not in earlier], *earlier)
-
-
-def chained(rows: DataFrame, earlier: list[str], model: LogisticRegressionModel | float, name: str) -> DataFrame:
-    """Adds one model's probability; a category without two classes has a constant one."""
-    if isinstance(model, float):
-        return rows.withColumn(name, F.lit(model))
-    joined = VectorAssembler(inputCols=["_counts", *earlier], outputCol="_features").transform(rows)
-    scored = model.transform(joined)
-    return scored.withColumn(name, vector_to_array("_probability")[1]).drop("_features", "_raw", "_probability", "_guess")
-
-
-def fit_chain(examples: DataFrame, categories: list[str], folds: int = 3, vocabulary: int = 20_000, min_docs: int = 5) -> ToxicityChain:
-    """Fits on ``examples``: text and one 0/1 column for each category (rows with null labels are left out)."""
-    rows = examples.where(" and ".join(f"{c} is not null" for c in categories))
-    rows = stage(rows.select(*categories, F.array_distinct(words(F.col("text"))).alias("_words"),
-                             F.pmod(F.xxhash64("text"), F.lit(folds)).alias("_fold")), "toxicity-examples")
-    if rows.where("size(_words) > 0").isEmpty():
-        return ToxicityChain(None, dict.fromkeys(categories, 0.0))
-    table = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=vocabulary, minDF=min(min_docs, rows.count()), binary=True).fit(rows)
-    rows = table.transform(rows)
-    models: dict[str, LogisticRegressionModel | float] = {}
-    earlier: list[str] = []
-
-    def fit(some: DataFrame, label: str) -> LogisticRegressionModel | float:
-        share = some.agg(F.avg(label)).first()[0]
-        if share is None or share in (0.0, 1.0):
-            return float(share or 0.0)
-        joined = VectorAssembler(inputCols=["_counts", *earlier], outputCol="_features").transform(some)
-        return LogisticRegression(featuresCol="_features", labelCol=label, predictionCol="_guess", rawPredictionCol="_raw",
-                                  probabilityCol="_probability", regParam=0.005, elasticNetParam=1.0, maxIter=60).fit(joined)
-
-    for place, label in enumerate(categories):
-        models[label] = fit(rows, label)
-        if place + 1 < len(categories):
-            parts = [chained(rows.where(F.col("_fold") == k), earlier, fit(rows.where(F.col("_fold") != k), label), f"p_{label}")
-                     for k in range(folds)]
-            rows = parts[0]
-            for part in parts[1:]:
-                rows = rows.unionByName(part)
-            rows = stage(rows, "toxicity-folds")
-            earlier.append(f"p_{label}")
-    return ToxicityChain(table, models)
-
-
-def labelled(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` labelled documents, chosen by a hash of their ids."""
-    chosen = (labels.where("toxic is not null and quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-              .select("doc_id", (1 - F.col("quality")).cast("double").alias("junk"), F.col("toxic").cast("double").alias("toxic")))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "junk", "toxic")
-
-
-def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 6000) -> DataFrame:
-    """``docs`` with p_junk and p_toxic, from a chain fitted on at most ``examples`` labelled documents."""
-    return fit_chain(labelled(docs, labels, examples), CATEGORIES).predict(docs)
+    """One linear model for each category, in order."""
+
+    def __init__(self, texts: list[str | None], labels: np.ndarray, folds: int = 3, features: int = 300):
+        """``labels`` has a 0/1 column for each category."""
+        own = [distinct_words(t) for t in texts]
+        fold = np.arange(len(own)) % folds
+        earlier = np.zeros((len(own), 0))
+        self.models = []
+        for label in labels.T:
+            self.models.append(LinearModel(own, earlier, label, features))
+            unseen = np.zeros(len(own))
+            for k in range(folds):
+                inside, outside = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+                part = LinearModel([own[i] for i in inside], earlier[inside], label[inside], features)
+                unseen[outside] = part.predict([own[i] for i in outside], earlier[outside])
+            earlier = np.column_stack([earlier, unseen])
+
+    def predict(self, texts: list[str | None]) -> np.ndarray:
+        """A column of probabilities for each category."""
+        out = np.zeros((len(texts), len(self.models)))
+        for at in range(0, len(texts), 500):
+            own = [distinct_words(t) for t in texts[at:at + 500]]
+            for k, model in enumerate(self.models):
+                out[at:at + 500, k] = model.predict(own, out[at:at + 500, :k])
+        return out
+
+
+def fit_chain(docs: DataFrame, labels: DataFrame, examples: int = 6000) -> ToxicityChain:
+    """Fits on at most ``examples`` labelled documents, chosen by a hash of their ids.
+
+    Labels with a null are left out. Without labels every probability is one half.
+    """
+    chosen = labels.where("doc_id is not null and toxic is not null and quality is not null").select("doc_id", "quality", "toxic")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(examples).toPandas()
+    return ToxicityChain(rows["text"].tolist(), np.column_stack([1 - rows["quality"], rows["toxic"]]).astype(float))
+
+
+def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
+    """``docs`` with p_junk and p_toxic; columns of these names are replaced. Null texts count as empty."""
+    names = [f"p_{c}" for c in CATEGORIES]
+
+    @F.pandas_udf(", ".join(f"{n} double" for n in names))
+    def scored(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(chain.predict(texts.tolist()), columns=names)
+    out = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in names]).alias("_row"), scored("text").alias("_p"))
+    return out.select("_row.*", "_p.*")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Category probabilities of all documents, and whether each is rejected as toxic."""
-    scored = score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs, fit_chain(docs, read_table(spark, folder, "labels")))
     return scored.select("doc_id", "p_junk", "p_toxic", (F.col("p_toxic") >= 0.5).alias("rejected"))
