@@ -1,9 +1,9 @@
 """Finds benchmark passages in documents with a prefix-filtered join.
 
 Every run of consecutive item words (a window) must occur whole, so its
-rarest word in the corpus is the only prefix token to join on. That word's
-place in the window gives the one possible start, which must fit the
-document; the remaining candidates are compared word by word.
+rarest three-word shingle in the corpus is the only prefix token to join on.
+That shingle's place in the window gives the one possible start, which must
+fit the document; the remaining candidates are compared word by word.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from flightdeck.llm.texts import read_table, words
 from flightdeck.session import stage
 
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def item_windows(items: DataFrame, size: int) -> DataFrame:
     """Distinct windows with the ids of their items; an item shorter than ``size`` is one window."""
@@ -23,14 +25,21 @@ def item_windows(items: DataFrame, size: int) -> DataFrame:
             .groupBy("window").agg(F.sort_array(F.collect_set(F.coalesce("item", F.lit("")))).alias("items")))
 
 
-def anchors(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window's rarest word over all documents and its place; windows with an unseen word can't occur."""
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
-    placed = windows.select("window", "items", F.posexplode("window").alias("place", "word"))
-    return (placed.join(counts, "word").groupBy("window")
-            .agg(F.min(F.struct("count", "word", "place")).alias("rare"), F.count("*").alias("known"), F.first("items").alias("items"))
-            .where(F.col("known") == F.size("window"))
-            .select("rare.word", "rare.place", "window", "items"))
+def shingles(text_words: Column, size: int) -> Column:
+    """Hashes of each run of ``size`` words, in order; empty for shorter lists."""
+    return F.transform(F.array(text_words), lambda own: F.transform(
+        F.slice(own, 1, F.greatest(F.size(own) - size + 1, F.lit(0))),
+        lambda word, i: F.xxhash64(word, *[F.get(own, i + k) for k in range(1, size)])))[0]
+
+
+def anchors(placed: DataFrame, windows: DataFrame, gram: int) -> DataFrame:
+    """Each window's rarest shingle over all documents and its place; a window with an unseen shingle can't occur."""
+    counts = placed.groupBy("shingle").count()
+    own = windows.select("window", "items", F.posexplode(shingles(F.col("window"), gram)).alias("place", "shingle"))
+    return (own.join(counts, "shingle").groupBy("window")
+            .agg(F.min(F.struct("count", "shingle", "place")).alias("rare"), F.count("*").alias("known"), F.first("items").alias("items"))
+            .where(F.col("known") == F.size("window") - gram + 1)
+            .select("rare.shingle", "rare.place", "window", "items"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFrame:
@@ -39,25 +48,29 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFram
     One row for each input row. A null text has no words. Rows are matched to
     their candidates by id and text, so null or repeated ids do no harm.
     """
-    windows = stage(anchors(docs, item_windows(items, size)), "benchmark-anchors")
+    windows = stage(item_windows(items, size), "benchmark-windows")
+    gram = min(3, windows.agg(F.min(F.size("window"))).first()[0] or 3)
+    wanted = stage(windows.select(F.explode(shingles(F.col("window"), gram)).alias("shingle")).distinct(), "benchmark-shingles")
     key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64("text").alias("_hash")]
-    placed = (docs.select(*key, F.posexplode(words(F.col("text"))).alias("pos", "word"))
-              .join(windows.select("word").distinct(), "word", "left_semi").distinct())
-    starts = (placed.join(windows, "word").where(F.col("pos") >= F.col("place"))
+    placed = stage(docs.select(*key, F.posexplode(shingles(words(F.col("text")), gram)).alias("pos", "shingle"))
+                   .join(wanted, "shingle", "left_semi"), "benchmark-places")
+    starts = (placed.join(anchors(placed, windows, gram), "shingle").where(F.col("pos") >= F.col("place")).distinct()
               .groupBy("_id", "_hash")
               .agg(F.sort_array(F.collect_list(F.struct((F.col("pos") - F.col("place")).alias("start"), "window", "items"))).alias("_found")))
-    joined = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *key)
-              .join(starts, ["_id", "_hash"], "left").withColumn("_words", words(F.col("_row.text"))))
-    joined = joined.withColumn("_true", F.filter(
-        F.coalesce("_found", F.array()), lambda f: F.slice(F.col("_words"), f["start"] + 1, F.size(f["window"])) == f["window"]))
+    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *key).join(starts, ["_id", "_hash"], "left")
+    true = F.transform(F.array(words(F.col("_row.text"))), lambda own: F.filter(
+        "_found", lambda f: F.slice(own, f["start"] + 1, F.size(f["window"])) == f["window"]))[0]
+    joined = joined.withColumn("_true", F.when(F.col("_found").isNotNull(), true))
     covered = F.aggregate(
         "_true", F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("total")),
         lambda s, f: F.struct(
             F.greatest(s["end"], f["start"] + F.size(f["window"])).alias("end"),
             (s["total"] + F.greatest(F.lit(0), f["start"] + F.size(f["window"]) - F.greatest(s["end"], f["start"]))).alias("total")),
         lambda s: s["total"])
-    return joined.select("_row.*", F.size("_words").cast("long").alias("n_words"), covered.alias("n_hit"),
-                         F.array_sort(F.array_distinct(F.flatten(F.transform("_true", lambda f: f["items"])))).alias("hit_items"))
+    names = F.array_sort(F.array_distinct(F.flatten(F.transform("_true", lambda f: f["items"]))))
+    n_words = F.regexp_count(F.coalesce("_row.text", F.lit("")), F.lit(ANY_CASE_WORD)).cast("long")
+    return joined.select("_row.*", n_words.alias("n_words"), F.coalesce(covered, F.lit(0)).alias("n_hit"),
+                         F.coalesce(names, F.array().cast("array<string>")).alias("hit_items"))
 
 
 def is_contaminated() -> Column:
