@@ -8,6 +8,8 @@ round, not the whole walk.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def airport_nodes(feed: DataFrame) -> DataFrame:
     return dep.unionByName(arr).where(F.col("iata").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id connected to it (min-label propagation).
 
     Links are taken in both directions. Rounds stop when no label changes;
@@ -37,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = stage(both, "graph-edges")
     labels = stage(nodes.select("iata", F.col("iata").alias("component")), "graph-labels")
-    for _ in range(max_rounds):
+    while True:
         offered = (labels.join(both, labels["iata"] == both["src"])
                    .select(both["dst"].alias("iata"), labels["component"].alias("offer")))
         best = offered.groupBy("iata").agg(F.min("offer").alias("offer"))
@@ -51,14 +53,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels
 
 
-def shortest_legs(edges: DataFrame, source: str, max_rounds: int = 1000) -> DataFrame:
+def shortest_legs(edges: DataFrame, source: str) -> DataFrame:
     """Fewest directed links from ``source`` to every reachable node (breadth-first)."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     edges = stage(edges, "graph-edges")
     visited = spark.createDataFrame([(source, 0)], "iata string, legs int")
     frontier = visited
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         reached = (frontier.join(edges, frontier["iata"] == edges["src"]).select(edges["dst"].alias("iata"))
                    .distinct().join(visited, "iata", "left_anti")
                    .select("iata", F.lit(step).alias("legs")))

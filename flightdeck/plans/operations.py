@@ -52,16 +52,18 @@ def run_landing_lag(feed: DataFrame, responses: DataFrame, late_hours: int = LAT
     """Per extract run: rows, the run's first fetch, the longest wait from observation to
     that fetch, and rows observed more than ``late_hours`` before it.
 
+    Runs without a landed response keep their row count; the other values are null.
+
     Feed rows are first counted per (run, observation time), so the join to
     the per-run fetch times moves one row per distinct observation.
     """
     fetches = responses.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
     per_obs = feed.groupBy("run_id", "observed_at").agg(F.count(F.lit(1)).alias("n"))
     lag_hours = (F.unix_micros("first_fetch") - F.unix_micros("observed_at")) / F.lit(3.6e9)
-    return (per_obs.join(fetches, "run_id")
+    return (per_obs.join(fetches, "run_id", "left")
             .groupBy("run_id", "first_fetch")
             .agg(F.sum("n").alias("row_count"), F.max(lag_hours).alias("max_lag_hours"),
-                 F.sum(F.when(lag_hours > late_hours, F.col("n")).otherwise(0)).alias("late_rows"))
+                 F.sum(F.when(lag_hours > late_hours, F.col("n")).when(lag_hours.isNotNull(), 0)).alias("late_rows"))
             .select("run_id", "row_count", "first_fetch", "max_lag_hours", "late_rows"))
 
 
@@ -69,9 +71,10 @@ RUN_LANDING_LAG_SQL = """
 WITH f AS (SELECT run_id, min(fetched_at) AS first_fetch FROM api_responses GROUP BY run_id)
 SELECT r.run_id, count(*) AS row_count, f.first_fetch::TIMESTAMP AS first_fetch,
        max((epoch_us(f.first_fetch) - epoch_us(r.observed_at)) / 3.6e9) AS max_lag_hours,
-       CAST(count(*) FILTER (WHERE (epoch_us(f.first_fetch) - epoch_us(r.observed_at)) / 3.6e9 > 6) AS BIGINT)
-         AS late_rows
-FROM flight_feed r JOIN f USING (run_id) GROUP BY r.run_id, f.first_fetch
+       CASE WHEN f.first_fetch IS NOT NULL THEN
+         CAST(count(*) FILTER (WHERE (epoch_us(f.first_fetch) - epoch_us(r.observed_at)) / 3.6e9 > 6) AS BIGINT)
+       END AS late_rows
+FROM flight_feed r LEFT JOIN f USING (run_id) GROUP BY r.run_id, f.first_fetch
 """
 
 
