@@ -51,7 +51,7 @@ def hashed(rows: DataFrame, tables: int, probes: int, seed: int = 7) -> DataFram
                     near = np.argsort(-both, axis=1, kind="stable")[:, :probes]
                     yield pd.DataFrame({"key": np.repeat(same["key"].to_numpy(), near.shape[1]), "tab": table,
                                         "bucket": near.ravel() + (width << 32)})
-    return rows.select("key", "vector").mapInPandas(run, "key string, tab int, bucket long")
+    return rows.select("key", "vector").mapInPandas(run, "key long, tab int, bucket long")
 
 
 def usable(column: str) -> Column:
@@ -61,7 +61,7 @@ def usable(column: str) -> Column:
             & F.exists(v, lambda x: x != 0))
 
 
-def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, tables: int = 10, probes: int = 12) -> DataFrame:
+def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, tables: int = 10, probes: int = 6) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest of ``rows`` for every query, itself left out.
 
     Both inputs hold vec_id and embedding. Equal vectors are hashed and
@@ -78,9 +78,12 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, tables: int = 10,
 
     salted = clean(rows).withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(64)))
     some = (salted.withColumn("n", F.row_number().over(Window.partitionBy("key", "salt").orderBy("vec_id"))).where(F.col("n") <= k + 1)
-            .groupBy("key").agg(F.slice(F.sort_array(F.collect_list("vec_id")), 1, k + 1).alias("ids"), F.first("vector").alias("vector")))
+            .groupBy("key").agg(F.slice(F.sort_array(F.collect_list("vec_id")), 1, k + 1).alias("ids"), F.first("vector").alias("vector"))
+            .withColumn("key", F.col("ids")[0]))
     some = stage(some, "distinct-vectors")
-    asked = stage(clean(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"), "key"), "query-vectors")
+    wanted = clean(queries)
+    asked = stage(wanted.join(wanted.groupBy("key").agg(F.min("vec_id").alias("least")), "key")
+                  .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"), F.col("least").alias("key")), "query-vectors")
     wanted = asked.groupBy("key").agg(F.first("wanted").alias("vector"))
     met = (hashed(wanted, tables, probes).withColumnRenamed("key", "query_key")
            .join(hashed(some, tables, 1), ["tab", "bucket"]).select("query_key", "key").distinct())
