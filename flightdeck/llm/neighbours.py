@@ -36,22 +36,50 @@ def rotated(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 
 def hashed(rows: DataFrame, tables: int, probes: int, seed: int = 7) -> DataFrame:
-    """(vector's key, tab, bucket): the ``probes`` nearest signed axes in each table."""
+    """(tab, bucket, keys, vectors): blocks of vectors at one of their ``probes`` nearest signed axes in each table.
+
+    A block holds what one batch puts into a bucket, so its size is bounded
+    however many vectors share the bucket.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, same in batch.groupby(batch["vector"].map(len)):
-                vectors = np.stack(same["vector"].to_numpy()).astype(float)
-                vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                keys, vectors = same["key"].to_numpy(np.int64), np.stack(same["vector"].to_numpy()).astype(float)
+                units = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+                units /= np.linalg.norm(units, axis=1, keepdims=True)
                 size = 1 << max(1, int(width - 1).bit_length())
                 for table in range(tables):
                     signs = np.random.default_rng([seed, table, size]).choice([-1.0, 1.0], (3, size))
-                    turned = rotated(vectors, signs)
+                    turned = rotated(units, signs)
                     both = np.concatenate([turned, -turned], axis=1)
                     near = np.argsort(-both, axis=1, kind="stable")[:, :probes]
-                    yield pd.DataFrame({"key": np.repeat(same["key"].to_numpy(), near.shape[1]), "tab": table,
-                                        "bucket": near.ravel() + (width << 32)})
-    return rows.select("key", "vector").mapInPandas(run, "key long, tab int, bucket long")
+                    order = np.argsort(near.ravel(), kind="stable")
+                    buckets, starts = np.unique(near.ravel()[order], return_index=True)
+                    blocks = np.split(order // near.shape[1], starts[1:])
+                    yield pd.DataFrame({"tab": table, "bucket": buckets + (width << 32), "keys": [keys[x].tobytes() for x in blocks],
+                                        "vectors": [vectors[x].tobytes() for x in blocks]})
+    return rows.select("key", "vector").mapInPandas(run, "tab int, bucket long, keys binary, vectors binary")
+
+
+def compared(met: DataFrame, k: int) -> DataFrame:
+    """(query_key, key, score): of the blocks that met, each query's ``k`` nearest vectors by exact distance."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+            for query_keys, wanted, keys, vectors in batch.itertuples(index=False):
+                query_keys, keys = np.frombuffer(query_keys, np.int64), np.frombuffer(keys, np.int64)
+                vectors = np.frombuffer(vectors).reshape(len(keys), -1)
+                for query, own in zip(query_keys.tolist(), np.frombuffer(wanted).reshape(len(query_keys), -1)):
+                    score, key = np.sqrt(((vectors - own) ** 2).sum(axis=1)), keys
+                    if query in best:
+                        new = ~np.isin(key, best[query][1])
+                        score, key = np.append(best[query][0], score[new]), np.append(best[query][1], key[new])
+                    order = np.lexsort((key, score))[:k]
+                    best[query] = score[order], key[order]
+            if best:
+                scores, keys = (np.concatenate(x) for x in zip(*best.values()))
+                yield pd.DataFrame({"query_key": np.repeat(list(best), [len(x) for x, _ in best.values()]), "key": keys, "score": scores})
+    return met.select("query_keys", "wanted", "keys", "vectors").mapInPandas(run, "query_key long, key long, score double")
 
 
 def usable(column: str) -> Column:
@@ -85,28 +113,27 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, tables: int = 10,
     asked = stage(wanted.join(wanted.groupBy("key").agg(F.min("vec_id").alias("least")), "key")
                   .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"), F.col("least").alias("key")), "query-vectors")
     wanted = asked.groupBy("key").agg(F.first("wanted").alias("vector"))
-    met = (hashed(wanted, tables, probes).withColumnRenamed("key", "query_key")
-           .join(hashed(some, tables, 1), ["tab", "bucket"]).select("query_key", "key").distinct())
+    asking = hashed(wanted, tables, probes).withColumnsRenamed({"keys": "query_keys", "vectors": "wanted"})
+    pairs = compared(asking.join(hashed(some, tables, 1), ["tab", "bucket"]), k + 1)
     distance = F.sqrt(F.aggregate(F.zip_with("wanted", "vector", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
 
     def ranked(pairs: DataFrame) -> DataFrame:
-        """The ids of the nearest distinct vectors, then of the nearest rows."""
-        near = Window.partitionBy("query_key").orderBy("score", F.col("ids")[0])
-        best = pairs.withColumn("n", F.row_number().over(near)).where(F.col("n") <= k + 1)
-        each = best.join(asked.select("query_id", F.col("key").alias("query_key")), "query_key")
-        each = each.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
+        """The nearest distinct vectors, then the nearest rows that hold them."""
+        near = Window.partitionBy("query_key").orderBy("score", "key")
+        best = pairs.groupBy("query_key", "key").agg(F.min("score").alias("score")).withColumn("n", F.row_number().over(near))
+        each = (best.where(F.col("n") <= k + 1).select("query_key", "key").join(some, "key")
+                .join(asked.withColumnRenamed("key", "query_key"), "query_key").where(F.size("wanted") == F.size("vector"))
+                .select("query_id", distance.alias("score"), F.explode("ids").alias("vec_id")).where("vec_id <> query_id"))
         order = Window.partitionBy("query_id").orderBy("score", "vec_id")
         return each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
-    vectors = wanted.select(F.col("key").alias("query_key"), F.col("vector").alias("wanted"))
-    pairs = met.join(vectors, "query_key").join(some, "key").select("query_key", "ids", distance.alias("score"))
     found = stage(ranked(pairs), "nearest")
     short = asked.join(found.where(F.col("rank") == k), "query_id", "left_anti").select(F.col("key").alias("query_key"), "wanted").distinct()
     short = stage(short, "short-queries")
     if short.isEmpty():
         return found
     rest = (short.withColumn("width", F.size("wanted")).join(some.withColumn("width", F.size("vector")), "width")
-            .select("query_key", "ids", distance.alias("score")))
+            .select("query_key", "key", distance.alias("score")))
     again = ranked(rest)
     return found.join(again.select("query_id").distinct(), "query_id", "left_anti").unionByName(again)
 
