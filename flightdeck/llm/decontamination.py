@@ -34,7 +34,7 @@ def shingles(text_words: Column, size: int) -> Column:
 
 def anchors(placed: DataFrame, windows: DataFrame, gram: int) -> DataFrame:
     """Each window's rarest shingle over all documents and its place; a window with an unseen shingle can't occur."""
-    counts = placed.groupBy("shingle").count()
+    counts = stage(placed.groupBy("shingle").count(), "shingle-counts")
     own = windows.select("window", "items", F.posexplode(shingles(F.col("window"), gram)).alias("place", "shingle"))
     return (own.join(counts, "shingle").groupBy("window")
             .agg(F.min(F.struct("count", "shingle", "place")).alias("rare"), F.count("*").alias("known"), F.first("items").alias("items"))
