@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.schemas import FEED_RECORD_COLUMNS, RESPONSE_SCHEMA
-from flightdeck.session import scratch_path
+from flightdeck.session import scratch_path, stage
 from flightdeck.sources.tables import read_responses
 
 OK_STATUS = 200
@@ -41,8 +41,7 @@ def leaf_name(path: str) -> str:
     return path.replace(".", "_")
 
 
-def _body_variant(body: Column) -> Column:
-    return F.try_parse_json(body)
+END_MARK = "<end>"
 
 
 def _is_kind(v: Column, kind: str) -> Column:
@@ -50,22 +49,22 @@ def _is_kind(v: Column, kind: str) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith(kind), F.lit(False))
 
 
-def _parses(body: Column, v: Column) -> Column:
-    # Valid JSON text that starts with "{" and ends with "}" is one object.
-    text = F.trim(body)
-    return F.coalesce(v.isNotNull() & text.startswith("{") & text.endswith("}"), F.lit(False))
-
-
-def parses_as_object(body: Column) -> Column:
-    """True when the text is one complete JSON object (nothing before or after it)."""
-    return _parses(body, _body_variant(body))
-
-
 def with_parsed_body(responses: DataFrame) -> DataFrame:
-    """Add ``v`` (the body parsed once), ``parses``, ``data`` (the record list) and ``has_data``."""
-    return (responses.withColumn("v", _body_variant(F.col("body")))
-            .withColumn("parses", _parses(F.col("body"), F.col("v")))
-            .withColumn("data", F.when(F.col("parses"), F.try_variant_get("v", "$.data", "array<variant>")))
+    """Add ``v`` (the body parsed once), ``parses``, ``data`` (the record list) and ``has_data``.
+
+    A body parses if it is one complete JSON object, with nothing but white
+    space around it. It is read as the first of two list elements: a body
+    that is cut off, or that something follows, gives another list or none.
+    Repeated keys are valid JSON, so the session is set to accept them.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]')))
+    whole = (F.col("body").rlike(r"^[ \t\r\n]*\{") & (F.try_variant_get("_listed", "$[1]", "string") == END_MARK)
+             & F.try_variant_get("_listed", "$[2]", "variant").isNull())
+    return (responses.withColumn("_listed", listed)
+            .withColumn("parses", F.coalesce(whole, F.lit(False)))
+            .withColumn("v", F.when(F.col("parses"), F.try_variant_get("_listed", "$[0]", "variant"))).drop("_listed")
+            .withColumn("data", F.try_variant_get("v", "$.data", "array<variant>"))
             .withColumn("has_data", F.col("data").isNotNull()))
 
 
@@ -288,32 +287,41 @@ def _object_entries(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def unexpected_fields(responses: DataFrame, max_depth: int = 6) -> DataFrame:
+def _members(node: Column, prefix: Column, levels: int) -> Column:
+    """(path, node) of an object's members; members that are objects are opened too, ``levels`` deep."""
+    def opened(entry: Column) -> Column:
+        path = F.concat_ws("_", prefix, entry["key"])
+        itself = F.array(F.struct(path.alias("path"), entry["value"].alias("node")))
+        if levels == 1:
+            return itself
+        return F.when(_is_kind(entry["value"], "OBJECT"), _members(entry["value"], path, levels - 1)).otherwise(itself)
+    return F.flatten(F.transform(F.map_entries(_object_entries(node)), opened))
+
+
+def unexpected_fields(responses: DataFrame) -> DataFrame:
     """Leaf paths outside the flat feed's columns, with the records and responses holding them.
 
-    Records are walked level by level: object members become
-    ``parent_child`` paths and are expanded again; every other non-null
-    value is a leaf. Each level is a generate, so no record meets a shuffle
-    until the final count.
+    Object members become ``parent_child`` paths; every other non-null value
+    is a leaf. One pass opens three levels. Objects nested deeper are staged
+    and opened in turn until none is left.
     """
     parsed = with_parsed_body(responses).where("has_data")
-    records = parsed.select("response_id", F.posexplode("data").alias("record_index", "record"))
-    level = records.select("response_id", "record_index", F.lit(None).cast("string").alias("prefix"),
-                           F.col("record").alias("node"))
-    leaves = None
-    for _ in range(max_depth):
-        members = level.select("response_id", "record_index", "prefix",
-                               F.explode(_object_entries(F.col("node"))).alias("key", "value"))
-        named = members.select("response_id", "record_index",
-                               F.concat_ws("_", "prefix", "key").alias("prefix"), F.col("value").alias("node"))
-        kind = F.schema_of_variant("node")
-        found = named.where(F.col("node").isNotNull() & ~F.is_variant_null("node") & ~kind.startswith("OBJECT"))
-        leaves = found if leaves is None else leaves.unionByName(found)
-        level = named.where(kind.startswith("OBJECT"))
-    known = set(FEED_RECORD_COLUMNS)
-    return (leaves.where(~F.col("prefix").isin(*known))
-            .groupBy(F.col("prefix").alias("path"))
-            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("response_id").alias("responses")))
+    level = (parsed.select("response_id", F.posexplode("data").alias("record_index", "node"))
+             .withColumn("path", F.lit(None).cast("string")))
+    known, leaves = list(FEED_RECORD_COLUMNS), None
+    while True:
+        members = level.select("response_id", "record_index", F.explode(_members(F.col("node"), F.col("path"), 3)).alias("m"))
+        nested = _is_kind(F.col("node"), "OBJECT")
+        found = stage(members.select("response_id", "record_index", "m.path", "m.node")
+                      .where(F.col("node").isNotNull() & ~F.is_variant_null("node") & (nested | ~F.col("path").isin(known))),
+                      "record-fields")
+        own = found.where(~nested).select("response_id", "record_index", "path")
+        leaves = own if leaves is None else leaves.unionByName(own)
+        level = found.where(nested)
+        if level.isEmpty():
+            break
+    return (leaves.distinct().groupBy("path", "response_id").count().groupBy("path")
+            .agg(F.sum("count").alias("records"), F.count(F.lit(1)).alias("responses")))
 
 
 # --- landing -----------------------------------------------------------------

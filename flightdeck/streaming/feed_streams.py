@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck.plans.history import current_state
 from flightdeck.schemas import FEED_COLUMNS, FEED_SCHEMA
 from flightdeck.session import stage
+from flightdeck.sources.responses import JSON_TIMESTAMP_FORMAT
 from flightdeck.streaming.sinks import read_if_exists, replace_partitions, touched, upsert, write_batch_part
 
 HOUR = "1 hour"
@@ -44,38 +45,28 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def row_hash():
     """SHA-256 of the row's JSON text: equal rows (nulls equal) give equal hashes.
 
-    Null fields are written explicitly, so null and empty text differ. State
-    keeps 32 bytes per distinct row instead of the row itself.
+    Null fields are written explicitly, so null and empty text differ, and
+    times keep their microseconds.
     """
     cols = [F.col(c) for c in FEED_COLUMNS]
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}), 256)
 
 
-def land_distinct_rows(stream: DataFrame, target: str, checkpoint: str,
-                       available_now: bool = True, lateness: str | None = None) -> StreamingQuery:
+def land_distinct_rows(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each distinct feed row to ``target`` once, across restarts.
 
     The de-duplication state lives in the checkpoint; the file sink's log
-    commits each micro-batch exactly once. By default every row hash is kept,
-    which is exact for rows landing at any delay. With ``lateness`` (such as
-    "7 days", above the feed's longest landing delay) repeats are only
-    matched within that event-time watermark on observed_at, which bounds the
-    state; a repeat always carries its original's observed_at, so it is
-    still caught, but rows landing later than the watermark are dropped.
+    commits each micro-batch exactly once. Every row hash is kept, which is
+    exact for rows landing at any delay.
     """
-    hashed = stream.withColumn("_row", row_hash())
-    if lateness:
-        distinct = (hashed.withWatermark("observed_at", lateness)
-                    .dropDuplicatesWithinWatermark(["_row"]).drop("_row"))
-    else:
-        distinct = hashed.dropDuplicates(["_row"]).drop("_row")
+    distinct = stream.withColumn("_row", row_hash()).dropDuplicates(["_row"]).drop("_row")
     writer = distinct.writeStream.format("parquet").option("path", target).outputMode("append")
     return _start(writer, checkpoint, available_now)
 
 
 # --- current state per marketed flight ---------------------------------------------------
 
-STATE_PARTITION = "flight_date"
+STATE_PARTITION = "date_part"
 
 
 def maintain_current_state(stream: DataFrame, state_path: str, checkpoint: str,
@@ -84,13 +75,17 @@ def maintain_current_state(stream: DataFrame, state_path: str, checkpoint: str,
 
     Stored rows of the touched flight dates are merged with the batch by
     taking the newest observation per flight, so an older, late poll never
-    replaces a newer one and replaying a batch changes nothing.
+    replaces a newer one and replaying a batch changes nothing. The table is
+    partitioned by a marked copy of the flight date, since partition values
+    lose their type and turn empty text into null.
     """
+    part = F.concat(F.lit("d"), F.coalesce("flight_date", F.lit("")))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = current_state(batch)
+        fresh = current_state(batch).withColumn(STATE_PARTITION, part)
         existing = read_if_exists(batch.sparkSession, state_path, fresh.schema)
         merged = fresh if existing is None else current_state(
-            touched(existing, fresh, STATE_PARTITION).unionByName(fresh))
+            touched(existing, fresh, STATE_PARTITION).unionByName(fresh)).withColumn(STATE_PARTITION, part)
         replace_partitions(merged, state_path, STATE_PARTITION)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
@@ -98,33 +93,30 @@ def maintain_current_state(stream: DataFrame, state_path: str, checkpoint: str,
 
 # --- hourly windows per departure airport --------------------------------------------------
 
-def hourly_delay_rows(stream: DataFrame, lateness: str) -> DataFrame:
-    return (stream.withWatermark("observed_at", lateness)
-            .groupBy(F.window("observed_at", HOUR).alias("w"), "departure_iata")
+def hourly_sums(rows: DataFrame) -> DataFrame:
+    """Rows, reported delays and their sum per hour of observation and departure airport."""
+    return (rows.groupBy(F.window("observed_at", HOUR)["start"].alias("window_start"), "departure_iata")
             .agg(F.count(F.lit(1)).alias("row_count"), F.count("departure_delay").alias("reported"),
-                 F.avg("departure_delay").alias("mean_delay"))
-            .select(F.col("w.start").alias("window_start"), "departure_iata", "row_count", "reported",
-                    "mean_delay", F.to_date(F.col("w.start")).alias("window_day")))
+                 F.sum("departure_delay").alias("delay_sum")))
 
 
-def maintain_hourly_delay(stream: DataFrame, target: str, checkpoint: str, lateness: str = "4 days",
-                          available_now: bool = True) -> StreamingQuery:
-    """Hourly windows of observation time per departure airport, upserted as they change.
+def maintain_hourly_delay(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Hourly windows of observation time per departure airport.
 
-    Update mode emits the whole aggregate of every window a batch touched,
-    so the sink replaces rows by key. The watermark bounds the window state;
-    rows later than ``lateness`` behind the newest observation are dropped
-    by Spark, so it is set above the feed's longest landing delay.
+    Each batch writes its own sums under its id and reading adds them up, so
+    rows count however late they land and no window state is held.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, target, ["window_start", "departure_iata"], "window_day")
+        write_batch_part(hourly_sums(batch), target, batch_id)
 
-    writer = hourly_delay_rows(stream, lateness).writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_hourly_delay(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("window_start", "departure_iata", "row_count", "reported", "mean_delay")
+    """The hourly windows of all batches together."""
+    return (spark.read.parquet(target).groupBy("window_start", "departure_iata")
+            .agg(F.sum("row_count").alias("row_count"), F.sum("reported").alias("reported"),
+                 F.try_divide(F.sum("delay_sum"), F.sum("reported")).alias("mean_delay")))
 
 
 # --- run progress ---------------------------------------------------------------------------
@@ -205,10 +197,7 @@ def divert_late_rows(stream: DataFrame, target: str, checkpoint: str, lateness_h
                        .withColumn("_late", F.coalesce(F.col("observed_at") < F.col("_seen") - lag, F.lit(False)))
                        .drop("_seen"), "late-split")
         write_batch_part(marked.where("_late").drop("_late"), f"{target}/late", batch_id)
-        hourly = (marked.where(~F.col("_late"))
-                  .groupBy(F.window("observed_at", HOUR)["start"].alias("window_start"), "departure_iata")
-                  .agg(F.count(F.lit(1)).alias("row_count"), F.count("departure_delay").alias("reported"),
-                       F.sum("departure_delay").alias("delay_sum")))
+        hourly = hourly_sums(marked.where(~F.col("_late")))
         write_batch_part(hourly, f"{target}/hourly", batch_id)
         write_batch_part(marked.agg(F.max("observed_at").alias("max_observed")), f"{target}/progress", batch_id)
 
@@ -223,7 +212,4 @@ def read_late_rows(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_on_time_hourly(spark: SparkSession, target: str) -> DataFrame:
-    return (spark.read.parquet(f"{target}/hourly").groupBy("window_start", "departure_iata")
-            .agg(F.sum("row_count").alias("row_count"), F.sum("reported").alias("reported"),
-                 (F.sum("delay_sum") / F.sum("reported")).alias("mean_delay")))
-
+    return read_hourly_delay(spark, f"{target}/hourly")

@@ -10,11 +10,11 @@ from flightdeck.schemas import FEED_COLUMNS
 from flightdeck.session import scratch_path
 from flightdeck.streaming import feed_streams as fs
 
-FEED_FILE = "flight_feed.parquet"
+FEED = "flight_feed.parque[t]"  # a file or a folder: as a pattern, Spark streams both
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fs.feed_stream(spark, base_dir, file_glob=FEED_FILE)
+    return fs.feed_stream(spark, f"{base_dir}/{FEED}")
 
 
 def stream_flight_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:

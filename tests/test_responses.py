@@ -86,3 +86,24 @@ def test_json_round_trip_keeps_bodies(spark, small_dir):
     assert_same_rows(spark_rows(back), spark_rows(src))
     again = R.json_sink(src, out)
     assert again.count() == src.count()
+
+
+def test_only_one_complete_object_parses(spark):
+    """Made-up bodies, some deliberately broken."""
+    bodies = {
+        '{"data": []}': True, '\n{"data": []}\r\n': True, '{"a": 1, "a": 2}': True, "{}": True,
+        '{"a": 1} {"b": 2}': False, '{"a": 1}, {"b": 2}': False, '{"a": 1} junk}': False, '{"a": 1},"<end>"': False,
+        '{"a": [1, 2}': False, '{"a": 1': False, "[1]": False, '"{}"': False, "": False, None: False,
+    }
+    table = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id long, http_status int, body string")
+    found = {r["response_id"]: r["parses"] for r in R.scan_responses(table).collect()}
+    assert found == dict(enumerate(bodies.values()))
+
+
+def test_unexpected_fields_reach_any_depth(spark):
+    """Made-up records: a leaf ten levels down, and two ways to write one path in one record."""
+    deep = '{"k":' * 9 + '{"leaf": 1}' + "}" * 9
+    body = '{"data": [' + deep + ', {"x_y": 1, "x": {"y": 2}}, {"x_y": null}]}'
+    table = spark.createDataFrame([(1, 200, body)], "response_id long, http_status int, body string")
+    found = {r["path"]: (r["records"], r["responses"]) for r in R.unexpected_fields(table).collect()}
+    assert found == {"_".join(["k"] * 9 + ["leaf"]): (1, 1), "x_y": (1, 1)}

@@ -102,9 +102,20 @@ def test_late_rows_within_one_landing_match_brute_force(spark, small_dir):
     assert on_time + want == feed.count()
 
 
-def test_bounded_dedup_state_gives_the_same_rows(spark, small_dir):
+def test_jobs_read_a_table_folder_exactly(spark, small_dir):
+    """Made-up rows: one lands nine days late, two differ by a microsecond, one has an empty flight date."""
+    from pyspark.sql import functions as F
+
+    base = tempfile.mkdtemp(prefix="stream-folder-")
     feed = read_feed(spark, small_dir)
-    out = tempfile.mkdtemp(prefix="dedup-bounded-")
-    fs.land_distinct_rows(fs.feed_stream(spark, small_dir, file_glob="flight_feed.parquet"),
-                          f"{out}/rows", f"{out}/ckpt", lateness="7 days").awaitTermination()
-    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/rows")), spark_rows(feed.distinct()))
+    row = feed.where("departure_delay is not null").limit(1)
+    odd = (row.withColumn("observed_at", F.expr("observed_at + INTERVAL 1 MICROSECOND"))
+           .unionByName(row.withColumn("observed_at", F.expr("observed_at - INTERVAL 9 DAYS")))
+           .unionByName(row.withColumn("flight_date", F.lit(""))).unionByName(row))
+    feed.unionByName(odd).repartition(3).write.parquet(f"{base}/flight_feed.parquet")
+    whole = spark.read.parquet(f"{base}/flight_feed.parquet")
+    assert_same_rows(spark_rows(jobs.stream_flight_dedup_job(spark, base)), spark_rows(whole.distinct()))
+    assert jobs.stream_hourly_delay_job(spark, base).agg({"row_count": "sum"}).first()[0] == whole.count()
+    state = jobs.stream_latest_flight_state_job(spark, base)
+    assert dict(state.dtypes)["flight_date"] == "string"
+    assert state.where("flight_date = ''").count() == 1
