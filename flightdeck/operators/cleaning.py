@@ -76,6 +76,13 @@ def fill_departure_times(df: DataFrame) -> DataFrame:
     })
 
 
+# Columns that cleaning fills or parses; each is there after it, even if the feed never reports it.
+CLEANED_COLUMNS = [
+    *UNKNOWN_FILL_COLUMNS, *CODESHARE_COLUMNS, *DEPARTURE_TIME_COLUMNS, "arrival_scheduled", "flight_date", "departure_delay",
+    "flight_iata", "flight_icao", "flight_number", "arrival_airport", "arrival_timezone", "arrival_iata", "airline_iata", "airline_icao",
+]
+
+
 def clean_feed(df: DataFrame) -> DataFrame:
     """All fill rules and parses in one projection over the raw feed.
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from flightdeck.functions import rules
 from flightdeck.operators import dimensions as dims
-from flightdeck.operators.cleaning import clean_feed
+from flightdeck.operators.cleaning import CLEANED_COLUMNS, clean_feed
 from flightdeck.operators.duration import stored_duration
 from flightdeck.operators.outliers import flag_feed_outliers
 from flightdeck.operators.profile import drop_empty_columns
@@ -47,11 +47,11 @@ def wide_table(feed: DataFrame, deduplicate: bool = False, seed: int = 42) -> Da
 
     The flags are computed from the raw values (delay unreported as zero,
     fractional duration), before the text fills, as the cleaning order requires.
+    A wholly null column that a fill gives values to, or that a table needs, stays.
     """
     src = feed.dropDuplicates() if deduplicate else feed
-    src = drop_empty_columns(src)
-    flagged = flag_feed_outliers(src, seed)
-    return clean_feed(flagged).withColumn("row_key", F.monotonically_increasing_id())
+    empty = set(src.columns) - set(drop_empty_columns(src).columns) - set(CLEANED_COLUMNS)
+    return clean_feed(flag_feed_outliers(src, seed)).drop(*empty).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def numbered(wide: DataFrame) -> DataFrame:
@@ -125,7 +125,9 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
     warehouse lack, with ids after the highest stored id. Flights get ids
     continuing after the stored flights and foreign keys to the lowest
     matching dimension ids; details reuse their flight's id. A table that
-    fails is reported and the later tables are still attempted. Returns
+    fails is reported and the later tables are still attempted, but details
+    load only with their flights: otherwise a retry would give their ids to
+    other flights. Returns
     (stage, table_name, rows written, error).
     """
     spark = airline_registry.sparkSession
@@ -134,13 +136,15 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
     tables = {name: spark.read.parquet(f"{tables_dir}/{name}") for name in TARGET_TABLES}
     wh = {name: f"{warehouse_dir}/{name}" for name in TARGET_TABLES}
 
-    def attempt(name: str, build) -> None:
+    def attempt(name: str, build) -> bool:
         try:
             rows = stage(conform(build(), name), f"load-{name}")
             rows.write.mode("append").parquet(wh[name])
             results.append(("load", name, rows.count(), None))
+            return True
         except Exception as err:  # one failed table does not stop the others
             results.append(("load", name, 0, f"{type(err).__name__}: {err}".splitlines()[0]))
+            return False
 
     stored_airlines = read_if_exists(spark, wh["airlines"])
     stored_airports = read_if_exists(spark, wh["airports"])
@@ -191,9 +195,12 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
         t = tables[name]
         return t.select(flight_id.alias("flight_id"), *[c for c in t.columns if c != "flight_row"])
 
-    attempt("flights", flights)
-    attempt("departure_detail", lambda: detail("departure_detail"))
-    attempt("arrival_detail", lambda: detail("arrival_detail"))
+    linked = attempt("flights", flights)
+    for name in ("departure_detail", "arrival_detail"):
+        if linked:
+            attempt(name, lambda: detail(name))
+        else:
+            results.append(("load", name, 0, "not loaded: flights failed"))
     return _summary(spark, results)
 
 

@@ -66,6 +66,32 @@ def test_foreign_keys_point_at_known_dimensions(spark, loaded, small_dir):
     assert linked.join(airlines, linked["airline_id"] == airlines["id"], "left_anti").count() == 0
 
 
+def test_details_wait_for_their_flights(spark, loaded, small_dir):
+    out, feed = loaded[:2]
+    airlines, airports = read_airline_registry(spark, small_dir), read_airport_registry(spark, small_dir)
+    broken = tempfile.mkdtemp(prefix="broken-")
+    for name in TARGET_TABLES:  # the flights lack a column, so they can't load
+        table = spark.read.parquet(f"{out}/tables/{name}")
+        (table.drop("flight_status") if name == "flights" else table).write.parquet(f"{broken}/tables/{name}")
+    failed = {r["table_name"]: r for r in pipeline.load_tables(f"{broken}/tables", f"{broken}/wh", airlines, airports).collect()}
+    assert all(failed[t]["error"] and not failed[t]["rows"] for t in ["flights", "departure_detail", "arrival_detail"])
+    pipeline.load_tables(f"{out}/tables", f"{broken}/wh", airlines, airports)
+    for name in ["departure_detail", "arrival_detail"]:
+        detail = spark.read.parquet(f"{broken}/wh/{name}")
+        assert detail.count() == detail.select("flight_id").distinct().count() == feed.count()
+
+
+def test_columns_the_feed_never_reports_are_filled(spark, loaded):
+    feed = loaded[1]
+    never = ["airline_icao", "flight_icao", "arrival_iata", "arrival_baggage", "departure_gate", "departure_estimated"]
+    bare = feed.withColumns({c: F.lit(None).cast(feed.schema[c].dataType) for c in never})
+    out = tempfile.mkdtemp(prefix="bare-")
+    pipeline.transform_flights(bare, out)
+    arrival, departure = spark.read.parquet(f"{out}/arrival_detail"), spark.read.parquet(f"{out}/departure_detail")
+    assert arrival.where("baggage = 'unknown'").count() == feed.count()
+    assert departure.where("gate = 'unknown' and estimated is null").count() == feed.count()
+
+
 def test_etl_run_reaches_the_warehouse(spark, small_dir):
     out = tempfile.mkdtemp(prefix="etl-")
     report = pipeline.etl_run(read_responses(spark, small_dir), out, read_airline_registry(spark, small_dir),
