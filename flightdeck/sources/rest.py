@@ -61,13 +61,18 @@ def fetch(url: str, timeout: float) -> tuple[int, str]:
 
 
 def fetch_or_record(url: str, timeout: float) -> tuple[int, str | None]:
-    """GET ``url``; an HTTP error becomes (status, None), a missing resource 404."""
+    """GET ``url``; an HTTP error becomes (status, None), as does a missing file (404).
+
+    A timeout or refused connection says nothing about the page, so it raises.
+    """
     try:
         return fetch(url, timeout)
     except urllib.error.HTTPError as err:
         return err.code, None
-    except urllib.error.URLError:
-        return 404, None
+    except urllib.error.URLError as err:
+        if isinstance(err.reason, FileNotFoundError):
+            return 404, None
+        raise
 
 
 class FlightsPageReader(DataSourceReader):
@@ -95,7 +100,7 @@ class FlightsPageReader(DataSourceReader):
             status, body = fetch_or_record(url, timeout)
         else:
             status, body = fetch(url, timeout)
-        response_id = partition.run_id * 1_000_000 + partition.offset
+        response_id = (partition.run_id << 36) + partition.offset  # apart for runs of up to 68 billion records
         yield (response_id, partition.run_id, datetime.now(timezone.utc), partition.offset, status, body)
 
 
