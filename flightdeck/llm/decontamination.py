@@ -34,7 +34,7 @@ def shingles(text_words: Column, size: int) -> Column:
 
 def anchors(placed: DataFrame, windows: DataFrame, gram: int) -> DataFrame:
     """Each window's rarest shingle over all documents and its place; a window with an unseen shingle can't occur."""
-    counts = stage(placed.groupBy("shingle").count(), "shingle-counts")
+    counts = placed.groupBy("shingle").count()
     own = windows.select("window", "items", F.posexplode(shingles(F.col("window"), gram)).alias("place", "shingle"))
     return (own.join(counts, "shingle").groupBy("window")
             .agg(F.min(F.struct("count", "shingle", "place")).alias("rare"), F.count("*").alias("known"), F.first("items").alias("items"))
@@ -54,9 +54,9 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFram
     key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), F.xxhash64("text").alias("_hash")]
     placed = stage(docs.select(*key, F.posexplode(shingles(words(F.col("text")), gram)).alias("pos", "shingle"))
                    .join(wanted, "shingle", "left_semi"), "benchmark-places")
-    starts = (placed.join(anchors(placed, windows, gram), "shingle").where(F.col("pos") >= F.col("place")).distinct()
+    starts = (placed.join(anchors(placed, windows, gram), "shingle").where(F.col("pos") >= F.col("place"))
               .groupBy("_id", "_hash")
-              .agg(F.sort_array(F.collect_list(F.struct((F.col("pos") - F.col("place")).alias("start"), "window", "items"))).alias("_found")))
+              .agg(F.sort_array(F.collect_set(F.struct((F.col("pos") - F.col("place")).alias("start"), "window", "items"))).alias("_found")))
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *key).join(starts, ["_id", "_hash"], "left")
     true = F.transform(F.array(words(F.col("_row.text"))), lambda own: F.filter(
         "_found", lambda f: F.slice(own, f["start"] + 1, F.size(f["window"])) == f["window"]))[0]
