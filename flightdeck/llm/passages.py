@@ -1,13 +1,14 @@
 """Removes passages that already stand in a document with a smaller id.
 
-Every string of ``span`` bytes counts. Sorting a suffix for every byte of a
-corpus would move it many times over, so suffixes are sorted only where two
-documents can share a string: each string has an anchor (the run of bytes in
-it with the smallest hash), and equal strings have equal anchors. Stretches of
-text whose anchor occurs once are settled; stretches that are equal as a whole
-go to their first document. What is left, stretches that share an anchor but
-differ around it, is cut into suffixes, which sampled splitters deal into
-ranges by their leading bytes; each range is sorted and neighbours compared.
+Every string of ``span`` bytes counts. Moving a suffix for every byte of a
+corpus would multiply it, so text travels in stretches: each string has an
+anchor (the run of bytes in it with the smallest hash), equal strings have
+equal anchors, and a stretch is a run of strings with one anchor. Stretches
+whose anchor occurs in one document are settled, and so are stretches that
+occur as a whole in a smaller document. The others are dealt out by anchor and
+cut into suffixes, which each task sorts and compares. Anchors that very many
+stretches share are split further: their suffixes are dealt into ranges of
+leading bytes by sampled splitters.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.texts import read_table
 from flightdeck.session import stage
 
 GRAM = 16  # bytes of an anchor
+LONGEST = 1_000  # starts in a stretch; only text that repeats itself comes near
+BLOCK = 200_000  # stretches or suffixes that a task handles at a time
+BUSY = 5_000  # stretches with one anchor from which their suffixes are dealt out by leading bytes
 
 
 def stretches(data: bytes, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,40 +46,132 @@ def stretches(data: bytes, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         width *= 2
     if width < window:
         value = np.minimum(value[:width - window], value[window - width:])
-    start = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+    new = np.append(True, value[1:] != value[:-1])
+    new[::LONGEST] = True
+    start = np.flatnonzero(new)
     return value[start].view(np.int64), start, np.diff(np.append(start, len(value)))
 
 
 def listed(docs: DataFrame, span: int) -> DataFrame:
-    """One row for each stretch of each document: anchor, content hash, document and place."""
+    """One row for each stretch of each document: place, anchor and content hash.
+
+    A stretch that occurs in a smaller document of the same block is marked as
+    repeated. It needs no partner, so its anchor is a mere hash of its place:
+    copies of one text don't gather under one key.
+    """
+    def block(parts: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(dict(zip(["doc_id", "key", "start", "count", "anchor", "content"], map(np.concatenate, zip(*parts)))))
+        order = np.lexsort((out["doc_id"], out["content"]))
+        content, doc = out["content"].to_numpy()[order], out["doc_id"].to_numpy()[order]
+        new = np.append(True, content[1:] != content[:-1])
+        repeated = np.empty(len(out), bool)
+        repeated[order] = doc > doc[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        spread = out["content"] ^ (out["doc_id"] * 0x9E3779B97F4A7C1 + out["start"])
+        return out.assign(anchor=out["anchor"].where(~repeated, spread), repeated=repeated)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest = xxhash.xxh64_intdigest
+        parts, size = [], 0
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                out = []
-                for doc, key, text in batch.iloc[at:at + 200].itertuples(index=False):
-                    data = text.encode()
-                    anchor, start, count = stretches(data, span)
-                    ends = (start + count + span - 1).tolist()
-                    content = np.array([digest(data[a:b]) for a, b in zip(start.tolist(), ends)], np.uint64).view(np.int64)
-                    out.append((np.full(len(start), doc), np.full(len(start), key), anchor, content, start, count))
-                yield pd.DataFrame(dict(zip(["doc_id", "key", "anchor", "content", "start", "count"], map(np.concatenate, zip(*out)))))
-    return docs.mapInPandas(run, "doc_id long, key long, anchor long, content long, start int, count int")
-
-
-def suffixes(docs: DataFrame, places: DataFrame, span: int) -> DataFrame:
-    """The strings that start in the given stretches, with document and start."""
+            for doc, key, text in batch.itertuples(index=False):
+                data = text.encode()
+                anchor, start, count = stretches(data, span)
+                if not len(start):
+                    continue
+                ends = (start + count + span - 1).tolist()
+                content = np.array([digest(data[a:b]) for a, b in zip(start.tolist(), ends)], np.uint64).view(np.int64)
+                parts.append((np.full(len(start), doc), np.full(len(start), key), start, count, anchor, content))
+                size += len(start)
+                if size > BLOCK:
+                    yield block(parts)
+                    parts, size = [], 0
+        if parts:
+            yield block(parts)
+    return docs.mapInPandas(run, "doc_id long, key int, start int, count int, anchor long, content long, repeated boolean")
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """Stretches that may hold repeated strings; ``whole`` ones are repeated from end to end."""
+    same = Window.partitionBy("anchor")
+    ranked = rows.select(
+        "*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"),
+        (F.min("content").over(same) < F.max("content").over(same)).alias("mixed"), (F.count("*").over(same) > BUSY).alias("busy"),
+        F.min("doc_id").over(Window.partitionBy("anchor", "content")).alias("first"))
+    whole = F.col("repeated") | (F.col("doc_id") > F.col("first"))
+    return (ranked.where(whole | (F.col("mixed") & (F.col("low") < F.col("high"))))
+            .select("doc_id", "key", "start", "count", "anchor", "busy", whole.alias("whole")))
+
+
+def pieces(docs: DataFrame, places: DataFrame, span: int) -> DataFrame:
+    """The bytes of the given stretches."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            out = []
             for doc, key, text, found in batch.itertuples(index=False):
                 data = text.encode()
-                starts = np.unique(np.concatenate([np.arange(p["start"], p["start"] + p["count"]) for p in found]))
-                for at in range(0, len(starts), 50_000):
-                    some = starts[at:at + 50_000]
-                    yield pd.DataFrame({"doc_id": doc, "key": key, "start": some, "suffix": [data[s:s + span] for s in some.tolist()]})
-    grouped = places.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "count")).alias("found"))
+                for p in found:
+                    out.append((doc, key, p["start"], p["anchor"], p["busy"], data[p["start"]:p["start"] + p["count"] + span - 1]))
+                if len(out) > BLOCK:
+                    yield pd.DataFrame(out)
+                    out = []
+            if out:
+                yield pd.DataFrame(out)
+    grouped = places.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "count", "anchor", "busy")).alias("found"))
     return docs.join(grouped, ["doc_id", "key"]).select("doc_id", "key", "text", "found").mapInPandas(
-        run, "doc_id long, key long, start int, suffix binary")
+        run, "doc_id long, key int, start int, anchor long, busy boolean, piece binary")
+
+
+def cut(batch: pd.DataFrame, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ``span``-byte strings of the pieces, with the row and the start of each."""
+    sizes = batch["piece"].str.len().to_numpy()
+    data = np.frombuffer(b"".join(batch["piece"]), np.uint8)
+    counts = sizes - span + 1
+    row = np.repeat(np.arange(len(batch)), counts)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = (np.cumsum(sizes) - sizes)[row] + inside
+    strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, span)[at]).view(f"V{span}").ravel()
+    return strings, row, batch["start"].to_numpy()[row] + inside
+
+
+def compared(found: DataFrame, span: int) -> DataFrame:
+    """Starts of strings that also start in a smaller document, from pieces dealt out by anchor."""
+    def compare(batch: pd.DataFrame) -> pd.DataFrame:
+        strings, row, start = cut(batch, span)
+        doc = batch["doc_id"].to_numpy()[row]
+        order = np.argsort(strings, kind="stable")
+        ordered = strings[order]
+        new = np.append(True, ordered[1:] != ordered[:-1])
+        first = np.minimum.reduceat(doc[order], np.flatnonzero(new))
+        gone = np.sort(order[doc[order] > first[np.cumsum(new) - 1]])
+        head = np.flatnonzero(np.append(True, (np.diff(gone) != 1) | (np.diff(row[gone]) != 0))) if len(gone) else gone
+        own = batch.iloc[row[gone[head]]]
+        return pd.DataFrame({"doc_id": own["doc_id"].to_numpy(), "key": own["key"].to_numpy(), "start": start[gone[head]],
+                             "count": np.diff(np.append(head, len(gone)))})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left = None
+        for batch in batches:
+            left = batch if left is None else pd.concat([left, batch], ignore_index=True)
+            whole = int(np.searchsorted(left["anchor"].to_numpy(), left["anchor"].iloc[-1]))  # the last anchor may go on
+            if whole >= BUSY:
+                yield compare(left.iloc[:whole])
+                left = left.iloc[whole:]
+        if left is not None and len(left):
+            yield compare(left)
+    return (found.repartitionByRange("anchor").sortWithinPartitions("anchor")
+            .mapInPandas(run, "doc_id long, key int, start int, count int"))
+
+
+def suffixes(found: DataFrame, span: int) -> DataFrame:
+    """The strings that start in the given pieces, with document and start."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), BUSY):
+                own = batch.iloc[at:at + BUSY]
+                strings, row, start = cut(own, span)
+                yield pd.DataFrame({"doc_id": own["doc_id"].to_numpy()[row], "key": own["key"].to_numpy()[row], "start": start,
+                                    "suffix": [s.tobytes() for s in strings]})
+    return found.mapInPandas(run, "doc_id long, key int, start int, suffix binary")
 
 
 def repeated(suffix_rows: DataFrame) -> DataFrame:
@@ -95,7 +191,7 @@ def repeated(suffix_rows: DataFrame) -> DataFrame:
                 keep.append(doc > first)
             yield batch.loc[keep, ["doc_id", "key", "start"]].assign(count=1)
     return (suffix_rows.repartitionByRange("suffix").sortWithinPartitions("suffix", "doc_id")
-            .mapInPandas(run, "doc_id long, key long, start int, count int"))
+            .mapInPandas(run, "doc_id long, key int, start int, count int"))
 
 
 def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
@@ -105,17 +201,12 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     count as one document, so they don't remove each other's text; rows
     without an id keep theirs and remove nothing.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"),
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("key"),
                         F.coalesce("text", F.lit("")).alias("text"))
     named = texts.where("doc_id is not null")
-    rows = listed(named, span)
-    contents = rows.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    contents = stage(contents, "stretches")
-    anchors = contents.groupBy("anchor").agg(F.min("first").alias("low"), F.max("last").alias("high"), F.count("*").alias("kinds")).where("low < high")
-    known = stage(contents.join(anchors, "anchor").select("anchor", "content", "first", (F.col("kinds") > 1).alias("mixed")), "shared-stretches")
-    found = stage(rows.join(known, ["anchor", "content"]).where("doc_id > first or mixed")
-                  .select("doc_id", "key", "start", "count", (F.col("doc_id") > F.col("first")).alias("whole")).distinct(), "stretch-places")
-    partial = repeated(suffixes(named, found.where("not whole"), span))
+    found = stage(shared(listed(named, span)), "shared-stretches")
+    mixed = stage(pieces(named, found.where("not whole"), span), "stretch-texts")
+    partial = compared(mixed.where("not busy"), span).unionByName(repeated(suffixes(mixed.where("busy"), span)))
     gone = (found.where("whole").select("doc_id", "key", "start", "count").unionByName(partial)
             .groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "count")).alias("gone")))
 
