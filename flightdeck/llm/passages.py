@@ -110,15 +110,15 @@ def pieces(docs: DataFrame, places: DataFrame, span: int) -> DataFrame:
             for doc, key, text, found in batch.itertuples(index=False):
                 data = text.encode()
                 for p in found:
-                    out.append((doc, key, p["start"], p["anchor"], p["busy"], data[p["start"]:p["start"] + p["count"] + span - 1]))
+                    out.append((doc, key, p["start"], p["anchor"], data[p["start"]:p["start"] + p["count"] + span - 1]))
                 if len(out) > BLOCK:
                     yield pd.DataFrame(out)
                     out = []
             if out:
                 yield pd.DataFrame(out)
-    grouped = places.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "count", "anchor", "busy")).alias("found"))
+    grouped = places.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("found"))
     return docs.join(grouped, ["doc_id", "key"]).select("doc_id", "key", "text", "found").mapInPandas(
-        run, "doc_id long, key int, start int, anchor long, busy boolean, piece binary")
+        run, "doc_id long, key int, start int, anchor long, piece binary")
 
 
 def cut(batch: pd.DataFrame, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,8 +205,9 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
                         F.coalesce("text", F.lit("")).alias("text"))
     named = texts.where("doc_id is not null")
     found = stage(shared(listed(named, span)), "shared-stretches")
-    mixed = stage(pieces(named, found.where("not whole"), span), "stretch-texts")
-    partial = compared(mixed.where("not busy"), span).unionByName(repeated(suffixes(mixed.where("busy"), span)))
+    mixed = found.where("not whole")
+    partial = (compared(pieces(named, mixed.where("not busy"), span), span)
+               .unionByName(repeated(suffixes(pieces(named, mixed.where("busy"), span), span))))
     gone = (found.where("whole").select("doc_id", "key", "start", "count").unionByName(partial)
             .groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "count")).alias("gone")))
 
