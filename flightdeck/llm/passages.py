@@ -194,6 +194,17 @@ def repeated(suffix_rows: DataFrame) -> DataFrame:
             .mapInPandas(run, "doc_id long, key int, start int, count int"))
 
 
+def stage_and_release(df: DataFrame, purpose: str) -> DataFrame:
+    """``stage``, and let Spark delete the shuffle files behind the rows once they are written."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return stage(df, purpose)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
 def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the kept bytes of every document.
 
@@ -204,7 +215,7 @@ def remove_repeats(docs: DataFrame, span: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("key"),
                         F.coalesce("text", F.lit("")).alias("text"))
     named = texts.where("doc_id is not null")
-    found = stage(shared(listed(named, span)), "shared-stretches")
+    found = stage_and_release(shared(listed(named, span)), "shared-stretches")
     mixed = found.where("not whole")
     partial = (compared(pieces(named, mixed.where("not busy"), span), span)
                .unionByName(repeated(suffixes(pieces(named, mixed.where("busy"), span), span))))
