@@ -125,6 +125,15 @@ def test_neighbours(spark):
     assert neighbours.nearest(few, few).count() == 12
 
 
+def test_neighbours_of_random_vectors_are_found(spark):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(1000, 64)).round(3).tolist()))
+    asked = [i for i, _ in rows if i % 10 == 0]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(table, table.where("vec_id % 10 = 0")).collect()}
+    want = brute.nearest(rows, asked)
+    assert np.mean([(q, i) in found for q in asked for i, _ in want[q]]) >= 0.9
+
+
 def test_simhash(docs, rows, odd):
     prints = {i: brute.simhash(t) for i, t, *_ in rows}
     found = by_id(simhash.near_duplicates(docs), "fp", "component_id")
