@@ -40,6 +40,18 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def is_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and luhn(digits)
+
+
+def is_phone(digits: str) -> bool:
+    return 9 <= len(digits) <= 15
+
+
+def is_ip(address: str) -> bool:
+    return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in address.split("."))
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Leftmost matches of each pattern that pass its check, by kind and then start."""
     if not SIGN.search(text):
@@ -55,21 +67,28 @@ def pattern_spans(text: str) -> list[Span]:
         free = match.end() if match else at + 1
         at = text.find("@", free)
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
+        if is_ip(m[0]):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if len(digits) <= 19 and luhn(digits):
+        if is_card(m[0].replace(" ", "").replace("-", "")):
             found.append(("card", *m.span()))
     for m in PHONE.finditer(text):
-        if 9 <= sum(map(str.isdigit, m[0])) <= 15:
+        if is_phone(re.sub(r"[^0-9]", "", m[0])):
             found.append(("phone", *m.span()))
     return found
 
 
 def shape(token: str) -> str:
-    """A token's form: runs of digits and letters with their length up to four, other characters as they are."""
-    return re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 4)}", re.sub(r"[^\W\d_]+", "a", token[:60].strip(".,;:!?\"'")))
+    """A token's form, its number of digits, and the kinds whose check it passes.
+
+    The form has runs of digits with their length, runs of letters as one, and
+    other characters as they are; only its start counts if it is very long.
+    """
+    token = token.strip(".,;:!?\"'")
+    form = re.sub(r"[0-9]+", lambda m: f"9{len(m[0])}", re.sub(r"[^\W\d_]+", "a", token))
+    digits, address = re.sub(r"[^0-9]", "", token), IP.search(token)
+    passed = [address is not None and is_ip(address[0]), is_card(digits), is_phone(digits)]
+    return " ".join([form[:60], str(len(digits)), *[kind for kind, good in zip(KINDS[1:], passed) if good]])
 
 
 def content(token: str) -> str | None:

@@ -73,6 +73,13 @@ def test_personal_data(docs, rows, odd):
     assert personal_data.redact(docs, model).where("text is null").count() == 1
 
 
+def test_plain_numbers_are_no_cards_where_cards_are_common(spark):
+    texts = [f"paid with {n} today" for n in range(4111111111111111, 4111111111112111) if personal_data.luhn(str(n))]  # made-up card numbers
+    model = personal_data.fit_skip_chain(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for text in ("in the year 2024 we sold 15000 units", "order 4111111111111112 came", "version 999.888.777.666"):
+        assert personal_data.all_spans(text, model) == ([], [])
+
+
 def test_repeats_of_a_known_number_share_its_label():
     counts = {("shape", personal_data.shape("5550109999"), 0): 2, ("shape", personal_data.shape("5550109999"), 4): 2}
     base, spans = personal_data.all_spans("call +1 (555) 010-9999 today, then 5550109999 again", personal_data.SkipChain(counts))
