@@ -3,7 +3,7 @@
 Tokens with a digit or an @ are nodes; all other tokens can only be ordinary
 text. A node's own potential comes from its shape, neighbouring nodes share a
 chain potential, and repeats of the same digits or letters share a skip
-potential wherever they stand. Loopy message passing settles the labels of a
+potential with the recognised mention wherever they stand. Loopy message passing settles the labels of a
 document together, so a number recognised once is also found where it is
 written without its usual form. Spans of the patterns are fixed evidence.
 """
@@ -116,6 +116,16 @@ def nodes(text: str, spans: list[Span]) -> list[tuple[int, int, str, int]]:
     return sorted(out)
 
 
+def recognised(found: list[tuple[int, int, str, int]]) -> dict[str, dict[int, int]]:
+    """By content and label, the first node that a pattern covers."""
+    out: dict[str, dict[int, int]] = defaultdict(dict)
+    for i, (_, _, token, label) in enumerate(found):
+        key = content(token) if label else None
+        if key is not None:
+            out[key].setdefault(label, i)
+    return dict(out)
+
+
 class SkipChain:
     """Log potentials: by shape and label, between neighbours, and between repeats."""
 
@@ -132,7 +142,7 @@ class SkipChain:
         self.other = np.log(np.array([0.8] + [0.2 / len(KINDS)] * len(KINDS)))
         joint = chain / chain.sum()
         self.chain = 0.5 * np.log(joint / np.outer(joint.sum(1), joint.sum(0)))  # association only; shapes hold the rates
-        self.skip = np.where(np.eye(size, dtype=bool), math.log(50.0), 0.0)
+        self.skip = np.where(np.eye(size, dtype=bool), math.log(1e7), 0.0)  # unrelated numbers share seven digits once in ten million
 
     def label(self, found: list[tuple[int, int, str, int]], rounds: int = 10) -> np.ndarray:
         """The likeliest label of each node by sum-product messages along chain and skip links."""
@@ -140,13 +150,16 @@ class SkipChain:
         fixed = np.array([label for *_, label in found])
         own[fixed > 0] = -30.0
         own[fixed > 0, fixed[fixed > 0]] = 0.0
-        links, last = [(i, i + 1, 0) for i in range(len(found) - 1)], {}
-        for i, (_, _, token, _) in enumerate(found):
+        links, last, known = [(i, i + 1, 0) for i in range(len(found) - 1)], {}, recognised(found)
+        for i, (_, _, token, label) in enumerate(found):
             key = content(token)
-            if key is not None:
-                if key in last:
-                    links.append((last[key], i, 1))
-                last[key] = i
+            if label or key is None:
+                continue
+            if key in known:
+                links += [(mention, i, 1) for mention in known[key].values()]
+            elif key in last:
+                links.append((last[key], i, 1))
+            last[key] = i
         if not links:
             return own.argmax(1)
         a, b, kind = np.array(links).T
@@ -161,6 +174,7 @@ class SkipChain:
             known = belief[source] - sent[back]
             new = np.logaddexp.reduce(known[:, :, None] + force, axis=1)
             new -= np.logaddexp.reduce(new, axis=1, keepdims=True)
+            new[fixed[target] > 0] = 0.0  # recognised mentions stay as they are, however many repeats they have
             done = np.abs(new - sent).max() < 1e-4
             sent = new
             if done:
@@ -171,15 +185,23 @@ class SkipChain:
 
 
 def fit_skip_chain(docs: DataFrame, examples: int = 2000) -> SkipChain:
-    """Counts shapes and neighbours in at most ``examples`` documents, labelled by the patterns."""
+    """Counts shapes and neighbours in at most ``examples`` documents, labelled by the patterns.
+
+    Repeats of a recognised mention that no pattern covers are not counted: they are not ordinary text.
+    """
     def count(texts: list[str]) -> list[tuple]:
         out = []
         for text in texts:
             found, rows = nodes(text, pattern_spans(text)), []
-            for i, (_, _, token, label) in enumerate(found[:2000]):
+            known, before = recognised(found), None
+            for _, _, token, label in found[:2000]:
+                if not label and content(token) in known:
+                    before = None
+                    continue
                 rows.append({"what": "shape", "key": shape(token), "label": label})
-                if i:
-                    rows.append({"what": "chain", "key": str(found[i - 1][3]), "label": label})
+                if before is not None:
+                    rows.append({"what": "chain", "key": str(before), "label": label})
+                before = label
             out.append((rows,))
         return out
     some = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(examples)

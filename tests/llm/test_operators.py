@@ -86,6 +86,16 @@ def test_repeats_of_a_known_number_share_its_label():
     assert base == [("phone", 5, 22)] and ("phone", 35, 45) in spans
 
 
+def test_all_repeats_of_a_known_number_are_found_with_a_fitted_model(spark):
+    # Made-up phone numbers; most bare ones stand alone, so their form by itself speaks for ordinary text.
+    texts = [f"call +1 (555) 010-{n} or 555-010-{n}, 555-010-{n}" for n in range(1000, 1010)] + [f"part 555-010-{n}" for n in range(2000, 2100)]
+    model = personal_data.fit_skip_chain(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for form in ("555-010-9999", "5550109999"):
+        for before, after in ((0, 1), (0, 3), (2, 2), (0, 20)):
+            text = f"{form} or " * before + "+1 (555) 010-9999" + f" or {form}" * after + " in 2024"
+            assert [kind for kind, *_ in personal_data.all_spans(text, model)[1]] == ["phone"] * (before + after + 1)
+
+
 def test_contamination(spark, docs, rows, odd):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = decontamination.contamination(docs.drop("n_hit"), items)
