@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -192,22 +192,22 @@ def fit_skip_chain(docs: DataFrame, examples: int = 2000) -> SkipChain:
     def count(texts: list[str]) -> list[tuple]:
         out = []
         for text in texts:
-            found, rows = nodes(text, pattern_spans(text)), []
+            found, seen = nodes(text, pattern_spans(text)), Counter()
             known, before = recognised(found), None
-            for _, _, token, label in found[:2000]:
+            for _, _, token, label in found:
                 if not label and content(token) in known:
                     before = None
                     continue
-                rows.append({"what": "shape", "key": shape(token), "label": label})
+                seen["shape", shape(token), label] += 1
                 if before is not None:
-                    rows.append({"what": "chain", "key": str(before), "label": label})
+                    seen["chain", str(before), label] += 1
                 before = label
-            out.append((rows,))
+            out.append(([{"what": what, "key": key, "label": label, "n": n} for (what, key, label), n in seen.items()],))
         return out
     some = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(examples)
-    seen = per_text(some, count, "seen array<struct<what:string,key:string,label:int>>", ["seen"])
-    rows = seen.select(F.explode("seen").alias("x")).groupBy("x.what", "x.key", "x.label").count().collect()
-    return SkipChain({(r["what"], r["key"], r["label"]): r["count"] for r in rows})
+    seen = per_text(some, count, "seen array<struct<what:string,key:string,label:int,n:long>>", ["seen"])
+    rows = seen.select(F.explode("seen").alias("x")).groupBy("x.what", "x.key", "x.label").agg(F.sum("x.n").alias("n")).collect()
+    return SkipChain({(r["what"], r["key"], r["label"]): r["n"] for r in rows})
 
 
 def all_spans(text: str, model: SkipChain) -> tuple[list[Span], list[Span]]:

@@ -96,6 +96,12 @@ def test_all_repeats_of_a_known_number_are_found_with_a_fitted_model(spark):
             assert [kind for kind, *_ in personal_data.all_spans(text, model)[1]] == ["phone"] * (before + after + 1)
 
 
+def test_fitting_counts_long_documents_to_their_end(spark):
+    text = "7 " * 3000 + "12345 " * 5
+    model = personal_data.fit_skip_chain(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert personal_data.shape("12345") in model.shapes
+
+
 def test_contamination(spark, docs, rows, odd):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = decontamination.contamination(docs.drop("n_hit"), items)
