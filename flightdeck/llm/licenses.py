@@ -1,9 +1,11 @@
-"""Finds license notices: exact phrases, and lines that contain most of a template's words.
-
-A line can only hold the needed share of a template's distinct words if it
-holds one of the template's rarest words (the prefix) and is long enough.
-Both filters run before words are compared. Words are ordered by their
-frequency over all documents.
+"""Finds license notices: exact phrases, and passages that contain most of a template's words.
+
+A passage is a window of twice the template's length, so that a notice may
+wrap over lines and hold a few more words, such as "the terms of". It must
+hold the words that tell the license from others. Two filters run before words
+are compared: the text must hold one of the template's rarest words (the
+prefix, by frequency over all documents), and from the window's first template
+word on, enough others must stand near enough (their positions).
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ TEMPLATES = {
     "gpl-3": "this work is licensed under the gnu general public license version 3",
     "cc-by-nc": "licensed under cc by nc 4 0",
 }
+IDENTIFYING = {"mit": "mit", "apache-2": "apache 2", "gpl-3": "gnu 3", "cc-by-nc": "cc by nc"}
 
 
 def array_of(values: list[str]) -> Column:
@@ -43,37 +46,40 @@ def phrase_places(label: str, own: list[str], counts: dict[str, int]) -> Column:
     return F.when(F.array_contains("words", rarest), found)
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str], templates: dict[str, str], threshold: float = 0.8) -> DataFrame:
-    """doc_id, n_words, places (start, label) of exact phrases, labels of similar lines and the best share.
+def best_share(ranked: list[str], length: int, need: int, identifying: list[str]) -> Column:
+    """The largest share of the template's words in a window of ``length`` words; null if none holds ``need`` and all identifying ones."""
+    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).isin(ranked))
+    starts = F.flatten(F.transform(F.array(at), lambda own: F.filter(own, lambda i, n: F.get(own, n + need - 1) < i + length)))
+    shared = F.transform(starts, lambda i: F.array_intersect(F.slice("words", i + 1, F.lit(length)), array_of(ranked)))
+    alike = F.filter(shared, lambda w: (F.size(w) >= need) & (F.size(F.array_except(array_of(identifying), w)) == 0))
+    return F.array_max(F.transform(alike, F.size)) / F.lit(float(len(ranked)))
+
+
+def scan_licenses(docs: DataFrame, phrases: dict[str, str], templates: dict[str, str], threshold: float = 0.8,
+                  identifying: dict[str, str] = IDENTIFYING) -> DataFrame:
+    """doc_id, n_words, places (start, label) of exact phrases, labels of similar passages and the best share.
 
-    One row for each input row, without moving any. A null text is empty: it has no words, places or labels.
+    ``identifying`` has the words of each template that a similar passage can't lack. One row for each input row, without moving any. A null text is empty: it has no words, places or labels.
     """
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
     counts = word_counts(docs, sorted({w for text in [*templates.values(), *phrases.values()] for w in text.split()}))
-    shapes, prefixes = [], set()
+    checks = []
     for label, own in sets.items():
         ranked = sorted(own, key=lambda w: (counts.get(w, 0), w))
         need = math.ceil(threshold * len(own) - 1e-9)
-        prefix = ranked[:len(own) - need + 1]
-        prefixes.update(prefix)
-        shapes.append((label, ranked, prefix, need))
+        prefix, must = ranked[:len(own) - need + 1], identifying[label].split()
+        possible = F.arrays_overlap("words", array_of(prefix))
+        for word in must:
+            possible = possible & F.array_contains("words", word)
+        share = best_share(ranked, 2 * len(templates[label].split()), need, must)
+        checks.append(F.struct(F.when(possible, share).alias("share"), F.lit(label).alias("label")))
     listed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", words(F.col("text")))
     places = [phrase_places(label, phrase.split(), counts) for label, phrase in phrases.items()]
     empty = F.array().cast("array<struct<start:bigint,label:string>>")
     places = F.array_sort(F.concat(*[F.coalesce(p, empty) for p in places]))
-
-    def alike(line: Column) -> Column:
-        checks = [F.when((F.size(line) >= need) & F.arrays_overlap(line, array_of(prefix)),
-                         F.struct((F.size(F.array_intersect(line, array_of(ranked))) / F.lit(float(len(ranked)))).alias("share"),
-                                  F.lit(label).alias("label")))
-                  for label, ranked, prefix, need in shapes]
-        return F.filter(F.array(*checks), lambda c: c.isNotNull() & (c["share"] >= threshold - 1e-9))
-
-    lines = F.transform(F.split("text", "\n"), words)
-    similar = F.when(F.arrays_overlap("words", array_of(sorted(prefixes))), F.flatten(F.transform(lines, alike)))
-    similar = F.coalesce(similar, F.array().cast("array<struct<share:double,label:string>>"))
+    similar = F.filter(F.array(*checks), lambda c: c["share"].isNotNull())
     out = listed.select("doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"), similar.alias("similar"))
-    return out.select("doc_id", "n_words", "places", F.array_sort(F.array_distinct(F.col("similar.label"))).alias("similar_labels"),
+    return out.select("doc_id", "n_words", "places", F.array_sort(F.col("similar.label")).alias("similar_labels"),
                       F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("similar.share"), F.lit(0.0))).alias("score"))
 
 

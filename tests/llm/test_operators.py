@@ -229,3 +229,17 @@ def test_licenses(docs, rows):
         labels = ",".join(sorted({p["label"] for p in r["places"]}))
         assert (r["n_words"], len(starts), min(starts, default=None), max(starts, default=None), labels) == brute.licenses(rows[r["doc_id"]][1])
     assert {x for r in found for x in r["similar_labels"]} >= {"mit", "cc-by-nc"}
+
+
+def test_similar_license_notices(spark):
+    texts = {
+        "This work is licensed under the GNU General\nPublic License, version 3.": ["gpl-3"],
+        "# Released under the terms\n# of the MIT License": ["mit"],
+        "Released under the BSD License": [],
+        "This work is licensed under the GNU General Public License, version 2.": [],
+        "released " + "x " * 20 + "under the " + "y " * 20 + "license " + "z " * 20 + "mit": [],
+        "": [],
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(table, licenses.PHRASES, licenses.TEMPLATES), "similar_labels")
+    assert [found[i][0] for i in range(len(texts))] == list(texts.values())
