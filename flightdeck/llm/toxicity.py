@@ -1,6 +1,7 @@
 """Toxicity categories predicted by a chain of linear classifiers.
 
-Each category's model sees the words of a text and the probabilities that the
+Each category's model sees the words of a text, their beginnings (so that a
+stem counts with endings never seen before) and the probabilities that the
 earlier models gave. In training these come from models that did not see the
 row (out-of-fold), so later models learn from honest inputs. The models are
 fitted on a bounded number of labelled documents; scoring runs on all.
@@ -22,8 +23,10 @@ CATEGORIES = ["junk", "toxic"]
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
-def distinct_words(text: str | None) -> set[bytes]:
-    return set(WORD.findall((text or "").encode().lower()))
+def words_and_stems(text: str | None) -> set[str]:
+    """The distinct words, and their first three to seven characters with an asterisk."""
+    own = {w.decode() for w in set(WORD.findall((text or "").encode().lower()))}
+    return own | {w[:n] + "*" for w in own for n in range(3, min(len(w), 7) + 1)}
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -31,16 +34,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class LinearModel:
-    """Logistic regression on the words most tied to a label, and on earlier probabilities."""
+    """Logistic regression on the words and stems most tied to a label, and on earlier probabilities."""
 
-    def __init__(self, texts: list[set[bytes]], earlier: np.ndarray, label: np.ndarray, features: int, ridge: float = 1.0):
+    def __init__(self, texts: list[set[str]], earlier: np.ndarray, label: np.ndarray, features: int, ridge: float = 1.0):
         counts, among = Counter(), Counter()
         for own, one in zip(texts, label):
             counts.update(own)
             if one:
                 among.update(own)
         rows, ones = len(texts), float(label.sum())
-        self.words: dict[bytes, int] = {}
+        self.words: dict[str, int] = {}
         if 0 < ones < rows:
             known = sorted(w for w, n in counts.items() if n >= 3)
             total = np.array([counts[w] for w in known], float)
@@ -64,7 +67,7 @@ class LinearModel:
                 break
         self.weights = weights
 
-    def inputs(self, texts: list[set[bytes]], earlier: np.ndarray) -> np.ndarray:
+    def inputs(self, texts: list[set[str]], earlier: np.ndarray) -> np.ndarray:
         x = np.zeros((len(texts), len(self.words) + earlier.shape[1] + 1))
         for row, own in enumerate(texts):
             x[row, [self.words[w] for w in own & self.words.keys()]] = 1
@@ -72,7 +75,7 @@ class LinearModel:
         x[:, -1] = 1
         return x
 
-    def predict(self, texts: list[set[bytes]], earlier: np.ndarray) -> np.ndarray:
+    def predict(self, texts: list[set[str]], earlier: np.ndarray) -> np.ndarray:
         return sigmoid(self.inputs(texts, earlier) @ self.weights)
 
 
@@ -81,7 +84,7 @@ class ToxicityChain:
 
     def __init__(self, texts: list[str | None], labels: np.ndarray, folds: int = 3, features: int = 300):
         """``labels`` has a 0/1 column for each category."""
-        own = [distinct_words(t) for t in texts]
+        own = [words_and_stems(t) for t in texts]
         fold = np.arange(len(own)) % folds
         earlier = np.zeros((len(own), 0))
         self.models = []
@@ -98,7 +101,7 @@ class ToxicityChain:
         """A column of probabilities for each category."""
         out = np.zeros((len(texts), len(self.models)))
         for at in range(0, len(texts), 500):
-            own = [distinct_words(t) for t in texts[at:at + 500]]
+            own = [words_and_stems(t) for t in texts[at:at + 500]]
             for k, model in enumerate(self.models):
                 out[at:at + 500, k] = model.predict(own, out[at:at + 500, :k])
         return out

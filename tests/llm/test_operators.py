@@ -131,6 +131,16 @@ def test_toxicity_on_held_out_rows(spark):
     assert right >= 95 and scored.count() == 101
 
 
+def test_toxic_stems_are_found_with_new_endings():
+    rng = random.Random(4)
+    ending = lambda: "".join(rng.choices("aeilmnorstu", k=6))
+    make = lambda bad: " ".join(rng.choices([f"w{i}" for i in range(60)], k=30) + ["vérsk" + ending()] * bad)  # a made-up stem
+    labels = np.array([[0, i % 5 == 0] for i in range(600)], float)
+    chain = toxicity.ToxicityChain([make(bool(t)) for _, t in labels], labels)
+    found = chain.predict([make(i % 2 == 0) for i in range(100)])[:, 1] >= 0.5
+    assert sum(f == (i % 2 == 0) for i, f in enumerate(found)) >= 95
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 16)).round(3).tolist()
