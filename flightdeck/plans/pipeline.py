@@ -9,6 +9,7 @@ the stages for one run and stops cleanly at the first failed stage.
 from __future__ import annotations
 
 import traceback
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from flightdeck.schemas import TARGET_TABLES
 from flightdeck.session import checkpoint_root, stage
 from flightdeck.sources import responses as R
 from flightdeck.sources.rest import read_pages
-from flightdeck.sources.warehouse import conform
+from flightdeck.sources.warehouse import append_rows, conform, create_tables, database_of
 from flightdeck.streaming.sinks import read_if_exists
 
 SUMMARY_SCHEMA = T.StructType([
@@ -69,11 +70,18 @@ def five_tables(wide: DataFrame) -> dict[str, DataFrame]:
                                 text("airline_iata").alias("iata_code"), text("airline_icao").alias("icao_code")),
         "airports": wide.select("flight_row", text("departure_airport").alias("name"),
                                 text("departure_iata").alias("iata_code"), text("departure_icao").alias("icao_code"),
-                                text("departure_timezone").alias("timezone"),
-                                text("arrival_iata").alias("arrival_iata"), text("arrival_icao").alias("arrival_icao")),
+                                text("departure_timezone").alias("timezone")),
         "flights": wide.select("flight_row", "flight_date", "flight_status", "flight_number", "flight_iata",
                                "flight_icao", stored_duration("flight_duration").alias("flight_duration"),
-                               "delay_outlier", "flight_duration_outlier"),
+                               "delay_outlier", "flight_duration_outlier",
+                               # What the load finds the airline and the airports by.
+                               text("airline_name").alias("airline_name"), text("airline_iata").alias("airline_iata_code"),
+                               text("airline_icao").alias("airline_icao_code"),
+                               text("departure_airport").alias("departure_name"),
+                               text("departure_iata").alias("departure_iata_code"),
+                               text("departure_icao").alias("departure_icao_code"),
+                               text("departure_timezone").alias("departure_timezone"),
+                               text("arrival_iata").alias("arrival_iata"), text("arrival_icao").alias("arrival_icao")),
         "departure_detail": wide.select(
             "flight_row", text("departure_gate").alias("gate"), text("departure_terminal").alias("terminal"),
             rules.round_half_away(F.col("departure_delay")).cast("int").alias("delay"),
@@ -104,22 +112,33 @@ def transform_flights(feed: DataFrame, out_dir: str, deduplicate: bool = False,
     return _summary(spark, results)
 
 
-def _max_id(*frames: DataFrame | None, column: str = "id"):
-    present = [f.select(F.col(column).alias("id")) for f in frames if f is not None]
-    union = present[0]
-    for f in present[1:]:
-        union = union.unionByName(f)
-    return union.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+def _dimension_rows(stored: DataFrame, registry: DataFrame, attrs: list[str]) -> DataFrame:
+    return registry.select("id", *attrs).unionByName(stored.select("id", *attrs))
 
 
-def _dimension_rows(stored: DataFrame | None, registry: DataFrame, attrs: list[str]) -> DataFrame:
-    rows = registry.select("id", *attrs)
-    return rows if stored is None else rows.unionByName(stored.select("id", *attrs))
+def _linked_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights with the lowest matching id of their airline and airports.
+
+    The flights carry the names and codes they are linked by, so only one
+    row per distinct airline or airport is joined to them, never another
+    table of their own size.
+    """
+    al = dims.lowest_ids(airlines, dims.AIRLINE_ATTRS).withColumnRenamed("id", "airline_id")
+    ap = dims.lowest_ids(airports, dims.AIRPORT_ATTRS).withColumnRenamed("id", "departure_airport_id")
+    arrival = airports.groupBy(F.col("iata_code").alias("arrival_iata"), F.col("icao_code").alias("arrival_icao")).agg(
+        F.min("id").alias("arrival_airport_id"))
+
+    def same(prefix: str, attrs: list[str]) -> F.Column:
+        return reduce(lambda a, b: a & b, [F.col(f"{prefix}_{c}").eqNullSafe(F.col(c)) for c in attrs])
+
+    return (flights.join(al, same("airline", dims.AIRLINE_ATTRS), "left").drop(*dims.AIRLINE_ATTRS)
+            .join(ap, same("departure", dims.AIRPORT_ATTRS), "left").drop(*dims.AIRPORT_ATTRS)
+            .join(arrival, ["arrival_iata", "arrival_icao"], "left"))
 
 
-def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame,
-                airport_registry: DataFrame) -> DataFrame:
-    """Append the five table files to the warehouse, parents first.
+def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame, airport_registry: DataFrame,
+                only: list[str] | None = None) -> DataFrame:
+    """Append the five table files to the declared warehouse tables, parents first.
 
     Airlines and airports append only attribute tuples the registry and the
     warehouse lack, with ids after the highest stored id. Flights get ids
@@ -127,78 +146,58 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
     matching dimension ids; details reuse their flight's id. A table that
     fails is reported and the later tables are still attempted, but details
     load only with their flights: otherwise a retry would give their ids to
-    other flights. Returns
-    (stage, table_name, rows written, error).
+    other flights. ``only`` repeats a load for the tables that failed: details
+    then keep the flight ids of the load before. Returns (stage, table_name,
+    rows written, error).
     """
     spark = airline_registry.sparkSession
     checkpoint_root(spark)
+    database = database_of(warehouse_dir)
+    create_tables(spark, warehouse_dir, database)
+    wanted = TARGET_TABLES if only is None else [t for t in TARGET_TABLES if t in only]
     results = []
     tables = {name: spark.read.parquet(f"{tables_dir}/{name}") for name in TARGET_TABLES}
-    wh = {name: f"{warehouse_dir}/{name}" for name in TARGET_TABLES}
 
     def attempt(name: str, build) -> bool:
         try:
             rows = stage(conform(build(), name), f"load-{name}")
-            rows.write.mode("append").parquet(wh[name])
+            append_rows(rows, name, database)
             results.append(("load", name, rows.count(), None))
             return True
         except Exception as err:  # one failed table does not stop the others
             results.append(("load", name, 0, f"{type(err).__name__}: {err}".splitlines()[0]))
             return False
 
-    stored_airlines = read_if_exists(spark, wh["airlines"])
-    stored_airports = read_if_exists(spark, wh["airports"])
-    known_airlines = _dimension_rows(stored_airlines, airline_registry, dims.AIRLINE_ATTRS)
-    known_airports = _dimension_rows(stored_airports, airport_registry, dims.AIRPORT_ATTRS)
-
-    def new_airlines() -> DataFrame:
-        tuples = tables["airlines"].select(*dims.AIRLINE_ATTRS).distinct()
-        fresh = dims.new_tuples(tuples, known_airlines, dims.AIRLINE_ATTRS)
-        return dims.next_ids(fresh, known_airlines, ["name", "iata_code", "icao_code"]).select(
-            "id", *dims.AIRLINE_ATTRS)
-
-    def new_airports() -> DataFrame:
-        tuples = tables["airports"].select(*dims.AIRPORT_ATTRS).distinct()
-        fresh = dims.new_tuples(tuples, known_airports, dims.AIRPORT_ATTRS)
-        return dims.next_ids(fresh, known_airports, ["iata_code", "icao_code", "name", "timezone"]).select(
-            "id", *dims.AIRPORT_ATTRS)
-
-    attempt("airlines", new_airlines)
-    attempt("airports", new_airports)
-
-    airlines_now = _dimension_rows(read_if_exists(spark, wh["airlines"]), airline_registry, dims.AIRLINE_ATTRS)
-    airports_now = _dimension_rows(read_if_exists(spark, wh["airports"]), airport_registry, dims.AIRPORT_ATTRS)
-    stored_flights = read_if_exists(spark, wh["flights"])
-    base = _max_id(stored_flights) if stored_flights is not None else F.lit(0).cast("bigint")
-    flight_id = (base + F.col("flight_row")).cast("bigint")
-
-    def flights() -> DataFrame:
-        al = tables["airlines"]
-        al_ids = dims.lowest_ids(airlines_now, dims.AIRLINE_ATTRS).withColumnRenamed("id", "airline_id")
-        al_linked = al.join(al_ids, dims.null_safe_on(al, al_ids, dims.AIRLINE_ATTRS), "left").select(
-            "flight_row", "airline_id")
-        ap = tables["airports"]
-        ap_ids = dims.lowest_ids(airports_now, dims.AIRPORT_ATTRS).withColumnRenamed("id", "departure_airport_id")
-        ap_linked = ap.join(ap_ids, dims.null_safe_on(ap, ap_ids, dims.AIRPORT_ATTRS), "left").select(
-            "flight_row", "departure_airport_id", "arrival_iata", "arrival_icao")
-        arr_ids = (airports_now.groupBy("iata_code", "icao_code").agg(F.min("id").alias("arrival_airport_id")))
-        arr_linked = ap_linked.join(arr_ids, (ap_linked["arrival_iata"] == arr_ids["iata_code"])
-                                    & (ap_linked["arrival_icao"] == arr_ids["icao_code"]), "left").select(
-            "flight_row", "departure_airport_id", "arrival_airport_id")
-        fl = tables["flights"]
-        return (fl.join(al_linked, "flight_row").join(arr_linked, "flight_row")
-                .select(flight_id.alias("id"), "flight_date", "flight_status", "airline_id", "departure_airport_id",
-                        "arrival_airport_id", "flight_number", "flight_iata", "flight_icao", "flight_duration",
-                        "delay_outlier", "flight_duration_outlier"))
-
-    def detail(name: str) -> DataFrame:
-        t = tables[name]
-        return t.select(flight_id.alias("flight_id"), *[c for c in t.columns if c != "flight_row"])
-
-    linked = attempt("flights", flights)
-    for name in ("departure_detail", "arrival_detail"):
-        if linked:
-            attempt(name, lambda: detail(name))
+    def known(name: str) -> DataFrame:
+        registry, attrs = {"airlines": (airline_registry, dims.AIRLINE_ATTRS),
+                           "airports": (airport_registry, dims.AIRPORT_ATTRS)}[name]
+        return _dimension_rows(spark.table(f"{database}.{name}"), registry, attrs)
+
+    def unseen(name: str, attrs: list[str], order: list[str]) -> DataFrame:
+        fresh = dims.new_tuples(tables[name].select(*attrs).distinct(), known(name), attrs)
+        return dims.next_ids(fresh, known(name), order).select("id", *attrs)
+
+    if "airlines" in wanted:
+        attempt("airlines", lambda: unseen("airlines", dims.AIRLINE_ATTRS, ["name", "iata_code", "icao_code"]))
+    if "airports" in wanted:
+        attempt("airports", lambda: unseen("airports", dims.AIRPORT_ATTRS, ["iata_code", "icao_code", "name", "timezone"]))
+
+    # The id before this load's first flight is kept with its files, for a retry of the details alone.
+    start = f"{tables_dir}/load_start"
+    linked = True
+    if "flights" in wanted:
+        top = spark.table(f"{database}.flights").agg(F.coalesce(F.max("id"), F.lit(0)).alias("last_id"))
+        stage(top, "load-start").write.mode("overwrite").parquet(start)
+    stored_start = read_if_exists(spark, start)
+    base = stored_start.first()["last_id"] if stored_start is not None else None
+    if "flights" in wanted:
+        linked = attempt("flights", lambda: _linked_flights(tables["flights"], known("airlines"), known("airports"))
+                         .withColumn("id", F.lit(base).cast("bigint") + F.col("flight_row")))
+    for name in wanted:
+        if name not in ("departure_detail", "arrival_detail"):
+            continue
+        if linked and base is not None:
+            attempt(name, lambda: tables[name].withColumn("flight_id", F.lit(base).cast("bigint") + F.col("flight_row")))
         else:
             results.append(("load", name, 0, "not loaded: flights failed"))
     return _summary(spark, results)

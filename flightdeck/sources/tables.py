@@ -11,6 +11,7 @@ from flightdeck.schemas import (
     FEED_SCHEMA,
     LOAD_LOG_SCHEMA,
     RESPONSE_SCHEMA,
+    TARGET_TABLES,
 )
 
 
@@ -42,3 +43,8 @@ def read_airport_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_airline_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "airline_registry", AIRLINE_REGISTRY_SCHEMA)
+
+
+def read_loaded(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The loaded warehouse: each target table with the run_id and run_row its rows came from."""
+    return {name: read_table(spark, base_dir, f"loaded_{name}") for name in TARGET_TABLES}

@@ -7,6 +7,9 @@ front fixes their schema, so every append is checked and cast against it.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,12 +37,19 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def database_of(warehouse_dir: str) -> str:
+    """The name under which a warehouse folder's tables are declared: one per folder."""
+    return f"warehouse_{hashlib.md5(warehouse_dir.rstrip('/').encode()).hexdigest()}"
+
+
 def create_tables(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> list[str]:
     """Declare the five tables (if absent) as Parquet tables at ``<warehouse_dir>/<table>``.
 
-    Returns the qualified table names.
+    ``database`` is created there if absent. Returns the qualified table names.
     """
     names = []
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse_dir}'")
     for table, schema in WAREHOUSE_SCHEMAS.items():
         name = f"{database}.{table}" if database else table
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -66,3 +76,25 @@ def conform(df: DataFrame, table: str) -> DataFrame:
             c = F.round(c, 0)
         cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def append_rows(df: DataFrame, table: str, database: str | None = None) -> None:
+    """Append rows to a declared table by column name, conformed to its types."""
+    conform(df, table).write.insertInto(f"{database}.{table}" if database else table)
+
+
+def column_counts(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """One row per declared column: its place and type, and how many stored rows hold a value.
+
+    Counts come from one aggregate per table; only a row per column is unfolded.
+    """
+    described = []
+    for table in WAREHOUSE_SCHEMAS:
+        stored = spark.table(f"{database}.{table}" if database else table)
+        counts = stored.agg(*[F.count(f"`{c}`").alias(c) for c in stored.columns])
+        columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+                                     F.lit(f.dataType.simpleString()).alias("data_type"),
+                                     F.col(f"`{f.name}`").alias("value_count"))
+                            for i, f in enumerate(stored.schema.fields, 1)])
+        described.append(counts.select(F.lit(table).alias("table_name"), F.inline(columns)))
+    return reduce(DataFrame.unionByName, described)

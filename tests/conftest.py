@@ -12,7 +12,8 @@ import pytest
 
 from flightdeck.session import build_session
 
-TABLES = ["flight_feed", "api_responses", "load_log", "airport_registry", "airline_registry"]
+TABLES = ["flight_feed", "api_responses", "load_log", "airport_registry", "airline_registry", "loaded_airlines",
+          "loaded_airports", "loaded_flights", "loaded_departure_detail", "loaded_arrival_detail"]
 
 
 def data_dir(scale: str) -> str:

@@ -81,6 +81,23 @@ def test_details_wait_for_their_flights(spark, loaded, small_dir):
         assert detail.count() == detail.select("flight_id").distinct().count() == feed.count()
 
 
+def test_a_failed_detail_table_loads_again_alone(spark, loaded, small_dir):
+    out, feed = loaded[:2]
+    airlines, airports = read_airline_registry(spark, small_dir), read_airport_registry(spark, small_dir)
+    broken = tempfile.mkdtemp(prefix="retry-")
+    for name in TARGET_TABLES:  # the arrival details lack a column at first
+        table = spark.read.parquet(f"{out}/tables/{name}")
+        (table.drop("gate") if name == "arrival_detail" else table).write.parquet(f"{broken}/tables/{name}")
+    first = {r["table_name"]: r["error"] for r in pipeline.load_tables(f"{broken}/tables", f"{broken}/wh", airlines, airports).collect()}
+    assert [t for t, error in first.items() if error] == ["arrival_detail"]
+    spark.read.parquet(f"{out}/tables/arrival_detail").write.mode("overwrite").parquet(f"{broken}/tables/arrival_detail")
+    again = pipeline.load_tables(f"{broken}/tables", f"{broken}/wh", airlines, airports, only=["arrival_detail"]).collect()
+    assert [(r["table_name"], r["rows"], r["error"]) for r in again] == [("arrival_detail", feed.count(), None)]
+    flights, detail = (spark.read.parquet(f"{broken}/wh/{t}") for t in ("flights", "arrival_detail"))
+    assert flights.count() == feed.count()
+    assert detail.join(flights, detail["flight_id"] == flights["id"], "left_semi").count() == feed.count()
+
+
 def test_columns_the_feed_never_reports_are_filled(spark, loaded):
     feed = loaded[1]
     never = ["airline_icao", "flight_icao", "arrival_iata", "arrival_baggage", "departure_gate", "departure_estimated"]
