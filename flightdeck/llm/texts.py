@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.session import stage
+
 # Words are runs of ASCII digits, lower-case ASCII letters and any non-ASCII character.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -52,6 +55,26 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), NOT_WORD), "")
 
 
+def hash_sample(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``: those with the smallest hashes of ``keys``.
+
+    Equal tables give equal samples. Rows are first cut at the hash under
+    which a few more than that lie, so hardly more are ever ordered, on however
+    many partitions the table lies. Where repeated keys leave too few under
+    the cut, the smallest hashes are taken from all rows.
+    """
+    total = df.count()
+    if total <= rows:
+        return df
+    small = F.xxhash64(*keys)
+    share = (rows + 10 * math.sqrt(rows) + 64) / total
+    if share < 0.5:
+        found = stage(df.where(small < int((share * 2 - 1) * 2 ** 63)).orderBy(small, *keys).limit(rows), "sample")
+        if found.count() == rows:
+            return found
+    return df.orderBy(small, *keys).limit(rows)
+
+
 class BoundedCache(dict):
     """A dict that computes missing values and starts afresh once it holds ``limit`` entries."""
 

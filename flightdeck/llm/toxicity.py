@@ -4,7 +4,9 @@ Each category's model sees the words of a text, their beginnings (so that a
 stem counts with endings never seen before) and the probabilities that the
 earlier models gave. In training these come from models that did not see the
 row (out-of-fold), so later models learn from honest inputs. The models are
-fitted on a bounded number of labelled documents; scoring runs on all.
+fitted on a bounded number of labelled documents; scoring runs on all. Words
+are counted and chosen by Spark, so the session's own process only holds which
+of a few hundred chosen ones each example has.
 """
 
 from __future__ import annotations
@@ -14,12 +16,15 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightdeck.llm.texts import read_table
+from flightdeck.llm.texts import hash_sample, read_table
+from flightdeck.session import stage
 
 CATEGORIES = ["junk", "toxic"]
+FOLDS = 3
+PIECES = 32  # tasks over which the examples are dealt for counting
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
@@ -52,7 +57,8 @@ class LinearModel:
             tie = np.abs(inside - total * ones / rows) / spread
             self.words = {known[i]: k for k, i in enumerate(np.argsort(-tie, kind="stable")[:features])}
         x = self.inputs(texts, earlier)
-        share = (ones + 0.5) / (rows + 1)
+        # Without both answers there is nothing to learn, and no text is suspected.
+        share = (ones + 0.5) / (rows + 1) if 0 < ones < rows else 1e-9
         weights = np.zeros(x.shape[1])
         weights[-1] = np.log(share / (1 - share))
         penalty = np.full(len(weights), ridge)
@@ -82,16 +88,14 @@ class LinearModel:
 class ToxicityChain:
     """One linear model for each category, in order."""
 
-    def __init__(self, texts: list[str | None], labels: np.ndarray, folds: int = 3, features: int = 300):
-        """``labels`` has a 0/1 column for each category."""
-        own = [words_and_stems(t) for t in texts]
-        fold = np.arange(len(own)) % folds
+    def __init__(self, own: list[set[str]], labels: np.ndarray, fold: np.ndarray, features: int = 300):
+        """``own`` holds each example's words and stems, ``labels`` a 0/1 column per category, ``fold`` its part."""
         earlier = np.zeros((len(own), 0))
         self.models = []
         for label in labels.T:
             self.models.append(LinearModel(own, earlier, label, features))
             unseen = np.zeros(len(own))
-            for k in range(folds):
+            for k in range(FOLDS):
                 inside, outside = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
                 part = LinearModel([own[i] for i in inside], earlier[inside], label[inside], features)
                 unseen[outside] = part.predict([own[i] for i in outside], earlier[outside])
@@ -107,15 +111,62 @@ class ToxicityChain:
         return out
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, examples: int = 6000) -> ToxicityChain:
+def strongest_words(examples: DataFrame, features: int) -> DataFrame:
+    """The words and stems most tied to a category, for each model of the chain, in column ``word``.
+
+    Each model leaves out one fold, or none. All counts come from a single
+    grouping by word; the measure is that of :class:`LinearModel`.
+    """
+    held, ones = [f"n{k}" for k in range(FOLDS)], [[f"{c}{k}" for k in range(FOLDS)] for c in CATEGORIES]
+    counters = [F.count_if(F.col("fold") == k).alias(held[k]) for k in range(FOLDS)]
+    counters += [F.count_if((F.col("fold") == k) & (F.col(c) == 1)).alias(ones[i][k])
+                 for i, c in enumerate(CATEGORIES) for k in range(FOLDS)]
+    sizes = examples.agg(*counters).first()
+    counts = examples.select("fold", *CATEGORIES, F.explode("own").alias("word")).groupBy("word").agg(*counters)
+    ties = []
+    for i in range(len(CATEGORIES)):
+        for left_out in [None, *range(FOLDS)]:
+            among = [k for k in range(FOLDS) if k != left_out]
+            rows, positive = sum(sizes[held[k]] for k in among), sum(sizes[ones[i][k]] for k in among)
+            if not 0 < positive < rows:
+                continue
+            total, inside = sum(F.col(held[k]) for k in among), sum(F.col(ones[i][k]) for k in among)
+            spread = F.sqrt(total * (1 - total / (rows + 1)) * (positive / rows * (1 - positive / rows))) + 0.5
+            ties.append(F.when(total >= 3, F.struct(F.lit(len(ties)).alias("model"),
+                                                    F.abs((inside - total * (positive / rows)) / spread).alias("tie"))))
+    if not ties:
+        return counts.select("word").limit(0)
+    best = Window.partitionBy("model").orderBy(F.desc("tie"), "word")
+    return (counts.select("word", F.inline(F.array_compact(F.array(*ties))))
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= features).select("word").distinct())
+
+
+def fit_chain(docs: DataFrame, labels: DataFrame, examples: int = 6000, features: int = 300) -> ToxicityChain:
     """Fits on at most ``examples`` labelled documents, chosen by a hash of their ids.
 
-    Labels with a null are left out. Without labels every probability is one half.
+    Labels with a null are left out. A category without labels of both kinds
+    can't be learned; all its probabilities are about zero.
     """
-    chosen = labels.where("doc_id is not null and toxic is not null and quality is not null").select("doc_id", "quality", "toxic")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(examples).toPandas()
-    return ToxicityChain(rows["text"].tolist(), np.column_stack([1 - rows["quality"], rows["toxic"]]).astype(float))
+    known = labels.where("doc_id is not null and toxic is not null and quality is not null").select(
+        "doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    chosen = hash_sample(known, ["doc_id"], examples)  # some ten bytes each
+    texts = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-examples")
+
+    @F.pandas_udf("array<string>")
+    def listed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted(words_and_stems(text)))
+    fold = F.pmod(F.xxhash64("doc_id", "text"), F.lit(FOLDS)).cast("int")
+    rows = stage(hash_sample(texts, ["doc_id", "text"], examples).repartition(PIECES, F.xxhash64("doc_id", "text"))
+                 .select(fold.alias("fold"), *CATEGORIES, listed("text").alias("own")), "toxicity-words")
+    words = sorted(r["word"] for r in strongest_words(rows, features).collect())
+    place = {w: i for i, w in enumerate(words)}
+
+    @F.pandas_udf("array<int>")
+    def places(own: pd.Series) -> pd.Series:
+        return own.map(lambda listed: [place[w] for w in listed if w in place])
+    found = rows.select("fold", *CATEGORIES, places("own").alias("own")).toPandas()
+    return ToxicityChain([{words[i] for i in own} for own in found["own"]], found[CATEGORIES].to_numpy(float),
+                         found["fold"].to_numpy(), features)
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
