@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.texts import per_text, read_table
+from flightdeck.llm.texts import hash_sample, per_text, read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -187,7 +187,7 @@ class SkipChain:
 def fit_skip_chain(docs: DataFrame, examples: int = 2000) -> SkipChain:
     """Counts shapes and neighbours in at most ``examples`` documents, labelled by the patterns.
 
-    Repeats of a recognised mention that no pattern covers are not counted: they are not ordinary text.
+    Documents equal in id and text are counted once. Repeats of a recognised mention that no pattern covers are not counted: they are not ordinary text.
     """
     def count(texts: list[str]) -> list[tuple]:
         out = []
@@ -204,7 +204,10 @@ def fit_skip_chain(docs: DataFrame, examples: int = 2000) -> SkipChain:
                 before = label
             out.append(([{"what": what, "key": key, "label": label, "n": n} for (what, key, label), n in seen.items()],))
         return out
-    some = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(examples)
+    # Rows are chosen by the hash of their id and text alone; whole texts move only for the chosen ones.
+    numbered = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("doc_id", "text").alias("_hash"), "doc_id", "text")
+    chosen = hash_sample(numbered.select("_hash"), ["_hash"], examples).distinct()
+    some = numbered.join(F.broadcast(chosen), "_hash").dropDuplicates(["_hash"])
     seen = per_text(some, count, "seen array<struct<what:string,key:string,label:int,n:long>>", ["seen"])
     rows = seen.select(F.explode("seen").alias("x")).groupBy("x.what", "x.key", "x.label").agg(F.sum("x.n").alias("n")).collect()
     return SkipChain({(r["what"], r["key"], r["label"]): r["n"] for r in rows})

@@ -11,11 +11,12 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.texts import per_text, read_table
+from flightdeck.llm.texts import hash_sample, per_text, read_table
 from flightdeck.session import stage
 
 PARTS = 3
@@ -46,6 +47,14 @@ def fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
     return per_text(docs, lambda texts: [(fingerprint(t, size),) for t in texts], "fp long")
 
 
+def fingerprint_of(text: Column, size: int = 3) -> Column:
+    """The same fingerprint as a column of the table that holds the texts."""
+    @F.pandas_udf("long")
+    def measured(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: fingerprint(t or "", size)).astype("int64")
+    return measured(text)
+
+
 def choose_parts(sample: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """(bit mask, threshold) of the parts to probe.
 
@@ -101,7 +110,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     """
     if distance > 2:
         raise ValueError("shared neighbours connect fingerprints up to two bits apart")
-    sample = [r["fp"] for r in prints.orderBy(F.xxhash64("fp")).limit(4000).collect()]
+    sample = [r["fp"] for r in hash_sample(prints, ["fp"], 4000).collect()]
     if len(sample) < 2:
         return prints.select(F.col("fp").alias("a"), F.col("fp").alias("b")).where("false")
     data, probes = None, None
@@ -161,7 +170,8 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
     """doc_id, fp and component_id, the smallest doc_id linked to the row directly or through others.
 
-    One row for each input row. Rows without words share fingerprint zero.
+    One row for each input row. ``root``, a fingerprint, names the component
+    where ids can't. Rows without words share fingerprint zero.
     Repeated ids are allowed; a null id never names a component unless all
     its members lack one.
     """
@@ -170,7 +180,8 @@ def near_duplicates(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFr
     groups = components(links(smallest.select("fp"), distance))
     rooted = smallest.join(groups, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(named, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return prints.join(rooted.join(named, "root").select("fp", "component_id", "root"), "fp").select(
+        "doc_id", "fp", "component_id", "root")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

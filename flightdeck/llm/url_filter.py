@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.texts import lower_ascii, read_table
+from flightdeck.llm.texts import hash_sample, lower_ascii, read_table
 
 # verdict, host, start of the path
 RULES = [
@@ -72,5 +72,5 @@ def page_verdicts(spark: SparkSession, folder: str, examples: int = 2000) -> Dat
     """Verdicts for all pages; the model learns from at most ``examples`` pages that a rule decides."""
     pages = read_table(spark, folder, "pages")
     decided = split_url(pages.select("page_id", "url")).withColumn("found", matching_rule(RULES)).where("found is not null")
-    labelled = decided.orderBy(F.xxhash64("page_id", "url")).limit(examples).select("url", "found.verdict")
+    labelled = hash_sample(decided.select("page_id", "url", "found.verdict"), ["page_id", "url"], examples)
     return filter_urls(pages, RULES, labelled)

@@ -124,7 +124,7 @@ def test_toxicity_on_held_out_rows(spark):
     plain = [f"w{i}" for i in range(60)]
     make = lambda bad: " ".join(rng.choices(plain, k=30) + ["nasty", "vile"] * bad)
     labels = np.array([[0, i % 5 == 0] for i in range(600)], float)
-    chain = toxicity.ToxicityChain([make(bool(t)) for _, t in labels], labels)
+    chain = toxicity.ToxicityChain([toxicity.words_and_stems(make(bool(t))) for _, t in labels], labels, np.arange(600) % 3)
     fresh = [(i, make(i % 2 == 0), "", "old") for i in range(100)] + [(100, None, "", "old")]
     scored = toxicity.score_toxicity(spark.createDataFrame(fresh, SCHEMA), chain)
     right = sum((p >= 0.5) == (i % 2 == 0) for i, (p,) in by_id(scored, "p_toxic").items() if i < 100)
@@ -136,7 +136,7 @@ def test_toxic_stems_are_found_with_new_endings():
     ending = lambda: "".join(rng.choices("aeilmnorstu", k=6))
     make = lambda bad: " ".join(rng.choices([f"w{i}" for i in range(60)], k=30) + ["vérsk" + ending()] * bad)  # a made-up stem
     labels = np.array([[0, i % 5 == 0] for i in range(600)], float)
-    chain = toxicity.ToxicityChain([make(bool(t)) for _, t in labels], labels)
+    chain = toxicity.ToxicityChain([toxicity.words_and_stems(make(bool(t))) for _, t in labels], labels, np.arange(600) % 3)
     found = chain.predict([make(i % 2 == 0) for i in range(100)])[:, 1] >= 0.5
     assert sum(f == (i % 2 == 0) for i, f in enumerate(found)) >= 95
 
