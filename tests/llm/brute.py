@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -119,3 +120,70 @@ def licenses(text):
         found += [(i, label) for i in range(len(own) - len(p) + 1) if own[i:i + len(p)] == p]
     starts = [i for i, _ in found]
     return len(own), len(found), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in found}))
+
+
+def manifest(rows, group=1, width=16):
+    """doc_id -> (leaf, subroot, root, proof, folded root, verified); ``rows`` are whole documents."""
+    def leaf(row):
+        return sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+    def climb(level):
+        """The top node, and for each leaf its siblings at each hash, as (before, after)."""
+        paths, own = [[] for _ in level], list(range(len(level)))
+        while len(level) > 1:
+            for i, at in enumerate(own):
+                start = at - at % width
+                paths[i].append(("".join(level[start:at]), "".join(level[at + 1:start + width])))
+            level = [sha("".join(level[i:i + width])) for i in range(0, len(level), width)]
+            own = [at // width for at in own]
+        return level[0], paths
+
+    trees = defaultdict(list)
+    for row in rows:
+        trees[row[group]].append(row)
+    names = sorted(trees, key=lambda g: (g is not None, (g or "").encode()))
+    tops, inner = {}, {}
+    for g in names:
+        trees[g].sort(key=lambda r: r[0])
+        tops[g], inner[g] = climb([leaf(r) for r in trees[g]])
+    root, outer = climb([tops[g] for g in names])
+    out = {}
+    for g, above in zip(names, outer):
+        for row, path in zip(trees[g], inner[g]):
+            path = path + above
+            read = row if zlib.crc32(str(row[0]).encode()) % 5 else (*row[:-1], None if row[-1] is None else lower(row[-1]))
+            now = leaf(read)
+            for before, after in path:
+                now = sha(before + now + after)
+            out[row[0]] = (leaf(row), tops[g], root, sha("".join(a + b for a, b in path)), now, now == root)
+    return out
+
+
+def quality(text):
+    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words."""
+    text = text or ""
+    own = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    places = defaultdict(list)
+    for i in range(len(own) - 7):
+        places[tuple(own[i:i + 8])].append(i)
+    hit = {at + k for found in places.values() if len(found) > 1 for at in found for k in range(8)}
+    return (len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text)), sum(x in lines[:i] for i, x in enumerate(lines)), len(hit))
+
+
+def hard_negatives(rows, anchors, percent=80):
+    """(anchor, positive, rank, negative, positive score, negative score) for (id, label, whole-number vector) rows."""
+    vectors = np.array([v for _, _, v in rows], np.int64)
+    ids, labels = np.array([i for i, *_ in rows]), np.array([c for _, c, _ in rows])
+    out = []
+    for i, label, vector in rows:
+        if i not in anchors:
+            continue
+        scores = vectors @ np.array(vector, np.int64)
+        order = np.lexsort((ids, -scores))
+        positives = [j for j in order if labels[j] == label and ids[j] != i][:5]
+        for p in positives:
+            top = int(scores[p])
+            good = [j for j in order if labels[j] != label and percent * top <= 100 * int(scores[j]) <= 100 * top][:5]
+            out += [(i, int(ids[p]), k, int(ids[j]), top, int(scores[j])) for k, j in enumerate(good, 1)]
+    return out
