@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.texts import hash_sample, per_text, read_table
+from flightdeck.llm.texts import hash_sample, in_small_batches, per_text, read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -248,7 +248,7 @@ def redact(docs: DataFrame, model: SkipChain) -> DataFrame:
                 end = max(end, e)
             return "".join(out) + text[end:]
         return texts.map(one)
-    return docs.withColumn("text", cleaned("text"))
+    return in_small_batches(docs).withColumn("text", cleaned("text"))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.texts import read_table
+from flightdeck.llm.texts import in_small_batches, read_table
 from flightdeck.session import stage
 
 SYMBOLS = "#*$%&|<>"
@@ -59,7 +59,7 @@ def with_measures(docs: DataFrame, host: str) -> DataFrame:
     @F.pandas_udf(", ".join(f"{m} long" for m in MEASURES))
     def measured(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure(t) for t in texts], columns=MEASURES, dtype="int64")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).alias("host"), measured("text").alias("m")).select("doc_id", "host", "m.*")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).alias("host"), measured("text").alias("m")).select("doc_id", "host", "m.*")
 
 
 def beta_prior(hosts: DataFrame, rules: list[str], least: float = 5.0) -> dict[str, tuple[float, float]]:

@@ -24,6 +24,18 @@ def sha256_hex(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after setting its session to hand Python workers at most 1,000 rows at once.
+
+    The default of 10,000 rows suits numbers; with whole texts it takes
+    hundreds of megabytes in every worker, and as much again outside the heap.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(name)) <= 1000:
+        docs.sparkSession.conf.set(name, 1000)
+    return docs
+
+
 def per_text(docs: DataFrame, measure: Callable[[list[str]], list[tuple]], schema: str,
              names: list[str] | None = None) -> DataFrame:
     """One output row (doc_id, then ``schema``) for each input row; null text counts as empty.
@@ -41,7 +53,7 @@ def per_text(docs: DataFrame, measure: Callable[[list[str]], list[tuple]], schem
                 out.insert(0, "doc_id", block["doc_id"].astype("Int64").values)
                 yield out
 
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    narrow = in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return narrow.mapInPandas(run, f"doc_id long, {schema}")
 
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightdeck.llm.texts import hash_sample, read_table
+from flightdeck.llm.texts import hash_sample, in_small_batches, read_table
 from flightdeck.session import stage
 
 CATEGORIES = ["junk", "toxic"]
@@ -147,6 +147,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, examples: int = 6000, features
     Labels with a null are left out. A category without labels of both kinds
     can't be learned; all its probabilities are about zero.
     """
+    in_small_batches(docs)
     known = labels.where("doc_id is not null and toxic is not null and quality is not null").select(
         "doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
     chosen = hash_sample(known, ["doc_id"], examples)  # some ten bytes each
@@ -176,7 +177,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     @F.pandas_udf(", ".join(f"{n} double" for n in names))
     def scored(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(chain.predict(texts.tolist()), columns=names)
-    out = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in names]).alias("_row"), scored("text").alias("_p"))
+    out = in_small_batches(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in names]).alias("_row"), scored("text").alias("_p"))
     return out.select("_row.*", "_p.*")
 
 
