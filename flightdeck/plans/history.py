@@ -152,3 +152,64 @@ def _job(fn):
 status_transitions_job = _job(status_transitions)
 cancellation_rate_by_airline_job = _job(cancellation_rate_by_airline)
 gate_changes_job = _job(gate_changes)
+
+
+# --- periods of equal state ------------------------------------------------------------
+
+PERIOD_STATE = ["flight_status", "departure_gate", "departure_delay"]
+
+
+def state_periods(feed: DataFrame) -> DataFrame:
+    """When every status, gate and delay of a marketed flight began and ended.
+
+    Polls taken at the same time count as the one with the largest state,
+    nulls lowest. Successive polls with equal state form a period, which lasts
+    until the next one begins; the last has no end. Polls are reduced to one
+    per flight and time before they are put in order, and every later step
+    keeps that one dealing of rows by flight.
+    """
+    polls = feed.groupBy(*FLIGHT_KEY, "observed_at").agg(F.max(F.struct(*PERIOD_STATE)).alias("state"))
+    in_time = Window.partitionBy(*FLIGHT_KEY).orderBy("observed_at")
+    started = F.lag("observed_at").over(in_time).isNull() | ~F.lag("state").over(in_time).eqNullSafe(F.col("state"))
+    periods = (polls.withColumn("_started", started.cast("int")).withColumn("_period", F.sum("_started").over(in_time))
+               .groupBy(*FLIGHT_KEY, "_period").agg(F.min("observed_at").alias("valid_from"), F.first("state").alias("state"),
+                                                    F.count(F.lit(1)).alias("observations")))
+    following = F.lead("valid_from").over(Window.partitionBy(*FLIGHT_KEY).orderBy("_period"))
+    return periods.withColumn("valid_to", following).select(*FLIGHT_KEY, "valid_from", "valid_to", "state.*", "observations")
+
+
+def state_at(periods: DataFrame, moment: str) -> DataFrame:
+    """The state every flight was in at a moment, from its periods; flights not yet seen are left out."""
+    at = F.lit(moment).cast("timestamp")
+    return periods.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def flight_state_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every marketed flight's periods of equal status, gate and delay, written to a history table."""
+    return stage(state_periods(read_feed(spark, base_dir)), "flight-state-history")
+
+
+FLIGHT_STATE_HISTORY_SQL = """
+WITH polls AS (
+  SELECT * FROM (
+    SELECT flight_date, departure_iata, airline_name, flight_number, observed_at::TIMESTAMP AS observed_at, flight_status,
+           departure_gate, departure_delay,
+           row_number() OVER (PARTITION BY flight_date, departure_iata, airline_name, flight_number, observed_at
+             ORDER BY flight_status DESC NULLS LAST, departure_gate DESC NULLS LAST, departure_delay DESC NULLS LAST) AS pick
+    FROM flight_feed) WHERE pick = 1),
+changes AS (
+  SELECT *, CASE WHEN lag(observed_at) OVER w IS NULL OR lag(flight_status) OVER w IS DISTINCT FROM flight_status
+                   OR lag(departure_gate) OVER w IS DISTINCT FROM departure_gate
+                   OR lag(departure_delay) OVER w IS DISTINCT FROM departure_delay THEN 1 ELSE 0 END AS started
+  FROM polls WINDOW w AS (PARTITION BY flight_date, departure_iata, airline_name, flight_number ORDER BY observed_at)),
+numbered AS (
+  SELECT *, sum(started) OVER (PARTITION BY flight_date, departure_iata, airline_name, flight_number ORDER BY observed_at) AS period
+  FROM changes),
+periods AS (
+  SELECT flight_date, departure_iata, airline_name, flight_number, period, min(observed_at) AS valid_from, flight_status,
+         departure_gate, departure_delay, count(*) AS observations FROM numbered GROUP BY ALL)
+SELECT flight_date, departure_iata, airline_name, flight_number, valid_from,
+       lead(valid_from) OVER (PARTITION BY flight_date, departure_iata, airline_name, flight_number ORDER BY period) AS valid_to,
+       flight_status, departure_gate, departure_delay, observations
+FROM periods
+"""

@@ -55,13 +55,15 @@ def with_parsed_body(responses: DataFrame) -> DataFrame:
     A body parses if it is one complete JSON object, with nothing but white
     space around it. It is read as the first of two list elements: a body
     that is cut off, or that something follows, gives another list or none.
-    Repeated keys are valid JSON, so the session is set to accept them.
+    Repeated keys are valid JSON, so the session is set to accept them. The
+    parse stands in a generator of one row, since filters on its result would
+    otherwise be moved below it with a parse of their own.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]')))
     whole = (F.col("body").rlike(r"^[ \t\r\n]*\{") & (F.try_variant_get("_listed", "$[1]", "string") == END_MARK)
              & F.try_variant_get("_listed", "$[2]", "variant").isNull())
-    return (responses.withColumn("_listed", listed)
+    return (responses.select("*", F.explode(F.array(listed)).alias("_listed"))
             .withColumn("parses", F.coalesce(whole, F.lit(False)))
             .withColumn("v", F.when(F.col("parses"), F.try_variant_get("_listed", "$[0]", "variant"))).drop("_listed")
             .withColumn("data", F.try_variant_get("v", "$.data", "array<variant>"))

@@ -1,13 +1,14 @@
 """A paged REST source for the flights endpoint, on Spark's Python data source API.
 
-The driver asks for the first page only to learn the total, plans one
-input partition per page, and executors fetch the pages in parallel. A
+The driver asks for the first page only to learn the total, plans ranges of
+pages (``pages_per_task``, 10 by default), and executors fetch them in parallel. A
 page answered with an HTTP error fails its task (Spark retries it), so a
 run never silently lands a partial table. Each row is one raw response:
 the page's offset, its status and body, and when it arrived, ready to be
 landed as JSON and flattened. Several runs (each its own URL and total) can
 be fetched in one read with the ``runs`` option, a JSON list of
-``{"run_id", "url", "total"}`` objects.
+``{"run_id", "url", "total"}`` objects; ``offsets`` in place of ``total``
+names single pages, such as those that an earlier run missed.
 
 Options: ``url`` (endpoint), ``access_key``, ``limit`` (page size),
 ``run_id``, ``timeout`` (seconds), ``url_template`` with the fields
@@ -42,11 +43,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass
 class PagePartition(InputPartition):
-    offset: int
+    """A run's pages at ``offsets``, fetched one after another by one task."""
+
+    offsets: list[int]
     run_id: int = 0
     url: str | None = None
 
 
+def page_ranges(offsets: list[int], pages: int, run_id: int = 0, url: str | None = None) -> list[PagePartition]:
+    return [PagePartition(offsets[at:at + pages], run_id, url) for at in range(0, len(offsets), pages)]
+
+
 def page_url(options: dict, offset: int, url: str | None = None) -> str:
     template = options.get("url_template", DEFAULT_TEMPLATE)
     return template.format(url=url or options["url"], access_key=urllib.parse.quote(options.get("access_key", "")),
@@ -80,28 +87,27 @@ class FlightsPageReader(DataSourceReader):
         self.options = dict(options)
 
     def partitions(self):
-        limit = int(self.options.get("limit", 100))
+        limit, pages = int(self.options.get("limit", 100)), max(1, int(self.options.get("pages_per_task", 10)))
+
+        def offsets(total: int) -> list[int]:
+            return list(range(0, max(total, 1), limit))
+
         if "runs" in self.options:
-            return [PagePartition(offset, int(run["run_id"]), run["url"])
-                    for run in json.loads(self.options["runs"])
-                    for offset in range(0, max(int(run["total"]), 1), limit)]
+            return [part for run in json.loads(self.options["runs"])
+                    for part in page_ranges(run.get("offsets") or offsets(int(run["total"])), pages, int(run["run_id"]), run["url"])]
         if "total" in self.options:
             total = int(self.options["total"])
         else:
             _, body = fetch(page_url(self.options, 0), float(self.options.get("timeout", 30)))
             total = int(json.loads(body).get("pagination", {}).get("total", 0) or 0)
-        run_id = int(self.options.get("run_id", 0))
-        return [PagePartition(offset, run_id) for offset in range(0, max(total, 1), limit)]
+        return page_ranges(offsets(total), pages, int(self.options.get("run_id", 0)))
 
     def read(self, partition: PagePartition):
-        url = page_url(self.options, partition.offset, partition.url)
-        timeout = float(self.options.get("timeout", 30))
-        if self.options.get("errors", "raise") == "record":
-            status, body = fetch_or_record(url, timeout)
-        else:
-            status, body = fetch(url, timeout)
-        response_id = (partition.run_id << 36) + partition.offset  # apart for runs of up to 68 billion records
-        yield (response_id, partition.run_id, datetime.now(timezone.utc), partition.offset, status, body)
+        get = fetch_or_record if self.options.get("errors", "raise") == "record" else fetch
+        for offset in partition.offsets:
+            status, body = get(page_url(self.options, offset, partition.url), float(self.options.get("timeout", 30)))
+            response_id = (partition.run_id << 36) + offset  # apart for runs of up to 68 billion records
+            yield (response_id, partition.run_id, datetime.now(timezone.utc), offset, status, body)
 
 
 class FlightsRestSource(DataSource):

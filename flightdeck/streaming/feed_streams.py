@@ -34,7 +34,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, file_glob: str | None = N
     return reader.parquet(landing_dir)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -61,7 +61,7 @@ def land_distinct_rows(stream: DataFrame, target: str, checkpoint: str, availabl
     """
     distinct = stream.withColumn("_row", row_hash()).dropDuplicates(["_row"]).drop("_row")
     writer = distinct.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 # --- current state per marketed flight ---------------------------------------------------
@@ -88,7 +88,7 @@ def maintain_current_state(stream: DataFrame, state_path: str, checkpoint: str,
             touched(existing, fresh, STATE_PARTITION).unionByName(fresh)).withColumn(STATE_PARTITION, part)
         replace_partitions(merged, state_path, STATE_PARTITION)
 
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return start_query(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 # --- hourly windows per departure airport --------------------------------------------------
@@ -109,7 +109,7 @@ def maintain_hourly_delay(stream: DataFrame, target: str, checkpoint: str, avail
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_part(hourly_sums(batch), target, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    return start_query(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_hourly_delay(spark: SparkSession, target: str) -> DataFrame:
@@ -136,7 +136,7 @@ def maintain_run_progress(stream: DataFrame, target: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, target, ["run_id", "flight_date"], "run_part")
 
-    return _start(per_pair.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start_query(per_pair.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def read_run_progress(spark: SparkSession, target: str) -> DataFrame:
@@ -201,7 +201,7 @@ def divert_late_rows(stream: DataFrame, target: str, checkpoint: str, lateness_h
         write_batch_part(hourly, f"{target}/hourly", batch_id)
         write_batch_part(marked.agg(F.max("observed_at").alias("max_observed")), f"{target}/progress", batch_id)
 
-    return _start(stream.writeStream.foreachBatch(split), checkpoint, available_now)
+    return start_query(stream.writeStream.foreachBatch(split), checkpoint, available_now)
 
 
 def read_late_rows(spark: SparkSession, target: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from flightdeck.session import checkpoint_root, stage
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
         return reader.parquet(path)

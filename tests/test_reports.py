@@ -59,3 +59,21 @@ def test_empty_feed_gives_null_percentage(spark):
     empty = spark.createDataFrame([], FEED_SCHEMA)
     assert reports.active_percentage(empty).collect()[0][0] is None
     assert [r[1] for r in reports.status_share(empty).collect()] == [None, None]
+
+
+def test_state_periods_by_hand(spark, mid_dir):
+    from flightdeck.plans import history
+
+    assert_same_rows(spark_rows(history.flight_state_history_job(spark, mid_dir)),
+                     duck_rows(duck(mid_dir), history.FLIGHT_STATE_HISTORY_SQL))
+    polls = [(1, "scheduled", None, None), (2, "scheduled", None, None), (3, "active", "A1", 5.0), (3, "active", "A1", None),
+             (4, "scheduled", None, None), (4, "scheduled", None, None), (5, None, None, None)]
+    feed = spark.createDataFrame([("2026-05-01", "AAA", None, "7", f"2026-05-01 0{h}:00:00", *state) for h, *state in polls],
+                                 "flight_date string, departure_iata string, airline_name string, flight_number string, "
+                                 "observed_at string, flight_status string, departure_gate string, departure_delay double")
+    periods = history.state_periods(feed.selectExpr("* except (observed_at)", "cast(observed_at as timestamp) observed_at"))
+    found = [(r["valid_from"].hour, r["valid_to"] and r["valid_to"].hour, r["flight_status"], r["departure_delay"], r["observations"])
+             for r in periods.orderBy("valid_from").collect()]
+    assert found == [(1, 3, "scheduled", None, 2), (3, 4, "active", 5.0, 1), (4, 5, "scheduled", None, 1), (5, None, None, None, 1)]
+    assert history.state_at(periods, "2026-05-01 03:30:00").first()["flight_status"] == "active"
+    assert history.state_at(periods, "2026-05-01 00:30:00").isEmpty()

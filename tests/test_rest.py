@@ -52,3 +52,11 @@ def test_several_runs_in_one_read(spark):
     runs = json.dumps([{"run_id": 1, "url": f"file://{a}", "total": 2}, {"run_id": 2, "url": f"file://{b}", "total": 3}])
     got = read_pages(spark, None, "made-up-key", limit=2, runs=runs, url_template="{url}/offset{offset}.json")
     assert sorted((r["run_id"], r["request_offset"]) for r in got.collect()) == [(1, 0), (2, 0), (2, 2)]
+
+
+def test_named_pages_are_fetched_in_ranges(spark):
+    root = _serve({0: _page(0, 9, 2), 4: _page(4, 9, 2), 8: _page(8, 9, 1)})
+    runs = json.dumps([{"run_id": 3, "url": f"file://{root}", "offsets": [0, 4, 8]}])
+    got = read_pages(spark, None, "made-up-key", limit=2, runs=runs, pages_per_task=2, url_template="{url}/offset{offset}.json")
+    assert sorted(r["request_offset"] for r in got.collect()) == [0, 4, 8]
+    assert got.rdd.getNumPartitions() == 2
