@@ -17,6 +17,11 @@ other parameter names, ``total`` to skip asking for the first page when
 the record count is known, and ``errors``: ``raise`` (default) fails the
 read on an HTTP error, ``record`` lands the failed page as a row with its
 status and a null body, the way failed requests are kept for a refetch.
+
+``stream_pages`` reads the same endpoint as a stream: each trigger asks how
+many records there are now and fetches the pages filled since. The position
+is the next page's offset, kept in the query's checkpoint, so a restart goes
+on from there. ``total_url`` names the document to ask if it isn't the first page.
 """
 
 from __future__ import annotations
@@ -30,7 +35,8 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from flightdeck.schemas import RESPONSE_SCHEMA
@@ -82,6 +88,21 @@ def fetch_or_record(url: str, timeout: float) -> tuple[int, str | None]:
         raise
 
 
+def record_total(options: dict, url: str) -> int:
+    """How many records the endpoint holds, by the ``pagination`` of the document at ``url``."""
+    _, body = fetch(url, float(options.get("timeout", 30)))
+    return int(json.loads(body).get("pagination", {}).get("total", 0) or 0)
+
+
+def read_range(options: dict, partition: PagePartition):
+    """One raw response for each page of a partition."""
+    get = fetch_or_record if options.get("errors", "raise") == "record" else fetch
+    for offset in partition.offsets:
+        status, body = get(page_url(options, offset, partition.url), float(options.get("timeout", 30)))
+        response_id = (partition.run_id << 36) + offset  # apart for runs of up to 68 billion records
+        yield (response_id, partition.run_id, datetime.now(timezone.utc), offset, status, body)
+
+
 class FlightsPageReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
@@ -98,20 +119,44 @@ class FlightsPageReader(DataSourceReader):
         if "total" in self.options:
             total = int(self.options["total"])
         else:
-            _, body = fetch(page_url(self.options, 0), float(self.options.get("timeout", 30)))
-            total = int(json.loads(body).get("pagination", {}).get("total", 0) or 0)
+            total = record_total(self.options, page_url(self.options, 0))
         return page_ranges(offsets(total), pages, int(self.options.get("run_id", 0)))
 
     def read(self, partition: PagePartition):
-        get = fetch_or_record if self.options.get("errors", "raise") == "record" else fetch
-        for offset in partition.offsets:
-            status, body = get(page_url(self.options, offset, partition.url), float(self.options.get("timeout", 30)))
-            response_id = (partition.run_id << 36) + offset  # apart for runs of up to 68 billion records
-            yield (response_id, partition.run_id, datetime.now(timezone.utc), offset, status, body)
+        return read_range(self.options, partition)
+
+
+class FlightsPageStreamReader(DataSourceStreamReader):
+    """Pages in the order in which the endpoint fills them.
+
+    A page counts once all its records are there: a page still filling up
+    would have to be read again.
+    """
+
+    def __init__(self, options: dict):
+        self.options = dict(options)
+        self.limit = int(self.options.get("limit", 100))
+
+    def initialOffset(self) -> dict:
+        return {"offset": 0}
+
+    def latestOffset(self) -> dict:
+        total = record_total(self.options, self.options.get("total_url") or page_url(self.options, 0))
+        return {"offset": total - total % self.limit}
+
+    def partitions(self, start: dict, end: dict) -> list[PagePartition]:
+        pages = max(1, int(self.options.get("pages_per_task", 10)))
+        return page_ranges(list(range(start["offset"], end["offset"], self.limit)), pages, int(self.options.get("run_id", 0)))
+
+    def read(self, partition: PagePartition):
+        return read_range(self.options, partition)
+
+    def commit(self, end: dict) -> None:
+        """Nothing to release: the endpoint keeps its pages."""
 
 
 class FlightsRestSource(DataSource):
-    """``spark.read.format("flights_rest")``: one raw response per page."""
+    """``format("flights_rest")``, read at once or as a stream: one raw response per page."""
 
     @classmethod
     def name(cls) -> str:
@@ -123,6 +168,9 @@ class FlightsRestSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return FlightsPageReader(self.options)
 
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return FlightsPageStreamReader(self.options)
+
 
 def register(spark) -> None:
     spark.dataSource.register(FlightsRestSource)
@@ -138,3 +186,12 @@ def read_pages(spark, url: str | None, access_key: str, limit: int = 100, run_id
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def stream_pages(spark: SparkSession, url: str, access_key: str, limit: int = 100, **options) -> DataFrame:
+    """The endpoint's pages as a stream of raw responses, each page once."""
+    register(spark)
+    reader = spark.readStream.format("flights_rest").option("url", url).option("access_key", access_key).option("limit", limit)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load()
