@@ -112,6 +112,19 @@ def test_contamination(spark, docs, rows, odd):
     assert decontamination.contamination(docs.drop("n_hit"), items.where("false")).where("n_hit > 0").isEmpty()
 
 
+def test_a_short_item_leaves_other_join_keys_alone(spark, docs, rows):
+    short = [(5, "the"), (6, "Brown fox"), (7, "...")]
+    items = spark.createDataFrame([*ITEMS, *short], "item_id long, text string")
+    found = decontamination.contamination(docs, items)  # docs has a column n_hit of its own
+    assert found.columns == ["doc_id", "text", "p_toxic", "n_words", "n_hit", "hit_items"]
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], len(r["hit_items"]), brute.sha(",".join(r["hit_items"])), r["bad"])
+           for r in found.withColumn("bad", decontamination.is_contaminated()).collect()}
+    assert got == brute.contamination([r[:2] for r in rows], [*ITEMS, *short])
+    windows = decontamination.item_windows(items, 13)
+    sizes = {size: {len(r["window"]) for r in own.collect()} for size, own in decontamination.by_size(windows)}
+    assert sizes[1] == {1} and sizes[2] == {2} and min(sizes[3]) >= 3
+
+
 def test_passages(docs, rows, odd):
     found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], brute.sha(bytes(r["kept"]))) for r in passages.remove_repeats(docs).collect()}
     assert found == brute.passages([r[:2] for r in rows])
