@@ -31,11 +31,11 @@ def split_url(pages: DataFrame) -> DataFrame:
 
 def matching_rule(rules: list[tuple[str, str, str]]) -> Column:
     """The longest rule that fits host and path, as (rule, verdict); null if none does."""
-    found = None
+    found = F.when(F.lit(False), F.struct(F.lit("").alias("rule"), F.lit("").alias("verdict")))
     for verdict, host, path in sorted(rules, key=lambda r: -len(r[1] + r[2])):
         fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
         value = F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))
-        found = F.when(fits, value) if found is None else found.when(fits, value)
+        found = found.when(fits, value)
     return found
 
 

@@ -187,3 +187,17 @@ def hard_negatives(rows, anchors, percent=80):
             good = [j for j in order if labels[j] != label and percent * top <= 100 * int(scores[j]) <= 100 * top][:5]
             out += [(i, int(ids[p]), k, int(ids[j]), top, int(scores[j])) for k, j in enumerate(good, 1)]
     return out
+
+
+def similar_licenses(text, templates, threshold=0.8):
+    """Labels of templates that share enough words with a block of the text, comparing every block."""
+    own, labels = words(text), set()
+    for label, telling, wanted in templates:
+        wanted = words(wanted)
+        step = -(-len(wanted) // 2)
+        for at in range(0, len(own), step):
+            block = own[at:at + 4 * step]
+            joined = f" {' '.join(block)} "
+            if len(set(block) & set(wanted)) >= threshold * len(set(wanted)) - 1e-9 and all(f" {t} " in joined for t in telling):
+                labels.add(label)
+    return sorted(labels)

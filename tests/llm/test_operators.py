@@ -11,6 +11,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightdeck.llm import (
@@ -25,6 +26,8 @@ from flightdeck.llm import (
     toxicity,
     url_filter,
 )
+from flightdeck.llm.texts import read_table
+from tests.conftest import data_dir
 from tests.llm import brute
 
 SCHEMA = "doc_id long, text string, n_hit string, p_toxic string"  # two names clash with results
@@ -245,6 +248,15 @@ def test_url_filter(spark):
     assert found[6][2] is None and found[7][3] == "allow"
 
 
+def test_url_model_agrees_with_rules_it_does_not_see(spark):
+    """Of the pages that a rule decides, the model learns from half and judges the others without rules."""
+    pages = url_filter.split_url(read_table(spark, data_dir("sf0.1"), "pages")).withColumn("found", url_filter.matching_rule(url_filter.RULES))
+    decided = pages.where("found is not null").select("page_id", "url", "found.verdict", (F.abs(F.xxhash64("url")) % 2).alias("half"))
+    judged = url_filter.filter_urls(decided.where("half = 1"), [], decided.where("half = 0")).withColumnRenamed("verdict", "judged")
+    right, n = judged.join(decided, "page_id").agg(F.count_if(F.col("judged") == F.col("verdict")), F.count("*")).first()
+    assert n > 400 and right >= 0.9 * n
+
+
 def test_licenses(docs, rows):
     found = licenses.scan_licenses(docs, licenses.PHRASES, licenses.TEMPLATES).collect()
     for r in found:
@@ -259,6 +271,7 @@ def test_similar_license_notices(spark):
         "This work is licensed under the GNU General\nPublic License, version 3.": ["gpl-3"],
         "# Released under the terms\n# of the MIT License": ["mit"],
         "Released under the BSD License": [],
+        "den mit.\nEiner im dem. Licensed under the Apache License, Version 2.0": ["apache-2"],
         "This work is licensed under the GNU General Public License, version 2.": [],
         "released " + "x " * 20 + "under the " + "y " * 20 + "license " + "z " * 20 + "mit": [],
         "": [],
@@ -266,3 +279,22 @@ def test_similar_license_notices(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(licenses.scan_licenses(table, licenses.PHRASES, licenses.TEMPLATES), "similar_labels")
     assert [found[i][0] for i in range(len(texts))] == list(texts.values())
+
+
+def test_license_texts_against_every_block(spark):
+    """Whole texts, texts with words lost or added, and pieces of several licenses."""
+    rng = random.Random(4)
+    texts = [None, "", *[t.text for t in licenses.TEMPLATES]]
+    assert [brute.similar_licenses(t, licenses.TEMPLATES) for t in texts[2:]] == [[t.label] for t in licenses.TEMPLATES]
+    for _ in range(150):
+        own = [w for t in rng.sample(licenses.TEMPLATES, rng.randint(1, 3)) for w in t.text.split() if rng.random() < rng.choice([0.7, 0.9, 1])]
+        for _ in range(rng.randint(0, 40)):
+            own.insert(rng.randint(0, len(own)), rng.choice(["the", "software", "x", "license", "#\n"]))
+        texts.append(" ".join(["before"] * rng.randint(0, 60) + own))
+    rows = [(i if i % 9 else None, text, "x") for i, text in enumerate(texts + texts[:5])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label string").repartition(3)
+    found = licenses.scan_licenses(table, licenses.PHRASES, licenses.TEMPLATES).collect()
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    want = sorted([(i, brute.similar_licenses(text, licenses.TEMPLATES)) for i, text, _ in rows], key=key)
+    assert sorted([(r["doc_id"], r["similar_labels"]) for r in found], key=key) == want
+    assert 20 < sum(1 for _, labels in want if labels) < len(want)
