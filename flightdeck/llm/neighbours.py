@@ -114,7 +114,8 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, tables: int = 10,
                   .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"), F.col("least").alias("key")), "query-vectors")
     wanted = asked.groupBy("key").agg(F.first("wanted").alias("vector"))
     asking = hashed(wanted, tables, probes).withColumnsRenamed({"keys": "query_keys", "vectors": "wanted"})
-    pairs = compared(asking.join(hashed(some, tables, 1), ["tab", "bucket"]), k + 1)
+    # Each query stands in tables x probes buckets, far more than its stored size tells: sorted, the copies never gather in one place.
+    pairs = compared(asking.hint("merge").join(hashed(some, tables, 1), ["tab", "bucket"]), k + 1)
     distance = F.sqrt(F.aggregate(F.zip_with("wanted", "vector", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x))
 
     def ranked(pairs: DataFrame) -> DataFrame:
