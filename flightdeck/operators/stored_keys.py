@@ -131,6 +131,9 @@ def rebuild_warehouse(tables: dict[str, DataFrame], out_dir: str) -> dict[str, D
     the kept flight; details whose record has no flight go to
     ``<out_dir>/set_aside/<table>``. Rebuilding the result changes nothing.
     Returns the five tables read back.
+
+    The joined ids and records grow with the loaded rows but are stored small,
+    so the joins are sorted: copied to every machine, they would not fit.
     """
     spark = tables["flights"].sparkSession
     attrs = {"airlines": AIRLINE_ATTRS, "airports": AIRPORT_ATTRS}
@@ -141,11 +144,11 @@ def rebuild_warehouse(tables: dict[str, DataFrame], out_dir: str) -> dict[str, D
     flights = _first_rows(tables["flights"], ["run_id", "run_row"], "id")
     for column, name in (("airline_id", "airlines"), ("departure_airport_id", "airports"),
                          ("arrival_airport_id", "airports")):
-        ids = moved[name]
+        ids = moved[name].hint("merge")
         flights = (flights.join(ids, flights[column] == ids["old"], "left").withColumn(column, F.col("kept"))
                    .drop("old", "kept"))
     flights.select(*tables["flights"].columns).write.parquet(f"{out_dir}/flights")
-    kept = spark.read.parquet(f"{out_dir}/flights").select("run_id", "run_row", F.col("id").alias("_kept"))
+    kept = spark.read.parquet(f"{out_dir}/flights").select("run_id", "run_row", F.col("id").alias("_kept")).hint("merge")
     for name in DETAIL_TABLES:
         detail = _first_rows(tables[name], ["run_id", "run_row"], "flight_id")
         matched = stage(detail.join(kept, ["run_id", "run_row"], "left"), f"rebuilt-{name}")
@@ -156,10 +159,13 @@ def rebuild_warehouse(tables: dict[str, DataFrame], out_dir: str) -> dict[str, D
 
 
 def record_links(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each flight's record, id and keys, and whether either detail table holds its record."""
+    """Each flight's record, id and keys, and whether either detail table holds its record.
+
+    Records grow with the loaded rows, so the joins are sorted.
+    """
     links = tables["flights"].select("id", "run_id", "run_row", "airline_id", "departure_airport_id", "arrival_airport_id")
     for name in DETAIL_TABLES:
-        held = tables[name].select("run_id", "run_row").distinct().withColumn("_held", F.lit(True))
+        held = tables[name].select("run_id", "run_row").distinct().withColumn("_held", F.lit(True)).hint("merge")
         links = (links.join(held, ["run_id", "run_row"], "left")
                  .withColumn(f"has_{name}", F.coalesce("_held", F.lit(False))).drop("_held"))
     return links.select("id", "run_id", "run_row", "airline_id", "departure_airport_id", "arrival_airport_id",

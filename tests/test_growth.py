@@ -27,3 +27,8 @@ def test_query_copies_are_not_broadcast(spark, monkeypatch):
     rows = spark.range(40).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id"), F.lit(0.5)).alias("embedding"))
     assert neighbours.nearest(rows, rows.where("vec_id % 10 = 0"), 3).count() == 12
     assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_record_joins_are_not_broadcast(spark, small_dir):
+    plan = _plan(keys.record_links(read_loaded(spark, small_dir)))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
