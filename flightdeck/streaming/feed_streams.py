@@ -9,6 +9,11 @@ is how scheduled incremental runs use it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import datetime
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,27 +154,37 @@ def read_run_progress(spark: SparkSession, target: str) -> DataFrame:
 
 # --- diverting late rows -------------------------------------------------------------------
 
-def newest_landed_before(batch: DataFrame, prior=None) -> DataFrame:
+def newest_by_partition(batch: DataFrame) -> DataFrame:
+    """(part, newest): the newest observed_at in each partition of a batch."""
+    return batch.groupBy(F.spark_partition_id().alias("part")).agg(F.max("observed_at").alias("newest"))
+
+
+def newest_landed_before(batch: DataFrame, newest: DataFrame, prior: datetime | None = None) -> DataFrame:
     """Add ``_seen``: the newest observed_at among rows that landed before each row.
 
-    Landing order is the batch's file and row order, read from
-    ``monotonically_increasing_id`` (partition index, then position). The
-    newest earlier observation combines the earlier batches' maximum
-    (``prior``), the maxima of earlier partitions (one row per partition,
-    broadcast) and a running maximum within the row's own partition, so no
-    row leaves its partition and nothing is sorted globally.
+    Landing order is the batch's file and row order. The newest earlier
+    observation combines the earlier batches' maximum (``prior``), the
+    maxima of earlier partitions (``newest``: one row per partition,
+    broadcast) and a running maximum over the row's own partition, which is
+    read in order: no row is moved or sorted.
     """
-    rows = batch.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), 33)
-    rows = rows.withColumn("_part", part).withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    maxima = rows.groupBy("_part").agg(F.max("observed_at").alias("_pmax"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = maxima.select("_part", F.max("_pmax").over(earlier).alias("_before_part"))
-    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.col("_before_part"), F.max("observed_at").over(within),
-                      prior if prior is not None else F.lit(None).cast("timestamp"))
-    return (rows.join(F.broadcast(prefix), "_part").withColumn("_seen", seen)
-            .drop("_mid", "_part", "_pos", "_before_part"))
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.iinfo(np.int64).min
+        reached = none
+        for rows in parts:
+            observed, before = (rows.column(c).cast(pa.int64()).fill_null(none).to_numpy() for c in ("observed_at", "_seen"))
+            running = np.maximum.accumulate(np.append(reached, observed))
+            reached = running[-1]
+            seen = np.maximum(before, running[:-1])
+            at = rows.schema.get_field_index("_seen")
+            columns = [*rows.columns[:at], pa.array(seen, mask=seen == none).cast(rows.schema.field(at).type), *rows.columns[at + 1:]]
+            yield pa.RecordBatch.from_arrays(columns, schema=rows.schema)
+
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = newest.select(F.col("part").alias("_part"), F.max("newest").over(earlier).alias("_before"))
+    rows = (batch.withColumn("_part", F.spark_partition_id()).join(F.broadcast(prefix), "_part")
+            .select(*batch.columns, F.greatest("_before", F.lit(prior).cast("timestamp")).alias("_seen")))
+    return rows.mapInArrow(run, rows.schema)
 
 
 def divert_late_rows(stream: DataFrame, target: str, checkpoint: str, lateness_hours: int = 6,
@@ -179,27 +194,23 @@ def divert_late_rows(stream: DataFrame, target: str, checkpoint: str, lateness_h
     The event-time watermark a row meets is the newest observed_at landed
     before it (in earlier micro-batches or earlier in its own batch) minus
     ``lateness_hours``; rows observed before it go to ``<target>/late``
-    instead of the hourly aggregates in ``<target>/hourly``. Each batch is
-    staged once and writes its own parts under its id (and its newest
-    observation under ``<target>/progress``), so a replayed batch replaces
-    its own output.
+    instead of the hourly aggregates in ``<target>/hourly``. Each batch
+    writes its own parts under its id (and its newest observation under
+    ``<target>/progress``), so a replayed batch replaces its own output.
+    Late rows are written once, in full; the aggregates read three columns.
     """
     def split(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         progress = read_if_exists(spark, f"{target}/progress")
         prior = None
         if progress is not None:
-            seen = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_observed")).first()[0]
-            if seen is not None:
-                prior = F.lit(seen).cast("timestamp")
-        lag = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
-        marked = stage(newest_landed_before(batch, prior)
-                       .withColumn("_late", F.coalesce(F.col("observed_at") < F.col("_seen") - lag, F.lit(False)))
-                       .drop("_seen"), "late-split")
-        write_batch_part(marked.where("_late").drop("_late"), f"{target}/late", batch_id)
-        hourly = hourly_sums(marked.where(~F.col("_late")))
-        write_batch_part(hourly, f"{target}/hourly", batch_id)
-        write_batch_part(marked.agg(F.max("observed_at").alias("max_observed")), f"{target}/progress", batch_id)
+            prior = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_observed").alias("seen")).first()["seen"]
+        newest = stage(newest_by_partition(batch), "newest-landed")
+        late = F.coalesce(F.col("observed_at") < F.col("_seen") - F.expr(f"INTERVAL {int(lateness_hours)} HOURS"), F.lit(False))
+        write_batch_part(newest_landed_before(batch, newest, prior).where(late).drop("_seen"), f"{target}/late", batch_id)
+        timed = newest_landed_before(batch.select("observed_at", "departure_iata", "departure_delay"), newest, prior)
+        write_batch_part(hourly_sums(timed.where(~late)), f"{target}/hourly", batch_id)
+        write_batch_part(newest.agg(F.max("newest").alias("max_observed")), f"{target}/progress", batch_id)
 
     return start_query(stream.writeStream.foreachBatch(split), checkpoint, available_now)
 

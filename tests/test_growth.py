@@ -32,3 +32,20 @@ def test_query_copies_are_not_broadcast(spark, monkeypatch):
 def test_record_joins_are_not_broadcast(spark, small_dir):
     plan = _plan(keys.record_links(read_loaded(spark, small_dir)))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_late_marks_follow_landing_order_without_moving_rows(spark):
+    start = datetime(2026, 5, 1)
+    hours = [5, 3, None, 9, 1, 2, 20, 4, 8, 30, 7, 6]
+    rows = [(i, None if h is None else start + timedelta(hours=h)) for i, h in enumerate(hours)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "id int, observed_at timestamp")
+    marked = fs.newest_landed_before(batch, fs.newest_by_partition(batch))
+    want, newest = {}, None
+    for i, at in rows:
+        want[i] = newest
+        newest = max(filter(None, (newest, at)), default=None)
+    assert {r["id"]: r["_seen"] for r in marked.collect()} == want
+    later = fs.newest_landed_before(batch, fs.newest_by_partition(batch), start + timedelta(hours=25))
+    assert min(r["_seen"] for r in later.collect()) == start + timedelta(hours=25)
+    stored = spark.createDataFrame([(0, start)], "part int, newest timestamp")
+    assert "hashpartitioning" not in _plan(fs.newest_landed_before(batch, stored))
