@@ -23,16 +23,19 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with UTF-8 CSV files carrying a header row."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 200_000) -> None:
+    """Overwrite ``path`` with UTF-8 CSV files carrying a header row.
+
+    A file holds at most ``rows_per_file`` rows, since one task reads it whole.
+    """
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
     """Read CSV written by :func:`write_csv` with an explicit schema.
 
     Quoted fields may span lines, so files are parsed whole (one task per
-    file); writers emit many files, which keeps reads parallel.
+    file); :func:`write_csv` bounds the files, which keeps reads parallel.
     """
     df = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
     return null_missing_tokens(df)

@@ -34,6 +34,14 @@ def test_record_joins_are_not_broadcast(spark, small_dir):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_csv_files_are_bounded(spark, small_dir):
+    path = scratch_path(spark, "bounded-csv")
+    feed = read_feed(spark, small_dir).limit(10).coalesce(1)
+    write_csv(feed, path, rows_per_file=4)
+    assert len([f for f in os.listdir(path.removeprefix("file:")) if f.endswith(".csv")]) == 3
+    assert read_csv(spark, path).count() == 10
+
+
 def test_late_marks_follow_landing_order_without_moving_rows(spark):
     start = datetime(2026, 5, 1)
     hours = [5, 3, None, 9, 1, 2, 20, 4, 8, 30, 7, 6]
