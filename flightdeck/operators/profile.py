@@ -44,5 +44,11 @@ def drop_empty_columns(df: DataFrame, keep: list[str] | None = None) -> DataFram
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
-    """Each distinct row once; nulls equal nulls and text compares exactly."""
-    return df.dropDuplicates()
+    """Each distinct row once; nulls equal nulls and text compares exactly.
+
+    Rows are dealt out by content before they are compared, so a task holds
+    its share of the distinct rows and not all those of a large input file.
+    Fractions don't take part in the dealing: 0.0 equals -0.0 but hashes apart.
+    """
+    dealt = [F.col(f"`{name}`") for name, kind in df.dtypes if "double" not in kind and "float" not in kind]
+    return (df.repartition(*dealt) if dealt else df).dropDuplicates()

@@ -20,7 +20,7 @@ from flightdeck.operators import dimensions as dims
 from flightdeck.operators.cleaning import CLEANED_COLUMNS, clean_feed
 from flightdeck.operators.duration import stored_duration
 from flightdeck.operators.outliers import flag_feed_outliers
-from flightdeck.operators.profile import drop_empty_columns
+from flightdeck.operators.profile import drop_duplicates, drop_empty_columns
 from flightdeck.operators.ranking import dense_index_from_key
 from flightdeck.schemas import TARGET_TABLES
 from flightdeck.session import checkpoint_root, stage
@@ -50,7 +50,7 @@ def wide_table(feed: DataFrame, deduplicate: bool = False, seed: int = 42) -> Da
     fractional duration), before the text fills, as the cleaning order requires.
     A wholly null column that a fill gives values to, or that a table needs, stays.
     """
-    src = feed.dropDuplicates() if deduplicate else feed
+    src = drop_duplicates(feed) if deduplicate else feed
     empty = set(src.columns) - set(drop_empty_columns(src).columns) - set(CLEANED_COLUMNS)
     return clean_feed(flag_feed_outliers(src, seed)).drop(*empty).withColumn("row_key", F.monotonically_increasing_id())
 

@@ -42,6 +42,14 @@ def test_csv_files_are_bounded(spark, small_dir):
     assert read_csv(spark, path).count() == 10
 
 
+def test_duplicates_are_dealt_out_before_they_are_compared(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("a", None), ("a", None), (None, 1.0), ("A", 1.0)], "`x.y` string, z double")
+    found = drop_duplicates(rows.repartition(3))
+    assert sorted(map(str, (tuple(r) for r in found.collect()))) == ["('A', 1.0)", "('a', 0.0)", "('a', None)", "(None, 1.0)"]
+    tree = _plan(drop_duplicates(rows)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "Aggregate" not in tree[tree.index("Exchange"):]
+
+
 def test_late_marks_follow_landing_order_without_moving_rows(spark):
     start = datetime(2026, 5, 1)
     hours = [5, 3, None, 9, 1, 2, 20, 4, 8, 30, 7, 6]
