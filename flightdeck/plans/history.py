@@ -8,6 +8,8 @@ partition, so a flight polled many times never gathers in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,17 +121,25 @@ FROM latest GROUP BY airline_name
 
 
 def gate_changes(feed: DataFrame) -> DataFrame:
-    """Marketed flights given two or more distinct departure gates across polls."""
+    """Marketed flights given two or more distinct departure gates across polls.
+
+    Polls are first reduced to the time span of each flight's gates. Polling
+    times are counted on their own: counting two distinct values at once
+    would copy every row for each of them and sort the copies.
+    """
     gate = F.col("departure_gate")
-    with_gate = F.when(gate.isNotNull(), F.struct("observed_at", gate.alias("gate")))
+    spans = (feed.where(gate.isNotNull()).groupBy(*FLIGHT_KEY, gate)
+             .agg(F.min("observed_at").alias("since"), F.max("observed_at").alias("until")))
     # Latest poll with a gate; among ties the smallest gate.
-    latest_key = F.when(gate.isNotNull(), F.struct((-F.unix_micros("observed_at")).alias("t"), gate.alias("g")))
-    return (feed.groupBy(*FLIGHT_KEY)
-            .agg(F.count_distinct(gate).alias("gates"),
-                 F.min(with_gate)["gate"].alias("first_gate"),
-                 F.min(latest_key)["g"].alias("last_gate"),
-                 F.count_distinct("observed_at").alias("polls"))
-            .where("gates >= 2"))
+    latest_key = F.struct((-F.unix_micros("until")).alias("t"), gate.alias("g"))
+    changed = (spans.groupBy(*FLIGHT_KEY)
+               .agg(F.count(F.lit(1)).alias("gates"), F.min(F.struct("since", gate.alias("gate")))["gate"].alias("first_gate"),
+                    F.min(latest_key)["g"].alias("last_gate"))
+               .where("gates >= 2"))
+    polls = (feed.groupBy(*[F.col(c).alias(f"_{c}") for c in FLIGHT_KEY])
+             .agg(F.count_distinct("observed_at").alias("polls")))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FLIGHT_KEY])
+    return changed.join(polls, same).select(*FLIGHT_KEY, "gates", "first_gate", "last_gate", "polls")
 
 
 GATE_CHANGES_SQL = """

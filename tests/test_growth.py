@@ -50,6 +50,10 @@ def test_duplicates_are_dealt_out_before_they_are_compared(spark):
     assert tree.count("Exchange") == 1 and "Aggregate" not in tree[tree.index("Exchange"):]
 
 
+def test_gate_changes_copies_no_rows(spark, small_dir):
+    assert "Expand" not in _plan(gate_changes(read_feed(spark, small_dir)))
+
+
 def test_late_marks_follow_landing_order_without_moving_rows(spark):
     start = datetime(2026, 5, 1)
     hours = [5, 3, None, 9, 1, 2, 20, 4, 8, 30, 7, 6]
