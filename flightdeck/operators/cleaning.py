@@ -89,14 +89,12 @@ def clean_feed(df: DataFrame) -> DataFrame:
     Times become timestamps (the active-flight fills applied), the flight
     date a date, and every text fill is applied. Delay stays fractional.
     """
-    times = {c: parse_time(c) for c in DEPARTURE_TIME_COLUMNS if c in df.columns}
-    times.update({
-        "departure_actual": rules.actual_departure_filled(),
-        "departure_estimated_runway": rules.runway_time_filled("departure_estimated_runway"),
-        "departure_actual_runway": rules.runway_time_filled("departure_actual_runway"),
-        "arrival_scheduled": parse_time("arrival_scheduled"),
-        "flight_date": parse_date("flight_date"),
-    })
+    # Each text is parsed once, in a step of its own; the fills then read the parsed times.
+    parsed = df.withColumns({**{c: parse_time(c) for c in (*DEPARTURE_TIME_COLUMNS, "arrival_scheduled")},
+                             "flight_date": parse_date("flight_date")})
+    departed = F.coalesce("departure_actual", F.when(rules.is_active(), F.col("departure_scheduled")))
+    times = {"departure_actual": departed,
+             **{c: F.coalesce(c, F.when(rules.is_active(), departed)) for c in ("departure_estimated_runway", "departure_actual_runway")}}
     texts = {
         "departure_delay": rules.delay_or_zero(),
         "flight_iata": rules.flight_iata_filled(),
@@ -107,8 +105,8 @@ def clean_feed(df: DataFrame) -> DataFrame:
         "airline_iata": rules.airline_iata_filled(),
         "airline_icao": rules.airline_icao_filled(),
     }
-    # Every new value is computed from the raw columns, then all replace at once.
-    out = df.withColumns({**times, **{k: v for k, v in texts.items() if k in df.columns}})
+    # Every text is filled from the raw columns, then all replace at once.
+    out = parsed.withColumns({**times, **{k: v for k, v in texts.items() if k in df.columns}})
     return fill_codeshare(fill_unknown(out))
 
 

@@ -160,9 +160,13 @@ def load_tables(tables_dir: str, warehouse_dir: str, airline_registry: DataFrame
 
     def attempt(name: str, build) -> bool:
         try:
-            rows = stage(conform(build(), name), f"load-{name}")
+            rows = conform(build(), name)
+            if name in ("airlines", "airports"):  # new rows are found by reading the table that they are appended to
+                rows = source = stage(rows, f"load-{name}")
+            else:  # each row of the file gives one row
+                source = tables[name]
             append_rows(rows, name, database)
-            results.append(("load", name, rows.count(), None))
+            results.append(("load", name, source.count(), None))
             return True
         except Exception as err:  # one failed table does not stop the others
             results.append(("load", name, 0, f"{type(err).__name__}: {err}".splitlines()[0]))

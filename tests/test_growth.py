@@ -69,3 +69,8 @@ def test_late_marks_follow_landing_order_without_moving_rows(spark):
     assert min(r["_seen"] for r in later.collect()) == start + timedelta(hours=25)
     stored = spark.createDataFrame([(0, start)], "part int, newest timestamp")
     assert "hashpartitioning" not in _plan(fs.newest_landed_before(batch, stored))
+
+
+def test_cleaning_parses_each_time_once(spark, small_dir):
+    plan = clean_feed(read_feed(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("gettimestamp(") == len([*PARSED_TIME_COLUMNS, "flight_date"])
