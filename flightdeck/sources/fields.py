@@ -1,8 +1,8 @@
 """Flattens JSON records into a table whose columns are found in the data, at any depth.
 
-A first pass over the records finds every path of keys that holds a value and
-the type its values share; a second writes one row per record with one column
-per path. Only the list of paths reaches the driver, and it grows with the
+A first pass merges the records' types into one, which names every path of keys
+and the type its values share; a second writes one row per record with one
+column per path. Only the merged type reaches the driver, and it grows with the
 number of different fields, not with the records.
 """
 
@@ -15,24 +15,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightdeck.session import scratch_path, stage
 from flightdeck.sources.responses import with_parsed_body
 from flightdeck.sources.tables import read_responses
 
-LEVELS_PER_PASS = 3
 NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 SUMMARY = "column_name string, data_type string, value_count bigint, distinct_count bigint"
 
 
 @dataclass(frozen=True)
 class FlatColumn:
-    """A column of the flat table: its name, kind and SQL type, and the paths of keys that it is read from."""
+    """A column of the flat table: its name, kind and SQL type, and the paths of keys that it is read from.
+
+    ``beside_objects``: some records hold an object under one of the paths.
+    """
 
     name: str
     kind: str
     sql_type: str
     paths: list[list[str]]
+    beside_objects: bool
 
 
 @contextmanager
@@ -46,32 +50,36 @@ def exact_names(spark: SparkSession) -> Iterator[None]:
         spark.conf.set("spark.sql.caseSensitive", before)
 
 
-def _members(node: Column) -> Column:
-    """An object's members as a map; null for any other value."""
-    return F.try_variant_get(node, "$", "map<string,variant>")
-
-
 def _is_object(node: Column) -> Column:
     return F.coalesce(F.schema_of_variant(node).startswith("OBJECT"), F.lit(False))
 
 
-def at_path(node: Column, path: list[str]) -> Column:
+def at_path(node: Column, path: list[str], sql_type: str = "variant") -> Column:
     """The value under ``path``. Keys that a path expression can't name are looked up among the members."""
+    named = "$"
     for key in path:
-        plain = re.fullmatch(r"[\w -]+", key)
-        node = F.try_variant_get(node, f'$["{key}"]', "variant") if plain else _members(node).getItem(key)
-    return node
+        if re.fullmatch(r"[\w -]+", key):
+            named += f'["{key}"]'
+        else:
+            node, named = F.try_variant_get(node, named, "map<string,variant>").getItem(key), "$"
+    return F.try_variant_get(node, named, sql_type)
+
 
+def merged_types(records: DataFrame, nodes: list[Column]) -> list[T.DataType]:
+    """The type that each node's values share over all records: objects are structs, values that differ in kind a variant."""
+    def parsed(text: str) -> T.DataType:  # an object is written as a struct but for its first word; quoted keys stay
+        return T.DataType.fromDDL(re.sub(r"`(?:[^`]|``)*`|OBJECT<", lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], text))
 
-def _opened(node: Column, path: Column, levels: int) -> Column:
-    """(path, node) of every member, objects included; those less than ``levels`` deep are opened too."""
-    def own(entry: Column) -> Column:
-        below = F.concat(path, F.array(entry["key"]))
-        itself = F.array(F.struct(below.alias("path"), entry["value"].alias("node")))
-        if levels == 1:
-            return itself
-        return F.when(_is_object(entry["value"]), _opened(entry["value"], below, levels - 1)).otherwise(itself)
-    return F.flatten(F.transform(F.map_entries(_members(node)), own))
+    return [parsed(text) for text in records.agg(*[F.schema_of_variant_agg(node) for node in nodes]).first()] if nodes else []
+
+
+def leaves(merged: T.DataType, path: list[str]) -> Iterator[tuple[list[str], T.DataType]]:
+    """(path, type) of everything in a merged type that is neither an object nor always null."""
+    if isinstance(merged, T.StructType):
+        for field in merged:
+            yield from leaves(field.dataType, [*path, field.name])
+    elif not isinstance(merged, T.NullType):
+        yield path, merged
 
 
 def kind_of(sql_type: str) -> str:
@@ -85,32 +93,38 @@ def kind_of(sql_type: str) -> str:
 def find_columns(records: DataFrame) -> list[FlatColumn]:
     """The columns that the variant column ``record`` needs, sorted by name.
 
-    Each pass opens three levels; objects that lie deeper are the starting
-    points of the next. Paths whose keys join to the same name share a column.
+    One pass finds them all, unless values of different kinds share a path:
+    there the next pass merges objects and other values apart. Paths whose
+    keys join to the same name share a column.
     """
-    starts, found = [[]], {}
-    while starts:
-        nodes = F.array(*[F.struct(F.array(*[F.lit(k) for k in path]).cast("array<string>").alias("path"),
-                                   at_path(F.col("record"), path).alias("node")) for path in starts])
-        members = (records.select(F.explode(nodes).alias("start"))
-                   .select(F.explode(_opened(F.col("start.node"), F.col("start.path"), LEVELS_PER_PASS)).alias("member"))
-                   .select("member.path", "member.node").where(F.col("node").isNotNull() & ~F.is_variant_null("node")))
-        nested = _is_object(F.col("node"))
-        paths = (members.groupBy("path")
-                 .agg(F.schema_of_variant_agg(F.when(~nested, F.col("node"))).alias("type"),
-                      F.count_if(~nested).alias("values"), F.count_if(nested).alias("objects"))).collect()
-        for row in paths:
-            if row["values"]:
-                found.setdefault("_".join(row["path"]), []).append((row["path"], row["type"]))
-        starts = sorted(row["path"] for row in paths if row["objects"])
+    found: dict[str, list[tuple[list[str], str, bool]]] = {}
+
+    def add(path: list[str], merged: T.DataType, beside_objects: bool = False) -> None:
+        if path and not isinstance(merged, T.NullType):
+            found.setdefault("_".join(path), []).append((path, merged.simpleString().upper(), beside_objects))
+
+    members = list(leaves(merged_types(records, [F.col("record")])[0], []))
+    while members:
+        unclear = []
+        for path, merged in members:
+            if isinstance(merged, T.VariantType):
+                unclear.append(path)
+            else:
+                add(path, merged)
+        nodes = [at_path(F.col("record"), path) for path in unclear]
+        types = merged_types(records, [F.when(kind, node) for node in nodes for kind in (_is_object(node), ~_is_object(node))])
+        members = []
+        for path, objects, others in zip(unclear, types[::2], types[1::2], strict=True):
+            members += leaves(objects, path)
+            add(path, others, beside_objects=isinstance(objects, T.StructType))
     columns = []
     for name, sources in sorted(found.items()):
-        types = {sql_type for _, sql_type in sources}
+        types = {sql_type for _, sql_type, _ in sources}
         kinds = {kind_of(t) for t in types}
         kind = kinds.pop() if len(kinds) == 1 else "mixed"
         shared = types.pop() if len(types) == 1 else "DOUBLE"
         sql_type = {"number": shared, "boolean": "BOOLEAN"}.get(kind, "STRING")
-        columns.append(FlatColumn(name, kind, sql_type, sorted(path for path, _ in sources)))
+        columns.append(FlatColumn(name, kind, sql_type, sorted(path for path, *_ in sources), any(beside for *_, beside in sources)))
     return columns
 
 
@@ -118,10 +132,9 @@ def value_of(column: FlatColumn) -> Column:
     """A record's value for a column, in its type; lists and values of mixed kinds are kept as JSON text."""
     def read(path: list[str]) -> Column:
         node = at_path(F.col("record"), path)
-        if column.kind in ("number", "boolean"):
-            return F.when(~_is_object(node), F.try_variant_get(node, "$", column.sql_type))
-        if column.kind == "text":
-            return F.when(~_is_object(node), F.try_variant_get(node, "$", "string"))
+        if column.kind in ("number", "boolean", "text"):
+            value = at_path(F.col("record"), path, column.sql_type)
+            return F.when(~_is_object(node), value) if column.beside_objects else value
         number = F.try_variant_get(node, "$", "double")
         whole = (F.schema_of_variant(node) == "DOUBLE") & (number == F.floor(number)) & (F.abs(number) < 2.0 ** 53)
         text = F.when(whole, number.cast("bigint").cast("string")).otherwise(F.to_json(node))
@@ -160,8 +173,12 @@ def describe_columns(flat: DataFrame, columns: list[FlatColumn]) -> DataFrame:
 
 
 def response_records(responses: DataFrame) -> DataFrame:
-    """Every element of every body's data list, as the variant column ``record``."""
-    return with_parsed_body(responses).where("has_data").select(F.explode("data").alias("record"))
+    """Every element of every body's data list, as the variant column ``record``.
+
+    The list is read where it is exploded. As a column of its own it would be
+    read again by each filter that Spark derives from exploding it.
+    """
+    return with_parsed_body(responses).select(F.explode(F.try_variant_get("v", "$.data", "array<variant>")).alias("record"))
 
 
 def flatten_any_depth(responses: DataFrame, path: str) -> DataFrame:
